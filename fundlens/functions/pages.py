@@ -182,6 +182,40 @@ def _detail_cells(root: Node) -> tuple[int, list[dict]]:
     return len(blocks), cells
 
 
+def pair_cells(cells: list[dict]) -> list[dict]:
+    """The pairing rule over one page's cells, in (block, pos) order.
+
+    A label cell sets the pending label (an empty one clears it); a data cell
+    then emits (pending label, its text) and clears it.  A cell that is both
+    pairs with itself.  Other cells leave the pending label alone; nothing
+    carries across blocks.  A page with a label cell lacking label text gives
+    no pairs (the ticker fails).
+    """
+    if any(c["is_label"] and c["label"] is None for c in cells):
+        return []
+    pairs: list[dict] = []
+    pending = None
+    block = None
+    for c in cells:
+        if c["block"] != block:
+            block, pending = c["block"], None
+        if c["is_label"]:
+            pending = (c["label"], c["key"]) if c["label"] != "" else None
+        if c["is_data"] and pending is not None:
+            pairs.append(
+                {"block": c["block"], "pos": c["pos"], "label": pending[0],
+                 "key": pending[1], "value": c["text"]}
+            )
+            pending = None
+    return pairs
+
+
+def last_per_key(pairs: list[dict]) -> list[dict]:
+    """Pairs with a non-empty key, keeping only the last pair of each key."""
+    last = {p["key"]: i for i, p in enumerate(pairs) if p["key"]}
+    return [p for i, p in enumerate(pairs) if p["key"] and last[p["key"]] == i]
+
+
 def _dividend_link(root: Node, page_url: str) -> str | None:
     for node in root.walk():
         if "dh" not in node.classes():
@@ -204,6 +238,8 @@ def extract_page(kind: str, url: str, html: str) -> dict:
         n_blocks, cells = _detail_cells(root)
         out["n_blocks"] = n_blocks
         out["cells"] = cells
+        out["pairs"] = pair_cells(cells)
+        out["attrs"] = last_per_key(out["pairs"])
         out["dividend_url"] = _dividend_link(root, url)
         content = _by_class(root, "conteudo")
         out["content"] = content.text() if content is not None else None
@@ -226,6 +262,16 @@ CELL_TYPE = pa.struct(
     ]
 )
 
+PAIR_TYPE = pa.struct(
+    [
+        ("block", pa.int32()),
+        ("pos", pa.int32()),
+        ("label", pa.string()),
+        ("key", pa.string()),
+        ("value", pa.string()),
+    ]
+)
+
 PARSED_ARROW = pa.schema(
     [
         ("capture_id", pa.int64()),
@@ -236,6 +282,8 @@ PARSED_ARROW = pa.schema(
         ("listing", pa.list_(pa.list_(pa.string()))),
         ("n_blocks", pa.int32()),
         ("cells", pa.list_(CELL_TYPE)),
+        ("pairs", pa.list_(PAIR_TYPE)),
+        ("attrs", pa.list_(PAIR_TYPE)),
         ("dividend_url", pa.string()),
         ("dividend_rows", pa.list_(pa.list_(pa.string()))),
         ("content", pa.string()),
@@ -247,6 +295,8 @@ PARSED_DDL = (
     "listing array<array<string>>, n_blocks int, "
     "cells array<struct<block:int,pos:int,is_label:boolean,is_data:boolean,"
     "label:string,text:string,key:string>>, "
+    "pairs array<struct<block:int,pos:int,label:string,key:string,value:string>>, "
+    "attrs array<struct<block:int,pos:int,label:string,key:string,value:string>>, "
     "dividend_url string, dividend_rows array<array<string>>, content string"
 )
 

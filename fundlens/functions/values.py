@@ -49,21 +49,18 @@ def parse_decimal(raw: Column | str) -> tuple[Column, Column]:
     the rest must be a plain number; percentages are not divided by 100.
     """
     raw = _col(raw)
-    s = F.translate(raw, " .", "")
-    s = F.translate(s, ",", ".")
-    s = F.replace(F.translate(s, "%", ""), F.lit("R$"), F.lit(""))
+    # One translate does the per-character steps: ',' -> '.', and '.', ' ',
+    # '%' removed (each character is mapped once, so the order is kept).
+    s = F.replace(F.translate(raw, ",. %", "."), F.lit("R$"), F.lit(""))
     has_b = F.contains(s, F.lit("B"))
-    has_m = ~has_b & F.contains(s, F.lit("M"))
-    body = (
-        F.when(has_b, F.translate(s, "B", ""))
-        .when(has_m, F.translate(s, "M", ""))
-        .otherwise(s)
-    )
+    has_m = F.contains(s, F.lit("M"))
+    body = F.when(has_b, F.translate(s, "B", "")).when(has_m, F.translate(s, "M", "")).otherwise(s)
     scale = F.when(has_b, F.lit(1e9)).when(has_m, F.lit(1e6)).otherwise(F.lit(1.0))
-    none = ~has_b & ~has_m & (s == F.lit("-"))
     number = F.when(body.rlike(_DEC_RE), body.try_cast("double") * scale)
-    value = F.when(~none & ~F.isnan(number) & (F.abs(number) != F.lit(float("inf"))), number)
-    malformed = raw.isNotNull() & ~F.coalesce(none, F.lit(False)) & value.isNull()
+    # NaN and infinities fail the comparison, so only finite numbers pass.
+    value = F.when(F.abs(number) < F.lit(float("inf")), number)
+    none = s == F.lit("-")
+    malformed = raw.isNotNull() & ~none & value.isNull()
     return value, malformed
 
 

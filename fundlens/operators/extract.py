@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from fundlens.functions.values import canonical_kind, parse_date, parse_decimal, parse_integer
 from fundlens.sources.layout import DATE_KEYS, DECIMAL_KEYS, INTEGER_KEYS, KNOWN_KEYS
 
-_PAIR = "struct<block:int,pos:int,label:string,key:string,value:string>"
 
 
 def listing_rows(pages: DataFrame) -> DataFrame:
@@ -58,60 +57,14 @@ def bad_label(cells: Column) -> Column:
     return F.exists(cells, lambda c: c["is_label"] & c["label"].isNull())
 
 
-def pair_cells(cells: Column) -> Column:
-    """The pairing rule over one page's cells, in (block, pos) order.
+def with_pairs(pages: DataFrame) -> DataFrame:
+    """Detail pages with ``pairs`` and last-wins ``attrs``.
 
-    A label cell sets the pending label (an empty one clears it); a data cell
-    then emits (pending label, its text) and clears it.  A cell that is both
-    pairs with itself.  Other cells leave the pending label alone; nothing
-    carries across blocks.
+    Both come from the page parse (:func:`fundlens.functions.pages.pair_cells`
+    and :func:`~fundlens.functions.pages.last_per_key`): one linear pass per
+    page in the same Python call that parsed it, with no shuffle.
     """
-    init = F.struct(
-        F.lit(None).cast("int").alias("blk"),
-        F.lit(None).cast("string").alias("label"),
-        F.lit(None).cast("string").alias("key"),
-        F.array().cast(f"array<{_PAIR}>").alias("pairs"),
-    )
-
-    def step(acc, c):
-        same = acc["blk"] == c["block"]
-        keep_label = F.when(same, acc["label"])
-        keep_key = F.when(same, acc["key"])
-        label = F.when(c["is_label"], F.when(c["label"] != "", c["label"])).otherwise(keep_label)
-        key = F.when(c["is_label"], F.when(c["label"] != "", c["key"])).otherwise(keep_key)
-        emit = c["is_data"] & label.isNotNull()
-        pair = F.struct(
-            c["block"].alias("block"), c["pos"].alias("pos"), label.alias("label"),
-            key.alias("key"), c["text"].alias("value"),
-        )
-        return F.struct(
-            c["block"].alias("blk"),
-            F.when(emit, F.lit(None)).otherwise(label).cast("string").alias("label"),
-            F.when(emit, F.lit(None)).otherwise(key).cast("string").alias("key"),
-            F.when(emit, F.concat(acc["pairs"], F.array(pair))).otherwise(acc["pairs"]).alias("pairs"),
-        )
-
-    return F.aggregate(cells, init, step, lambda acc: acc["pairs"])
-
-
-def last_per_key(pairs: Column) -> Column:
-    """Pairs with a non-empty key, keeping the last pair of each key."""
-    keyed = F.filter(pairs, lambda p: p["key"].isNotNull() & (p["key"] != ""))
-    return F.filter(
-        keyed,
-        lambda p, i: ~F.exists(
-            F.slice(keyed, i + 2, F.size(keyed) - i - 1), lambda q: q["key"] == p["key"]
-        ),
-    )
-
-
-def with_pairs(pages: DataFrame) -> DataFrame:
-    """Detail pages plus ``pairs`` (empty on pages with a bad label cell) and ``attrs``."""
-    d = detail_pages(pages)
-    pairs = F.when(bad_label(F.col("cells")), F.array().cast(f"array<{_PAIR}>")).otherwise(
-        pair_cells(F.col("cells"))
-    )
-    return d.withColumn("pairs", pairs).withColumn("attrs", last_per_key(F.col("pairs")))
+    return detail_pages(pages)
 
 
 def label_value_pairs(pages: DataFrame) -> DataFrame:

@@ -175,7 +175,7 @@ def market_cap_consistency(empresa: DataFrame, rel: float = 0.05) -> DataFrame:
 def _nulls_sql(table: str, required: list[str]) -> str:
     arr = ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in required)
     return (
-        f"SELECT '{table}' AS table_name, id AS row_id, list_filter([{arr}], x -> x IS NOT NULL) AS null_columns "
+        f"SELECT '{table}' AS table_name, id AS row_id, list_filter([{arr}], lambda x: x IS NOT NULL) AS null_columns "
         f"FROM {table} WHERE {' OR '.join(f'{c} IS NULL' for c in required)}"
     )
 

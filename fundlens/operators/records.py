@@ -102,33 +102,54 @@ def outcomes(pages: DataFrame, run: str | None = None) -> DataFrame:
         divs, ["run_id", "dividend_url"], "left"
     )
 
-    # Typed company columns from the attribute map.
+    # Stage 1: raw text per layout column, then typed value and malformed
+    # flag as plain columns, so later expressions reference columns instead
+    # of repeating the parsing (keeps generated code small).
     def attr(key: str) -> Column:
         return F.try_element_at(F.col("attrs"), F.lit(key))
 
-    typed: dict[str, Column] = {}
-    malformed: list[tuple[Column, Column]] = []
-    for col, _typ, _req, key, rule in COMPANY_FIELDS:
-        if rule in _PARSERS:
-            value, bad = _PARSERS[rule](attr(key))
-            if rule == "rounded":
-                value = F.round(value).try_cast("bigint")
-            typed[col] = value
-            malformed.append((bad, F.concat(F.lit(f"{col}: "), attr(key))))
-        elif rule == "text":
-            typed[col] = attr(key)
-    typed["papel"] = F.lower(F.coalesce(attr("papel"), F.col("papel")))
+    parsed_fields = [(c, key, rule) for c, _t, _r, key, rule in COMPANY_FIELDS if rule in _PARSERS]
+    text_fields = [(c, key) for c, _t, _r, key, rule in COMPANY_FIELDS if rule == "text"]
+    base = [
+        "run_id", "list_url", "row_pos", "papel", "nomecomercial", "razaosocial", "n_cells",
+        "detail_url", "detail_capture", "n_blocks", "bad_label", "dividend_url",
+        "dividend_capture", "status", "divs",
+    ]
+    staged = j.select(
+        *base,
+        *[attr(key).alias(f"raw_{c}") for c, key, _ in parsed_fields],
+        *[attr(key).alias(f"v_{c}") for c, key in text_fields],
+        attr("papel").alias("_page_papel"),
+    )
+    typed_cols = []
+    for c, _key, rule in parsed_fields:
+        value, bad = _PARSERS[rule](F.col(f"raw_{c}"))
+        if rule == "rounded":
+            value = F.round(value).try_cast("bigint")
+        typed_cols += [value.alias(f"v_{c}"), bad.alias(f"bad_{c}")]
+    staged = staged.select(
+        *base,
+        *[F.col(f"raw_{c}") for c, _, _ in parsed_fields],
+        *[F.col(f"v_{c}") for c, _ in text_fields],
+        *typed_cols,
+        F.lower(F.coalesce(F.col("_page_papel"), F.col("papel"))).alias("v_papel"),
+        row_key("empresa", "run_id", "list_url", "row_pos").alias("v_id"),
+    )
+    typed: dict[str, Column] = {c: F.col(f"v_{c}") for c, *_ in COMPANY_FIELDS if f"v_{c}" in staged.columns}
     typed["codigoexec"] = F.col("run_id")
     typed["url"] = F.col("detail_url")
     typed["nomecomercial"] = F.col("nomecomercial")
     typed["razaosocial"] = F.col("razaosocial")
-    typed["id"] = row_key("empresa", "run_id", "list_url", "row_pos")
+    malformed = [
+        (F.col(f"bad_{c}"), F.concat(F.lit(f"{c}: "), F.col(f"raw_{c}"))) for c, _, _ in parsed_fields
+    ]
 
     missing = F.array_compact(
         F.array(*[F.when(typed[c].isNull(), F.lit(c)) for c in COMPANY_REQUIRED])
     )
     null_amount = F.exists(F.col("divs"), lambda d: d["valor"].isNull())
     bad_div = F.filter(F.col("divs"), lambda d: d["bad"])
+    any_malformed = F.greatest(*[b for b, _ in malformed])
 
     failures = [
         (F.col("n_cells") < 3, F.lit("bad_listing_row"), F.to_json(F.struct("n_cells"))),
@@ -139,22 +160,22 @@ def outcomes(pages: DataFrame, run: str | None = None) -> DataFrame:
         (F.col("dividend_capture").isNull(), F.lit("no_dividend_page"), F.col("dividend_url")),
         (F.col("status") == "missing", F.lit("no_dividend_table"), F.col("dividend_url")),
         (F.size(bad_div) > 0, F.lit("bad_dividend_row"), F.get(bad_div, 0)["raw"]),
-        (
-            F.exists(F.array(*[b for b, _ in malformed]), lambda b: b),
-            F.lit("bad_value"),
-            _first_true(malformed),
-        ),
+        (any_malformed, F.lit("bad_value"), _first_true(malformed)),
         (
             (F.size(missing) > 0) | null_amount,
             F.lit("missing_required"),
             F.when(F.size(missing) > 0, F.array_join(missing, ",")).otherwise(F.lit("valor")),
         ),
     ]
-    msg = _first_true([(F.coalesce(c, F.lit(False)), m) for c, m, _ in failures])
-    detail = _first_true([(F.coalesce(c, F.lit(False)), d) for c, _, d in failures])
+    step = staged.select(
+        "*",
+        *[F.coalesce(c, F.lit(False)).alias(f"_f{i}") for i, (c, _, _) in enumerate(failures)],
+    )
+    msg = _first_true([(F.col(f"_f{i}"), m) for i, (_, m, _) in enumerate(failures)])
+    detail = _first_true([(F.col(f"_f{i}"), d) for i, (_, _, d) in enumerate(failures)])
 
     company = F.struct(*[typed[c].alias(c) for c, *_ in COMPANY_FIELDS])
-    return j.select(
+    return step.select(
         F.col("run_id").alias("codigoexec"),
         "list_url",
         "row_pos",

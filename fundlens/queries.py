@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundlens.operators import adapter, analytics, extract, funds, history, quality, records
 from fundlens.operators import captures as cap
 from fundlens.plans import ingest as ing
+from fundlens.session import materialize
 from fundlens.sources import tables as t
 
 
@@ -130,7 +131,7 @@ def date_values(spark, source_dir):
 def _run_outcome(spark, source_dir, run):
     caps = t.captures(spark, source_dir)
     run = run if run is not None else funds.latest_run(caps, "run_id")
-    return records.outcomes(cap.parse_pages(caps, run), run)
+    return materialize(records.outcomes(cap.parse_pages(caps, run), run))
 
 
 def ticker_outcomes(spark, source_dir, run=None):

@@ -25,11 +25,22 @@ from fundlens.sources.tables import CAPTURES, ERRORS, table_path
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Table ``name`` of ``source_dir`` as a file stream with its declared schema.
+
+    A table stored as a folder is streamed as that folder; a table stored as
+    a single file is streamed from its folder, filtered to that file name.
+    """
     schema = {"captures": CAPTURES, "errors": ERRORS}[name]
     reader = spark.readStream.schema(schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(source_dir, name))
+    path = table_path(source_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir.rstrip("/"))
 
 
 def _folders(spark: SparkSession, name: str, out_dir: str | None, checkpoint: str | None):
