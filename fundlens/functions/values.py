@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Plain integer after '.' thousands separators are removed.
 _INT_RE = r"^\s*([+-]?[0-9]+)\s*\z"
@@ -109,7 +110,7 @@ def canonical_label_text(label: str | None) -> str | None:
     return folded.encode("ascii", "ignore").decode("ascii")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def canonical_label(labels: pd.Series) -> pd.Series:
     """Vectorised :func:`canonical_label_text` for a string column.
 

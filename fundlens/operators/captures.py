@@ -123,6 +123,13 @@ def parse_captures(captures: DataFrame) -> DataFrame:
         F.unix_micros("fetched_at").alias("fetched_us"), "html",
     )
     src = src.where(F.col("kind") != "other")
+    if not src.isStreaming:
+        # Parsing is CPU-bound Python: when the scan yields fewer splits than
+        # there are cores (a few small files), spread the pages first.  Large
+        # inputs already arrive in many splits and are parsed in place.
+        cores = src.sparkSession.sparkContext.defaultParallelism
+        if src.rdd.getNumPartitions() < cores:
+            src = src.repartition(cores * 2)
     ship_python_helpers()
     return src.mapInArrow(extract_batches, PARSED_DDL)
 

@@ -89,7 +89,7 @@ def outcomes(pages: DataFrame, run: str | None = None) -> DataFrame:
         "n_blocks",
         extract.bad_label(F.col("cells")).alias("bad_label"),
         "dividend_url",
-        extract.attribute_map(F.col("attrs")).alias("attrs"),
+        F.col("attrs").alias("attrs_list"),
     )
     divs = extract.dividend_status(pages).select(
         "run_id",
@@ -102,11 +102,20 @@ def outcomes(pages: DataFrame, run: str | None = None) -> DataFrame:
         divs, ["run_id", "dividend_url"], "left"
     )
 
-    # Stage 1: raw text per layout column, then typed value and malformed
-    # flag as plain columns, so later expressions reference columns instead
-    # of repeating the parsing (keeps generated code small).
-    def attr(key: str) -> Column:
-        return F.try_element_at(F.col("attrs"), F.lit(key))
+    # Stage 1: every attribute of a page is parsed once as decimal, integer
+    # and date inside one transform (a single copy of each parser in the
+    # plan); layout columns then pick their value from that map.
+    def parsed(a: Column) -> Column:
+        d, d_bad = parse_decimal(a["value"])
+        i, i_bad = parse_integer(a["value"])
+        t, t_bad = parse_date(a["value"])
+        return F.struct(
+            a["key"].alias("key"),
+            F.struct(
+                a["value"].alias("raw"), d.alias("decimal"), d_bad.alias("decimal_bad"),
+                i.alias("int"), i_bad.alias("int_bad"), t.alias("date"), t_bad.alias("date_bad"),
+            ).alias("v"),
+        )
 
     parsed_fields = [(c, key, rule) for c, _t, _r, key, rule in COMPANY_FIELDS if rule in _PARSERS]
     text_fields = [(c, key) for c, _t, _r, key, rule in COMPANY_FIELDS if rule == "text"]
@@ -115,24 +124,27 @@ def outcomes(pages: DataFrame, run: str | None = None) -> DataFrame:
         "detail_url", "detail_capture", "n_blocks", "bad_label", "dividend_url",
         "dividend_capture", "status", "divs",
     ]
-    staged = j.select(
-        *base,
-        *[attr(key).alias(f"raw_{c}") for c, key, _ in parsed_fields],
-        *[attr(key).alias(f"v_{c}") for c, key in text_fields],
-        attr("papel").alias("_page_papel"),
-    )
+    staged = j.select(*base, F.map_from_entries(F.transform("attrs_list", parsed)).alias("_tm"))
+
+    def pick(key: str, field: str) -> Column:
+        return F.try_element_at(F.col("_tm"), F.lit(key))[field]
+
+    kind = {"int": "int", "decimal": "decimal", "rounded": "decimal", "date": "date"}
     typed_cols = []
-    for c, _key, rule in parsed_fields:
-        value, bad = _PARSERS[rule](F.col(f"raw_{c}"))
+    for c, key, rule in parsed_fields:
+        value = pick(key, kind[rule])
         if rule == "rounded":
             value = F.round(value).try_cast("bigint")
-        typed_cols += [value.alias(f"v_{c}"), bad.alias(f"bad_{c}")]
+        typed_cols += [
+            value.alias(f"v_{c}"),
+            F.coalesce(pick(key, f"{kind[rule]}_bad"), F.lit(False)).alias(f"bad_{c}"),
+            pick(key, "raw").alias(f"raw_{c}"),
+        ]
     staged = staged.select(
         *base,
-        *[F.col(f"raw_{c}") for c, _, _ in parsed_fields],
-        *[F.col(f"v_{c}") for c, _ in text_fields],
         *typed_cols,
-        F.lower(F.coalesce(F.col("_page_papel"), F.col("papel"))).alias("v_papel"),
+        *[pick(key, "raw").alias(f"v_{c}") for c, key in text_fields],
+        F.lower(F.coalesce(pick("papel", "raw"), F.col("papel"))).alias("v_papel"),
         row_key("empresa", "run_id", "list_url", "row_pos").alias("v_id"),
     )
     typed: dict[str, Column] = {c: F.col(f"v_{c}") for c, *_ in COMPANY_FIELDS if f"v_{c}" in staged.columns}
