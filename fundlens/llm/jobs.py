@@ -6,10 +6,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import simhash
+from fundlens.llm import packing, simhash
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -24,3 +26,13 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
     )
+
+
+def word_tokenizer() -> str:
+    """Path of the word tokenizer in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents cut into pieces and packed into sequences of 4096 tokens."""
+    return packing.pack(_table(spark, source_dir, "documents"), word_tokenizer()).withColumnRenamed("doc", "doc_id")
