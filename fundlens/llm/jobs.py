@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import packing, simhash
+from fundlens.llm import language, packing, quality, simhash
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -36,3 +36,26 @@ def word_tokenizer() -> str:
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents cut into pieces and packed into sequences of 4096 tokens."""
     return packing.pack(_table(spark, source_dir, "documents"), word_tokenizer()).withColumnRenamed("doc", "doc_id")
+
+
+def _id_remainder(divisor: int) -> Column:
+    """The checksum of a document's id by which rows are set aside for measuring accuracy."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of every document; a third of the labels is held out of the learning."""
+    docs, labels = _table(spark, source_dir, "documents"), _table(spark, source_dir, "labels")
+    model = quality.fit_on_labels(docs, labels.where(_id_remainder(3) != 1))
+    return quality.with_score(docs.select("doc_id", "text"), model).select(
+        "doc_id", (_id_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document; a quarter of the rows is held out of the learning."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    model = language.fit(docs.where(_id_remainder(4) != 2))
+    return language.identify(docs, model).select(
+        "doc_id", (_id_remainder(4) == 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_rejected"
+    )
