@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import language, packing, quality, simhash
+from fundlens.llm import contamination, language, packing, quality, simhash
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -43,19 +43,36 @@ def _id_remainder(divisor: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % divisor
 
 
+def quality_model(docs: DataFrame, source_dir: str) -> quality.RuleEnsemble:
+    """Quality rules learned from the labelled documents, less a third that is held out."""
+    labels = _table(docs.sparkSession, source_dir, "labels").where(_id_remainder(3) != 1)
+    return quality.fit_on_labels(docs, labels)
+
+
+def language_model(docs: DataFrame) -> language.Centroids:
+    """Language centroids learned from the documents, less a quarter that is held out."""
+    return language.fit(docs.where(_id_remainder(4) != 2))
+
+
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quality of every document; a third of the labels is held out of the learning."""
-    docs, labels = _table(spark, source_dir, "documents"), _table(spark, source_dir, "labels")
-    model = quality.fit_on_labels(docs, labels.where(_id_remainder(3) != 1))
+    """Quality of every document, and whether its label was held out."""
+    docs = _table(spark, source_dir, "documents")
+    model = quality_model(docs, source_dir)
     return quality.with_score(docs.select("doc_id", "text"), model).select(
         "doc_id", (_id_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Language of every document; a quarter of the rows is held out of the learning."""
+    """Language of every document, and whether its row was held out."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text", "lang")
-    model = language.fit(docs.where(_id_remainder(4) != 2))
+    model = language_model(docs)
     return language.identify(docs, model).select(
         "doc_id", (_id_remainder(4) == 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_rejected"
     )
+
+
+def benchmark_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document that holds a test item, as it is or edited, with the item and how much of it."""
+    found = contamination.find_copies(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")

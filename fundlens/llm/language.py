@@ -15,7 +15,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.llm.rows import slices
@@ -84,8 +84,8 @@ def cluster(vectors: np.ndarray, clusters: int, rounds: int = 12) -> np.ndarray:
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", clusters: int = 3, sample_rows: int = 300) -> Centroids:
     """Centroids of every language found in ``lang_col``.
 
-    Term weights count all texts given.  Clusters are found on a sample of at
-    most ``sample_rows`` texts a language, chosen by a hash of the text.  Rows
+    Term weights count all texts given.  Clusters are found on a random
+    sample of about ``sample_rows`` texts a language.  Rows
     without text, letters or language teach nothing.
     """
     rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
@@ -111,10 +111,8 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", cluster
             packed = [(c * idf / np.linalg.norm(c * idf)).astype("<f4").tobytes() for _, c in counted]
             yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in counted], pa.string()), pa.array(packed, pa.binary())], ["lang", "vector"])
 
-    key = F.xxhash64("text")
-    first = Window.partitionBy("lang").orderBy("key")
-    chosen = rows.select("lang", key.alias("key")).distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= sample_rows)
-    sample = rows.withColumn("key", key).join(F.broadcast(chosen.select("lang", "key")), ["lang", "key"])
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    sample = rows.join(F.broadcast(sizes), "lang").where(F.rand(7) < sample_rows / F.col("n"))  # sizes: one row a language
     by_language: dict[str, dict[bytes, None]] = {}
     for row in sample.select("lang", "text").mapInArrow(vectors, "lang string, vector binary").collect():
         by_language.setdefault(row.lang, {})[bytes(row.vector)] = None
