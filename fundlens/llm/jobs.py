@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import contamination, language, packing, quality, simhash
+from fundlens.llm import contamination, language, line_rules, packing, quality, simhash
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -76,3 +76,11 @@ def benchmark_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document that holds a test item, as it is or edited, with the item and how much of it."""
     found = contamination.find_copies(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def line_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts and the verdict of the line rules for every document."""
+    found = line_rules.clean_lines(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
