@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import contamination, language, line_rules, packing, quality, simhash
+from fundlens.llm import contamination, language, licenses, line_rules, packing, quality, simhash
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -84,3 +84,9 @@ def line_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document that holds a common licence notice, and which."""
+    docs = _table(spark, source_dir, "documents")
+    return licenses.scan_licenses(docs, licenses.common_notices(spark)).withColumnRenamed("id", "doc_id")

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.llm.rows import once
+
 #: ASCII white space; everything else belongs to a word.
 SPACE = " \t\n\x0b\f\r"
 SPACES = r"[\x20\x09-\x0D]+"
@@ -36,32 +38,31 @@ def words_of(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACES))
 
 
-def with_repeated_words(docs: DataFrame, words: str, name: str, window: int = 5) -> DataFrame:
-    """Adds how many words lie in windows of ``window`` words that the array ``words`` has twice or more.
+def repeated_words(words: Column, window: int = 5) -> Column:
+    """How many words lie in windows of ``window`` words that the array has twice or more."""
 
-    Arrays that several places read are columns of their own, so that each is made once a row.
-    """
-    at = lambda i: F.get("_keyed", i)["key"]
-    places = F.sequence(F.lit(0), F.size(words) - window)
-    keys = F.transform(places, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(window)]))
-    keyed = F.sort_array(F.transform("_keys", lambda key, i: F.struct(key.alias("key"), i.alias("at"))))
-    repeated = F.filter("_keyed", lambda x, i: x["key"].eqNullSafe(at(i + 1)) | x["key"].eqNullSafe(at(i - 1)))
-    # Each window adds the words that the one before it lacks.
-    covered = F.aggregate(
-        F.sort_array(F.transform("_repeated", lambda x: x["at"])),
-        F.struct(F.lit(0).alias("n"), F.lit(-window).alias("last")),
-        lambda sum_, start: F.struct(
-            (sum_["n"] + F.least(F.lit(window), start - sum_["last"])).alias("n"), start.alias("last")
-        ),
-        lambda sum_: sum_["n"],
-    )
-    steps = [
-        {"_keys": F.when(F.size(words) > window, keys)},
-        {"_keyed": F.when(F.size(F.array_distinct("_keys")) < F.size("_keys"), keyed)},
-        {"_repeated": repeated},
-        {name: F.coalesce(covered, F.lit(0)).cast("long")},
-    ]
-    return reduce(DataFrame.withColumns, steps, docs).drop("_keys", "_keyed", "_repeated")
+    def hashes(w: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(w) - window)
+        return F.when(F.size(w) > window, F.transform(places, lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(window)])))
+
+    def starts(keyed: Column) -> Column:
+        """Where windows start that equal a neighbour in the sorted array."""
+        key = lambda i: F.get(keyed, i)["key"]
+        same = F.filter(keyed, lambda x, i: x["key"].eqNullSafe(key(i + 1)) | x["key"].eqNullSafe(key(i - 1)))
+        return F.sort_array(F.transform(same, lambda x: x["at"]))
+
+    def covered(keys: Column) -> Column:
+        keyed = F.sort_array(F.transform(keys, lambda key, i: F.struct(key.alias("key"), i.alias("at"))))
+        # Each window adds the words that the one before it lacks.
+        total = F.aggregate(
+            once(keyed, starts),
+            F.struct(F.lit(0).alias("n"), F.lit(-window).alias("last")),
+            lambda sum_, at: F.struct((sum_["n"] + F.least(F.lit(window), at - sum_["last"])).alias("n"), at.alias("last")),
+            lambda sum_: sum_["n"],
+        )
+        return F.when(F.size(F.array_distinct(keys)) < F.size(keys), total).otherwise(0)
+
+    return F.coalesce(once(once(words, hashes), covered), F.lit(0))
 
 
 def line_fails(line: Column, words: Column, short_line: int = 10) -> Column:
@@ -84,7 +85,7 @@ def clean_lines(
     """``docs`` with counts over each whole text, the cleaned text and the verdict.
 
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines
-    equal to an earlier one), ``n_repeat_words`` (see ``with_repeated_words``),
+    equal to an earlier one), ``n_repeat_words`` (see ``repeated_words``),
     ``base_failed`` (fewer than ``least_words`` words, or over ``most_repeated``
     percent of them repeated), ``clean_text`` (lines that pass) and ``kept``
     (neither failed nor over ``most_lost`` percent of the word characters
@@ -94,19 +95,21 @@ def clean_lines(
     text = F.coalesce(F.col(text_col), F.lit(""))
     has_word = lambda line: F.btrim(line, F.lit(SPACE)) != ""
     solid = lambda column: F.length(F.regexp_replace(column, SPACES, ""))
-    docs = docs.withColumn("_text", text).withColumn("_words", words_of(F.col("_text")))
-    docs = with_repeated_words(docs, "_words", "n_repeat_words")
+    passing = F.filter(
+        F.transform("_lines", lambda line: F.struct(line.alias("line"), F.size(words_of(line)).alias("words"))),
+        lambda x: ~line_fails(x["line"], x["words"]),
+    )
     steps = [
-        {"_lines": F.filter(F.split("_text", "\n"), has_word)},
+        {"_text": text},
+        {"_words": words_of(F.col("_text")), "_lines": F.filter(F.split("_text", "\n"), has_word)},
         {
             "n_words": F.size("_words").cast("long"),
             "word_chars": solid(F.col("_text")).cast("long"),
             "n_symbols": (F.length("_text") - F.length(F.regexp_replace("_text", SIGNS, ""))).cast("long"),
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-            "_lines": F.transform("_lines", lambda line: F.struct(line.alias("line"), F.size(words_of(line)).alias("words"))),
+            "n_repeat_words": repeated_words(F.col("_words")).cast("long"),
+            "clean_text": F.array_join(F.transform(passing, lambda x: x["line"]), "\n"),
         },
-        {"_lines": F.filter("_lines", lambda x: ~line_fails(x["line"], x["words"]))},
-        {"clean_text": F.array_join(F.transform("_lines", lambda x: x["line"]), "\n")},
         {"base_failed": (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))},
         {"kept": ~F.col("base_failed") & (100 * solid(F.col("clean_text")) >= (100 - most_lost) * F.col("word_chars"))},
     ]

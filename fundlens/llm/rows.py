@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fundlens.session import scratch_path
 
@@ -37,3 +38,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time for a row.
+
+    The optimizer may put a column's expression wherever the column is named,
+    also inside a lambda, where it would run for every element.  A lambda's
+    own argument is safe from that.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
