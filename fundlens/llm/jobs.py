@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import contamination, language, licenses, line_rules, packing, quality, simhash
+from fundlens.llm import contamination, html_text, language, licenses, line_rules, packing, quality, simhash
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -90,3 +90,9 @@ def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document that holds a common licence notice, and which."""
     docs = _table(spark, source_dir, "documents")
     return licenses.scan_licenses(docs, licenses.common_notices(spark)).withColumnRenamed("id", "doc_id")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    found = html_text.extract_text(_table(spark, source_dir, "pages"))
+    return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
