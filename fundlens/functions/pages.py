@@ -116,7 +116,9 @@ class _TreeBuilder(HTMLParser):
         return node
 
     def handle_endtag(self, tag):
-        stop = {"table"} if tag in _CELL | {"tr"} | _SECTION else set()
+        # A stray end tag inside a cell closes nothing outside that cell.
+        in_table = _CELL | {"tr"} | _SECTION
+        stop = {"table"} if tag in in_table else set() if tag == "table" else _CELL | {"table"}
         self._close_to({tag}, stop)
 
     def handle_data(self, data):
@@ -301,17 +303,17 @@ PARSED_DDL = (
 )
 
 
-def extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``mapInArrow`` body: (capture_id, run_id, url, kind, fetched_us, html) -> parsed rows."""
+def extract_batches(batches: Iterator[pa.RecordBatch], pages_at_once: int = 64) -> Iterator[pa.RecordBatch]:
+    """``mapInArrow`` body: (capture_id, run_id, url, kind, fetched_us, html) -> parsed rows.
+
+    Works on a few pages at a time, so that a worker never holds a whole
+    batch of pages and their parsed cells as Python objects.
+    """
     for batch in batches:
-        cols = batch.to_pydict()
-        rows = []
-        for cid, run, url, kind, fetched, html in zip(
-            cols["capture_id"], cols["run_id"], cols["url"], cols["kind"],
-            cols["fetched_us"], cols["html"],
-        ):
-            row = {"capture_id": cid, "run_id": run, "url": url, "kind": kind, "fetched_us": fetched}
-            if html is not None:
-                row.update(extract_page(kind, url, html))
-            rows.append(row)
-        yield pa.RecordBatch.from_pylist(rows, schema=PARSED_ARROW)
+        for start in range(0, batch.num_rows, pages_at_once):
+            rows = batch.slice(start, pages_at_once).to_pylist()
+            for row in rows:
+                html = row.pop("html")
+                if html is not None:
+                    row.update(extract_page(row["kind"], row["url"], html))
+            yield pa.RecordBatch.from_pylist(rows, schema=PARSED_ARROW)

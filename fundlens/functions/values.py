@@ -10,10 +10,8 @@ from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Plain integer after '.' thousands separators are removed.
 _INT_RE = r"^\s*([+-]?[0-9]+)\s*\z"
@@ -46,7 +44,7 @@ def parse_decimal(raw: Column | str) -> tuple[Column, Column]:
 
     In order: spaces and '.' are removed, ',' becomes '.', '%' and 'R$' are
     removed.  An upper-case B left over scales by 10^9 (all B removed), else an
-    M scales by 10^6.  Without a suffix a lone '-' means no value.  Otherwise
+    M scales by 10^6.  A lone '-' then means no value.  Otherwise
     the rest must be a plain number; percentages are not divided by 100.
     """
     raw = _col(raw)
@@ -60,7 +58,7 @@ def parse_decimal(raw: Column | str) -> tuple[Column, Column]:
     number = F.when(body.rlike(_DEC_RE), body.try_cast("double") * scale)
     # NaN and infinities fail the comparison, so only finite numbers pass.
     value = F.when(F.abs(number) < F.lit(float("inf")), number)
-    none = s == F.lit("-")
+    none = body == F.lit("-")
     malformed = raw.isNotNull() & ~none & value.isNull()
     return value, malformed
 
@@ -108,13 +106,3 @@ def canonical_label_text(label: str | None) -> str | None:
         return None
     folded = unicodedata.normalize("NFKD", label.replace(" ", "").lower())
     return folded.encode("ascii", "ignore").decode("ascii")
-
-
-@F.pandas_udf(T.StringType())
-def canonical_label(labels: pd.Series) -> pd.Series:
-    """Vectorised :func:`canonical_label_text` for a string column.
-
-    Spark has no Unicode normalisation function, so this runs in Arrow
-    batches.  Callers apply it to distinct labels, which are few.
-    """
-    return labels.map(canonical_label_text, na_action="ignore")

@@ -59,6 +59,20 @@ def report_adapter(empresa: DataFrame, provento: DataFrame, per_share: bool = Fa
     return asset_rows.unionByName(payment_rows)
 
 
+def company_dividend_screen(
+    empresa: DataFrame, provento: DataFrame, exclude_tipo=(), exclude_subtipo=(), **params
+) -> DataFrame:
+    """The income screen on crawled companies with dividends per single share.
+
+    Stored amounts cover 1, 100 or 1000 shares, which only a common unit makes
+    comparable.  Dividends for no shares are left out.
+    """
+    payments = company_payments(provento.where(F.col("qntacoes") > 0), per_share=True)
+    return funds.income_screen(
+        company_assets(empresa), payments, exclude_tipo=exclude_tipo, exclude_subtipo=exclude_subtipo, **params
+    )
+
+
 def company_income_screen(
     empresa: DataFrame,
     provento: DataFrame,

@@ -4,9 +4,8 @@ A capture is *usable* when it has status 200 and a body.  Per (run, URL) the
 usable capture with the greatest ``capture_id`` is the page every extraction
 reads; the rest are quarantined with a reason.
 
-Parsing happens before any shuffle: every usable page is parsed in place by
-``mapInArrow`` and only then de-duplicated, so the shuffle carries compact
-parsed fields instead of raw HTML.
+Superseded captures are found on narrow columns and dropped, with pages of kinds
+that a job does not read, before ``mapInArrow`` parses the rest where it lies.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.functions.pages import PARSED_DDL, extract_batches
-from fundlens.session import materialize, scratch_path, ship_python_helpers
+from fundlens.session import broadcast_if_small, materialize, scratch_path, ship_python_helpers, with_position
 from fundlens.sources.tables import captures as read_captures
 
 
@@ -54,15 +53,25 @@ def latest_of(df: DataFrame, keys: list[str], order: str = "capture_id") -> Data
     return df.groupBy(*keys).agg(best).select(*keys, "_best.*").select(*df.columns)
 
 
-def latest_captures(captures: DataFrame) -> DataFrame:
-    """The usable capture with the greatest id per (run_id, url)."""
-    usable = captures.where(is_usable(captures))
-    return latest_of(usable, ["run_id", "url"])
+def superseded(captures: DataFrame) -> DataFrame:
+    """Ids of usable captures that a later usable one of the same run and URL replaces.
+
+    Reads narrow columns only; no page body is moved.
+    """
+    usable = captures.where(is_usable(captures)).select("capture_id", "run_id", "url")
+    last = usable.groupBy("run_id", "url").agg(F.max("capture_id").alias("_last"), F.count(F.lit(1)).alias("_n"))
+    again = last.where(F.col("_n") > 1)
+    return usable.join(again, ["run_id", "url"]).where(F.col("capture_id") < F.col("_last")).select("capture_id")
+
 
+def latest_captures(captures: DataFrame) -> DataFrame:
+    """The usable capture with the greatest id per (run_id, url).
 
-def latest_captures_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keep the one usable capture per run and URL."""
-    return latest_captures(read_captures(spark, source_dir))
+    Few captures are superseded, so their ids are sent to the page bodies and
+    those stay where they lie.
+    """
+    ids = broadcast_if_small(superseded(captures))
+    return captures.where(is_usable(captures)).join(ids, "capture_id", "left_anti").select(captures.columns)
 
 
 def quarantine(captures: DataFrame) -> DataFrame:
@@ -113,36 +122,56 @@ def capture_quarantine_query(
     return spark.read.parquet(target)
 
 
-def parse_captures(captures: DataFrame) -> DataFrame:
-    """Parse every usable listing, detail and dividend capture (no de-duplication).
+def capture_latency(captures: DataFrame, utc_offset: str = "-03:00") -> DataFrame:
+    """Per run: how long after its start pages were fetched, and how many URLs were fetched again.
 
-    A narrow map, so it also runs on a stream.
+    Run ids spell the start in local time, ``utc_offset`` from UTC.  Delays
+    are ranked by a distributed sort, so one large run is no burden to a task.
+    A run id that spells no time has counts only.
+    """
+    spelled = F.col("run_id").rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?$")
+    start = F.when(spelled, F.concat("run_id", F.lit(utc_offset)).try_cast("timestamp"))
+    delay = (F.unix_micros("fetched_at") - F.unix_micros(start)) / 1e6
+    rows = captures.select("run_id", "url", delay.alias("delay"))
+    per_url = rows.groupBy("run_id", "url").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_url.groupBy("run_id").agg(
+        F.sum("n").alias("captures"), F.count(F.lit(1)).alias("urls"), F.count(F.when(F.col("n") > 1, 1)).alias("retried")
+    )
+    placed = with_position(rows.where("delay IS NOT NULL").select("run_id", "delay"), [F.col("delay")], within=["run_id"])
+    at = lambda share: F.min(F.when(F.col("pos") >= F.ceil(F.col("captures") * share / 100), F.col("delay")))
+    delays = placed.join(counts.select("run_id", "captures"), "run_id").groupBy("run_id").agg(
+        at(50).alias("median_s"), at(95).alias("p95_s"), F.max("delay").alias("max_s")
+    )
+    return counts.join(delays, "run_id", "left")
+
+
+KINDS = ("listing", "detail", "dividend")
+
+
+def parse_captures(captures: DataFrame, kinds: tuple[str, ...] = KINDS) -> DataFrame:
+    """Parse the usable captures of the given page kinds (no de-duplication).
+
+    A narrow map, so it also runs on a stream; pages of other kinds are
+    dropped before the parser sees them.
     """
     src = captures.where(is_usable(captures)).select(
         "capture_id", "run_id", "url", page_kind(F.col("url")).alias("kind"),
         F.unix_micros("fetched_at").alias("fetched_us"), "html",
     )
-    src = src.where(F.col("kind") != "other")
-    if not src.isStreaming:
-        # Parsing is CPU-bound Python: when the scan yields fewer splits than
-        # there are cores (a few small files), spread the pages first.  Large
-        # inputs already arrive in many splits and are parsed in place.
-        cores = src.sparkSession.sparkContext.defaultParallelism
-        if src.rdd.getNumPartitions() < cores:
-            src = src.repartition(cores * 2)
     ship_python_helpers()
-    return src.mapInArrow(extract_batches, PARSED_DDL)
+    return src.where(F.col("kind").isin(*kinds)).mapInArrow(extract_batches, PARSED_DDL)
 
 
-def parse_pages(captures: DataFrame, run: str | None = None) -> DataFrame:
-    """Parse the usable listing, detail and dividend pages of ``captures``.
+def parse_pages(
+    captures: DataFrame, run: str | None = None, kinds: tuple[str, ...] = KINDS, reuse: bool = True
+) -> DataFrame:
+    """Parse the usable pages of the given kinds, the latest capture of each (run_id, url).
 
-    Returns one row per (run_id, url) -- the latest usable capture -- with the
-    fields of ``functions.pages.PARSED_DDL``.  ``run`` limits the work to one
-    run; the filter reaches the Parquet scan.  The result is materialised so
-    the many jobs built on it parse each page once.
+    Columns are those of ``functions.pages.PARSED_DDL``.  ``run`` limits the
+    work to one run; the filter reaches the Parquet scan.  With ``reuse`` the
+    result is materialised, so that jobs that read it several times parse each
+    page once.
     """
-    src = captures
-    if run is not None:
-        src = src.where(F.col("run_id") == F.lit(run))
-    return materialize(latest_of(parse_captures(src), ["run_id", "url"]))
+    src = captures if run is None else captures.where(F.col("run_id") == F.lit(run))
+    parsed = parse_captures(latest_captures(src), kinds)
+    return materialize(parsed) if reuse else parsed

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.functions.values import canonical_kind, parse_date, parse_decimal, parse_integer
+from fundlens.operators.captures import latest_captures
 from fundlens.sources.layout import DATE_KEYS, DECIMAL_KEYS, INTEGER_KEYS, KNOWN_KEYS
 
 
@@ -132,38 +133,36 @@ def detail_url(list_url: Column, papel: Column) -> Column:
     return F.concat(listing_host(list_url), F.lit("/detalhes.php?papel="), papel)
 
 
-def detail_page_match(pages: DataFrame) -> DataFrame:
-    """Each listing row with the usable detail capture of its ticker, if any."""
+def detail_page_match(pages: DataFrame, usable: DataFrame) -> DataFrame:
+    """Each listing row with the usable capture of its ticker's detail page, if any."""
     rows = listing_rows(pages).withColumn(
         "detail_url",
         F.when(F.col("n_cells") >= 3, detail_url(F.col("list_url"), F.col("papel"))),
     )
-    details = detail_pages(pages).select(
-        "run_id", F.col("url").alias("detail_url"), "capture_id"
-    )
+    details = usable.select("run_id", F.col("url").alias("detail_url"), "capture_id")
     return rows.join(details, ["run_id", "detail_url"], "left").select(
         "run_id", "list_url", "row_pos", "papel", "detail_url", "capture_id"
     )
 
 
-def dividend_page_match(pages: DataFrame) -> DataFrame:
-    """Each detail page with the usable capture of its dividend link, if any."""
+def dividend_page_match(pages: DataFrame, usable: DataFrame) -> DataFrame:
+    """Each detail page with the usable capture of its dividend link, whatever its path, if any."""
     links = dividend_links(pages)
-    status = dividend_page_status(pages).select(
-        "run_id",
-        F.col("url").alias("dividend_url"),
-        F.col("capture_id").alias("dividend_capture_id"),
-        "status",
+    targets = usable.select(
+        "run_id", F.col("url").alias("dividend_url"), F.col("capture_id").alias("dividend_capture_id")
     )
-    return links.join(status, ["run_id", "dividend_url"], "left").select(
+    status = dividend_page_status(pages).select(F.col("capture_id").alias("dividend_capture_id"), "status")
+    matched = links.join(targets, ["run_id", "dividend_url"], "left")
+    return matched.join(status, "dividend_capture_id", "left").select(
         "capture_id", "run_id", "dividend_url", "dividend_capture_id", "status"
     )
 
 
 def capture_coverage(pages: DataFrame, captures: DataFrame) -> DataFrame:
     """Per run with a listing page: listed tickers and how far each got."""
-    matched = detail_page_match(pages)
-    divs = dividend_page_match(pages).select(
+    usable = latest_captures(captures)
+    matched = detail_page_match(pages, usable)
+    divs = dividend_page_match(pages, usable).select(
         F.col("capture_id"),
         F.col("dividend_url").isNotNull().alias("_link"),
         F.col("dividend_capture_id").isNotNull().alias("_page"),
@@ -198,15 +197,11 @@ def capture_coverage(pages: DataFrame, captures: DataFrame) -> DataFrame:
 
 
 def duplicate_listings(pages: DataFrame) -> DataFrame:
+    """Tickers with several listing rows in a run; only those rows' places are gathered."""
     rows = listing_rows(pages).where(F.col("papel").isNotNull())
-    return (
-        rows.groupBy("run_id", "papel")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sort_array(F.collect_list(F.struct("list_url", "row_pos"))).alias("positions"),
-        )
-        .where(F.col("n") >= 2)
-    )
+    again = rows.groupBy("run_id", "papel").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+    places = F.sort_array(F.collect_list(F.struct("list_url", "row_pos"))).alias("positions")
+    return rows.join(again, ["run_id", "papel"]).groupBy("run_id", "papel", "n").agg(places)
 
 
 def page_changes(pages: DataFrame) -> DataFrame:

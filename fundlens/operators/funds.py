@@ -6,10 +6,10 @@ pointing at an asset id.  The stored ``fii``/``rendimento`` tables have this
 shape, and :mod:`fundlens.operators.adapter` presents crawled companies and
 dividends in it, so every report runs on both.
 
-Plans aggregate payments before joining them to assets: the payment table is
-by far the largest and one snapshot may hold a tenth of it, so map-side
-partial aggregation collapses that hot key before any shuffle, and the join
-that follows is one row per asset.
+Plans aggregate payments per snapshot before anything else, also where one run
+is asked for: the payment table is by far the largest and one snapshot may hold
+a tenth of it, so the partial aggregate collapses that hot key before any
+shuffle, and the join that follows is one row per asset.
 """
 
 from __future__ import annotations
@@ -47,12 +47,6 @@ def in_run(df: DataFrame, run: str | None, column: str = "codigoexec") -> DataFr
     return df.where(F.col(column) == F.lit(run))
 
 
-def payments_of(assets: DataFrame, payments: DataFrame) -> DataFrame:
-    """Payments of the given assets only (semi join on the asset id)."""
-    ids = assets.select(F.col("id").alias("fii"))
-    return payments.join(ids, "fii", "left_semi")
-
-
 def payment_metrics(assets: DataFrame, payments: DataFrame) -> DataFrame:
     """Per asset with payments: n, dya, ma, mi and mdtpgto over all its payments.
 
@@ -140,7 +134,7 @@ def _screen_rows(
     as_of = as_of if as_of is not None else as_of_default(run)
     a = in_run(assets, run)
     if metrics is None:
-        metrics = payment_metrics(a, payments_of(a, payments))
+        metrics = payment_metrics(a, payments)
     rows = a.join(metrics, "id", "left")
     conds = screen_conditions(
         F.lit(as_of).cast("date"), min_yield, max_spread, months, exclude_tipo, exclude_subtipo
@@ -274,7 +268,7 @@ def subtype_summary(
     run = run if run is not None else latest_run(assets)
     a = in_run(assets, run)
     if metrics is None:
-        metrics = payment_metrics(a, payments_of(a, payments))
+        metrics = payment_metrics(a, payments)
     rows = a.join(metrics.select("id", "dya"), "id", "left")
     groups = rows.groupBy("tipo", "subtipo").agg(
         F.count(F.lit(1)).alias("c"),
@@ -322,8 +316,7 @@ def trailing_yield(assets: DataFrame, payments: DataFrame, as_of=None) -> DataFr
     a = in_run(assets, run).where(F.col("cotacao") > 0)
     day = F.lit(as_of).cast("date")
     window = (F.col("dtpagamento") > F.add_months(day, -12)) & (F.col("dtpagamento") <= day)
-    p = payments_of(a, payments.where(window))
-    per_asset = p.groupBy("fii").agg(
+    per_asset = payments.where(window).groupBy("fii").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rendimento").alias("ttm")
     )
     out = a.join(per_asset, a["id"] == per_asset["fii"], "inner")
@@ -336,7 +329,7 @@ def trailing_yield(assets: DataFrame, payments: DataFrame, as_of=None) -> DataFr
 def yield_gap(assets: DataFrame, payments: DataFrame) -> DataFrame:
     """Quoted yield against the yield computed from stored payments."""
     a = latest_run_assets(assets)
-    m = payment_metrics(a, payments_of(a, payments))
+    m = payment_metrics(a, payments)
     rows = a.join(m, "id").where(F.col("dy").isNotNull() & F.col("dya").isNotNull())
     return rows.select(
         "id", "codigo", "dy", "dya",
@@ -370,6 +363,43 @@ def payment_intervals(assets: DataFrame, payments: DataFrame) -> DataFrame:
     return out.where(F.col("n_dates") >= 2)
 
 
+def fund_dividend_calendar(
+    assets: DataFrame, payments: DataFrame, as_of: dt.date | None = None, grace_days: int = 5
+) -> DataFrame:
+    """Per latest-run fund: when it usually pays, how regularly, and whether a payment is overdue.
+
+    Dates come from all snapshots of the fund.  The expected day is the median
+    day of month and the step the median distance between paying months, the
+    lower of two middle values each.
+    """
+    from pyspark.sql import Window
+
+    run = latest_run(assets)
+    as_of = as_of if as_of is not None else as_of_default(run)
+    median = lambda col: F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {col})")
+    dates = payments.where(F.col("dtpagamento").isNotNull()).select("fii", "dtpagamento").distinct()
+    dates = dates.join(assets.select(F.col("id").alias("fii"), "codigo"), "fii").select(
+        "codigo", F.col("dtpagamento").alias("day"), F.dayofmonth("dtpagamento").alias("dom")
+    ).distinct()
+    whole = dates.groupBy("codigo").agg(
+        F.count(F.lit(1)).alias("n_dates"), F.max("day").alias("last_date"), median("dom").cast("int").alias("expected_day")
+    )
+    months = dates.select("codigo", (F.year("day") * 12 + F.month("day")).alias("month")).distinct()
+    gap = F.col("month") - F.lag("month").over(Window.partitionBy("codigo").orderBy("month"))
+    gaps = months.withColumn("gap", gap).where(F.col("gap").isNotNull())
+    steps = gaps.groupBy("codigo").agg(median("gap").cast("int").alias("step_months"))
+    same = F.avg((F.col("gap") == F.col("step_months")).cast("double")).alias("regularity")
+    steps = gaps.join(steps, "codigo").groupBy("codigo", "step_months").agg(same)
+    month = F.add_months(F.trunc("last_date", "month"), F.col("step_months"))
+    expected = F.least(F.date_add(month, F.col("expected_day") - 1), F.last_day(month))
+    funds = in_run(assets, run).select("codigo").distinct().join(whole, "codigo", "left").join(steps, "codigo", "left")
+    return funds.withColumn("expected_date", F.when(F.col("step_months").isNotNull(), expected)).select(
+        "codigo", F.coalesce("n_dates", F.lit(0).cast("bigint")).alias("n_dates"), "last_date", "expected_day",
+        "step_months", "regularity", "expected_date",
+        (F.lit(as_of).cast("date") > F.date_add("expected_date", grace_days)).alias("missed"),
+    )
+
+
 def metric_rounding(assets: DataFrame) -> DataFrame:
     return assets.select(
         "id",
@@ -421,7 +451,7 @@ def report_bundle(
     """
     run = run if run is not None else latest_run(assets)
     a = in_run(assets, run)
-    metrics = materialize(payment_metrics(a, payments_of(a, payments)))
+    metrics = materialize(payment_metrics(a, payments))
     parts = {
         "errors": error_digest(errors, run),
         "subtypes": subtype_summary(assets, payments, run, metrics=metrics),

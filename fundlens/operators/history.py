@@ -234,6 +234,22 @@ def upsert_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return merged.select("papel", "_row.*", "runs").select(*cols, "runs")
 
 
+def upsert_current_table(batch: DataFrame, folder: str) -> DataFrame:
+    """Merge company rows into the current table in ``folder`` and return its new state.
+
+    Every merge writes a new version beside the old ones, and readers take the
+    newest complete one, so a merge that fails leaves the table as it was.
+    """
+    spark = batch.sparkSession
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/version-*/_SUCCESS")
+    done = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    versions = [int(f.getPath().getParent().getName().removeprefix("version-")) for f in done]
+    current = spark.read.parquet(f"{folder}/version-{max(versions)}") if versions else None
+    target = f"{folder}/version-{max(versions, default=0) + 1}"
+    upsert_current(current, batch).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def current_view(state: DataFrame) -> DataFrame:
     """The current-company table as published: state columns plus first_run and n_runs."""
     return state.select(

@@ -161,20 +161,14 @@ def ingest_backfill(spark: SparkSession, captures: DataFrame, store: str) -> Dat
     the run its ``run_id`` names, however late it came.
     """
     built = build_runs(spark, captures)
-    for run in run_ids(built["result"].select(F.col("codigoexec").alias("run_id"))):
+    # Runs without a usable listing are written too, as empty ones, in place of what was stored.
+    for run in run_ids(captures):
         one = only_run(built, run)
         check_keys(one)
         write_run(one, store, run)
     return built["result"]
 
 
-def _result_schema() -> str:
-    return (
-        "codigoexec string, list_url string, row_pos int, papel string, msg string, "
-        "n_companies int, n_dividends int"
-    )
-
-
 def ingest_backfill_query(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     store = store or scratch_path(spark, "store")
     return ingest_backfill(spark, read_captures(spark, source_dir), store)

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fundlens.operators import adapter, analytics, extract, funds, history, quality, records
 from fundlens.operators import captures as cap
 from fundlens.plans import ingest as ing
-from fundlens.session import materialize
+from fundlens.session import materialize, scratch_path
 from fundlens.sources import tables as t
 
 
-def _pages(spark: SparkSession, source_dir: str, run: str | None = None) -> DataFrame:
-    return cap.parse_pages(t.captures(spark, source_dir), run)
+def _pages(spark: SparkSession, source_dir: str, *kinds: str, reuse: bool = False) -> DataFrame:
+    return cap.parse_pages(t.captures(spark, source_dir), kinds=kinds, reuse=reuse)
 
 
 # Captured pages -----------------------------------------------------------
@@ -35,49 +35,58 @@ def capture_quarantine(spark, source_dir, out_dir=None):
     return cap.capture_quarantine_query(spark, source_dir, out_dir)
 
 
+def capture_latency(spark, source_dir, utc_offset="-03:00"):
+    """Per run: delay between its start and each page's fetch."""
+    return cap.capture_latency(t.captures(spark, source_dir), utc_offset)
+
+
 def listing_extract(spark, source_dir):
     """Listing rows of every run: ticker, trade name, legal name, in page order."""
-    return extract.listing_rows(_pages(spark, source_dir))
+    return extract.listing_rows(_pages(spark, source_dir, "listing"))
 
 
 def detail_cells(spark, source_dir):
     """Every cell of every detail page's w728 blocks."""
-    return extract.detail_cells(_pages(spark, source_dir))
+    return extract.detail_cells(_pages(spark, source_dir, "detail"))
 
 
 def label_value_pairs(spark, source_dir):
     """Data cells paired with the label pending before them."""
-    return extract.label_value_pairs(_pages(spark, source_dir))
+    return extract.label_value_pairs(_pages(spark, source_dir, "detail"))
 
 
 def detail_attributes(spark, source_dir):
     """Canonical label key to value per detail page, the last pair winning."""
-    return extract.detail_attributes(_pages(spark, source_dir))
+    return extract.detail_attributes(_pages(spark, source_dir, "detail"))
 
 
 def dividend_links(spark, source_dir):
     """Absolute URL of each detail page's dividend-history link."""
-    return extract.dividend_links(_pages(spark, source_dir))
+    return extract.dividend_links(_pages(spark, source_dir, "detail"))
 
 
 def dividend_page_status(spark, source_dir):
     """Dividend pages classified as rows, a valid empty history, or missing."""
-    return extract.dividend_page_status(_pages(spark, source_dir))
+    return extract.dividend_page_status(_pages(spark, source_dir, "dividend"))
 
 
 def dividend_rows_extract(spark, source_dir):
     """Raw cell text of every dividend table row."""
-    return extract.dividend_rows_extract(_pages(spark, source_dir))
+    return extract.dividend_rows_extract(_pages(spark, source_dir, "dividend"))
 
 
 def detail_page_match(spark, source_dir):
     """Listing rows joined to their ticker's detail capture in the same run."""
-    return extract.detail_page_match(_pages(spark, source_dir))
+    return extract.detail_page_match(
+        _pages(spark, source_dir, "listing"), cap.latest_captures(t.captures(spark, source_dir))
+    )
 
 
 def dividend_page_match(spark, source_dir):
     """Detail pages joined to the capture of their dividend link in the same run."""
-    return extract.dividend_page_match(_pages(spark, source_dir))
+    return extract.dividend_page_match(
+        _pages(spark, source_dir, "detail", "dividend", reuse=True), cap.latest_captures(t.captures(spark, source_dir))
+    )
 
 
 def capture_coverage(spark, source_dir):
@@ -88,42 +97,42 @@ def capture_coverage(spark, source_dir):
 
 def duplicate_listings(spark, source_dir):
     """Tickers listed more than once in a run, with their positions."""
-    return extract.duplicate_listings(_pages(spark, source_dir))
+    return extract.duplicate_listings(_pages(spark, source_dir, "listing", reuse=True))
 
 
 def page_changes(spark, source_dir):
     """Whether each detail or dividend page's content changed between runs."""
-    return extract.page_changes(_pages(spark, source_dir))
+    return extract.page_changes(_pages(spark, source_dir, "detail", "dividend"))
 
 
 def canonical_labels(spark, source_dir):
     """Raw detail-page labels with their canonical key and counts."""
-    return extract.canonical_labels(_pages(spark, source_dir))
+    return extract.canonical_labels(_pages(spark, source_dir, "detail"))
 
 
 def unknown_labels(spark, source_dir):
     """Canonical keys on detail pages that the company layout does not read."""
-    return extract.unknown_labels(_pages(spark, source_dir))
+    return extract.unknown_labels(_pages(spark, source_dir, "detail"))
 
 
 def canonical_codes(spark, source_dir):
     """Canonical tickers and dividend kinds with their raw forms."""
-    return extract.canonical_codes(_pages(spark, source_dir))
+    return extract.canonical_codes(_pages(spark, source_dir, "listing", "dividend", reuse=True))
 
 
 def integer_values(spark, source_dir):
     """Integer company attributes parsed, malformed text flagged."""
-    return extract.integer_values(_pages(spark, source_dir))
+    return extract.integer_values(_pages(spark, source_dir, "detail"))
 
 
 def decimal_values(spark, source_dir):
     """Decimal company attributes parsed, malformed text flagged."""
-    return extract.decimal_values(_pages(spark, source_dir))
+    return extract.decimal_values(_pages(spark, source_dir, "detail"))
 
 
 def date_values(spark, source_dir):
     """Quote and balance-sheet dates parsed, malformed text flagged."""
-    return extract.date_values(_pages(spark, source_dir))
+    return extract.date_values(_pages(spark, source_dir, "detail"))
 
 
 # Ingest -------------------------------------------------------------------
@@ -225,7 +234,8 @@ def error_digest(spark, source_dir, run=None):
 
 
 def report_bundle(spark, source_dir, out_dir=None, **params):
-    """Error digest, subtype summary and income screen pinned to one run."""
+    """Error digest, subtype summary and income screen pinned to one run, each written to its own folder."""
+    out_dir = out_dir or scratch_path(spark, "reports")
     return funds.report_bundle(
         t.fii(spark, source_dir), t.rendimento(spark, source_dir), t.errors(spark, source_dir),
         out_dir=out_dir, **params,
@@ -252,6 +262,11 @@ def metric_rounding(spark, source_dir):
     return funds.metric_rounding(t.fii(spark, source_dir))
 
 
+def fund_dividend_calendar(spark, source_dir, **params):
+    """Per latest-run fund: expected payment day, regularity and missed payments."""
+    return funds.fund_dividend_calendar(t.fii(spark, source_dir), t.rendimento(spark, source_dir), **params)
+
+
 def payout_forecast(spark, source_dir, **params):
     """Next monthly payout per latest-run fund, ranked by expected yield."""
     return analytics.payout_forecast(t.fii(spark, source_dir), t.rendimento(spark, source_dir), **params)
@@ -271,6 +286,11 @@ def company_income_screen(spark, source_dir, **params):
     )
 
 
+def company_dividend_screen(spark, source_dir, **params):
+    """The income screen on crawled companies with dividends per single share."""
+    return adapter.company_dividend_screen(t.empresa(spark, source_dir), t.provento(spark, source_dir), **params)
+
+
 def sector_summary(spark, source_dir, run=None):
     """The subtype summary per sector and subsector of the latest company run."""
     return adapter.sector_summary(t.empresa(spark, source_dir), t.provento(spark, source_dir), run)
@@ -319,21 +339,14 @@ def listing_changes(spark, source_dir):
 
 
 def company_current_merge(spark, source_dir, table_dir=None):
-    """Newest stored row per ticker, maintained as an upserted current table.
+    """Newest stored row per ticker, upserted into the current table in ``table_dir``.
 
-    Each stored run is upserted in turn into the current table (written to
-    ``table_dir``, default a new folder under the checkpoint folder).
+    The stored rows are merged with what the table holds already; applying
+    runs again, or in another order, changes nothing.
     """
-    from pyspark.sql import functions as F
-
-    from fundlens.session import scratch_path
-
     empresa = t.empresa(spark, source_dir)
-    target = table_dir or scratch_path(spark, "current")
-    state = history.upsert_current(None, empresa)
-    state.write.mode("overwrite").parquet(target)
-    out = history.current_view(spark.read.parquet(target))
-    return out.select(*empresa.columns, "first_run", F.col("n_runs"))
+    state = history.upsert_current_table(empresa, table_dir or scratch_path(spark, "current"))
+    return history.current_view(state).select(*empresa.columns, "first_run", "n_runs")
 
 
 # Quality ----------------------------------------------------------------------
@@ -419,6 +432,11 @@ def issuer_groups(spark, source_dir):
     return analytics.issuer_groups(t.empresa(spark, source_dir))
 
 
+def value_ranking(spark, source_dir):
+    """Latest-run companies ranked by cheapness and return on capital together."""
+    return analytics.value_ranking(t.empresa(spark, source_dir))
+
+
 def valuation_clusters(spark, source_dir, k=8, seed=7):
     """Peer clusters of latest-run companies by valuation multiples."""
     return analytics.valuation_clusters(t.empresa(spark, source_dir), k, seed)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -26,7 +28,11 @@ def ship_python_helpers() -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
+    """The shared folder the cluster names for checkpoints, if any.
+
+    A session that runs on this machine alone and names none gets a new
+    temporary folder.
+    """
     found = spark.sparkContext.getCheckpointDir()
     if found:
         return found
@@ -34,18 +40,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if conf:
         spark.sparkContext.setCheckpointDir(conf)
         return spark.sparkContext.getCheckpointDir()
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fundlens-"))
+        return spark.sparkContext.getCheckpointDir()
     return None
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name for job outputs when the caller names none.
 
-    It lives under the session's checkpoint folder, or else under the SQL
-    warehouse folder -- both shared locations every executor can write to.
+    It lives under the session's checkpoint folder, which all machines share.
     """
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
+    base = checkpoint_dir(spark)
     if not base:
-        raise ValueError("no output folder given and no shared folder configured")
+        raise ValueError("no output folder given and spark.checkpoint.dir is not set")
     return f"{base.rstrip('/')}/fundlens-{name}-{uuid.uuid4().hex[:12]}"
 
 
@@ -63,6 +71,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return kept
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df``, computed once, marked for broadcast if it has at most ``max_rows`` rows.
+
+    Meant for narrow tables.  Larger ones are left for Spark to join by shuffling.
+    """
+    df = materialize(df)
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def with_position(
     df: DataFrame, order: list[Column], name: str = "pos", within: list[str] | None = None
 ) -> DataFrame:

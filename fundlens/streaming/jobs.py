@@ -8,7 +8,7 @@ ended and a replayed batch overwrites its own output instead of adding to it.
 The ``(spark, source_dir)`` functions run the stream to the end of the
 available input (``availableNow``) and return the final result table.
 Output and checkpoint folders default to new folders under the session's
-checkpoint (or warehouse) folder.
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlens.functions.pages import PARSED_DDL
 from fundlens.functions.values import canonical_kind, parse_date, parse_decimal, parse_integer
 from fundlens.operators import extract
 from fundlens.operators.captures import latest_of, page_kind, parse_captures, url_param
@@ -174,20 +175,12 @@ def stream_latest_quotes(
     return final.select("ticker", "_e.*")
 
 
-def stream_dividend_dedup(
-    spark: SparkSession, source_dir: str, out_dir: str | None = None, checkpoint: str | None = None
-) -> DataFrame:
-    """Each distinct dividend once, across runs and retried fetches.
+DIVIDEND_KEY = ["ticker", "dtpgto", "valor", "tipo", "qntacoes"]
 
-    A streaming aggregation keyed by the dividend keeps the seen set in the
-    state store; its value, the least capture id, only moves down, and the
-    final table holds one row per dividend.
-    """
-    output, ckpt = _folders(spark, "dividend-dedup", out_dir, checkpoint)
-    pages = parse_captures(read_stream(spark, source_dir, "captures")).where(
-        F.col("kind") == "dividend"
-    )
-    rows = pages.where(F.col("dividend_rows").isNotNull()).select(
+
+def page_dividends(pages: DataFrame) -> DataFrame:
+    """Valid dividend rows of parsed dividend pages, one per row of their tables."""
+    rows = pages.select(
         "capture_id",
         F.lower(url_param(F.col("url"), "papel")).alias("ticker"),
         F.explode("dividend_rows").alias("cells"),
@@ -195,27 +188,38 @@ def stream_dividend_dedup(
     dt, dt_bad = parse_date(F.get("cells", 0))
     val, val_bad = parse_decimal(F.get("cells", 1))
     qnt, qnt_bad = parse_integer(F.get("cells", 3))
-    valid = rows.select(
-        "capture_id", "ticker",
-        dt.alias("dtpgto"), val.alias("valor"),
+    valid = ~(dt_bad | val_bad | qnt_bad) & dt.isNotNull() & val.isNotNull() & qnt.isNotNull()
+    return rows.where(valid).select(
+        "capture_id", "ticker", dt.alias("dtpgto"), val.alias("valor"),
         canonical_kind(F.get("cells", 2)).alias("tipo"), qnt.alias("qntacoes"),
-        (dt_bad | val_bad | qnt_bad).alias("_bad"),
-    ).where(
-        ~F.col("_bad") & F.col("dtpgto").isNotNull() & F.col("valor").isNotNull()
-        & F.col("qntacoes").isNotNull()
-    )
-    key = ["ticker", "dtpgto", "valor", "tipo", "qntacoes"]
-    seen = valid.groupBy(*key).agg(F.min("capture_id").alias("first_capture"))
-    q = (
-        seen.writeStream.outputMode("update")
-        .foreachBatch(upsert_log(output))
-        .option("checkpointLocation", ckpt)
-        .trigger(availableNow=True)
-        .start()
     )
-    run_to_end(q)
-    log = spark.read.parquet(output)
-    return log.groupBy(*key).agg(F.min("first_capture").alias("first_capture"))
+
+
+def stream_dividend_dedup(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Each distinct dividend once, across runs and retried fetches.
+
+    A first stream parses every page once and appends its rows to ``pages``.  A
+    second one reads those and appends each dividend to ``emitted`` when it
+    first arrives; the seen set lives in Spark's state store, so later runs,
+    retries and restarts emit nothing again.  The result is read from
+    ``pages``: the dividends on captures that no later one supersedes, with
+    the least capture id, which a late capture may still lower.
+    """
+    output, ckpt = _folders(spark, "dividend-dedup", out_dir, checkpoint)
+
+    def append(df: DataFrame, name: str) -> None:
+        sink = df.writeStream.format("parquet").outputMode("append").option("path", f"{output}/{name}")
+        run_to_end(sink.option("checkpointLocation", f"{ckpt}/{name}").trigger(availableNow=True).start())
+
+    parsed = parse_captures(read_stream(spark, source_dir, "captures"), ("dividend",))
+    parsed = parsed.select("capture_id", "run_id", "url", "dividend_rows")
+    append(parsed, "pages")
+    arrived = spark.readStream.schema(parsed.schema).parquet(f"{output}/pages")
+    append(page_dividends(arrived).select(*DIVIDEND_KEY).dropDuplicates(), "emitted")
+    pages = latest_of(spark.read.schema(parsed.schema).parquet(f"{output}/pages"), ["run_id", "url"])
+    return page_dividends(pages).groupBy(*DIVIDEND_KEY).agg(F.min("capture_id").alias("first_capture"))
 
 
 def stream_ingest(
@@ -242,9 +246,11 @@ def stream_ingest(
     ckpt = checkpoint or f"{base}/_checkpoint"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{landing}/batch={batch_id}")
-        landed = spark.read.parquet(landing).drop("batch")
-        runs = ing.run_ids(batch.select("run_id"))
+        folder = f"{landing}/batch={batch_id}"
+        batch.write.mode("overwrite").partitionBy("run_id").parquet(folder)
+        landed = spark.read.schema(f"{PARSED_DDL}, batch long").parquet(landing).drop("batch")
+        # Read back what has landed, so that no page is parsed again.
+        runs = ing.run_ids(spark.read.schema(PARSED_DDL).parquet(folder))
         for run in runs:
             pages = latest_of(landed.where(F.col("run_id") == F.lit(run)), ["run_id", "url"])
             built = ing.build_from_pages(pages, run)
