@@ -2,7 +2,7 @@
 
 Each entry is (column, Spark type, required, page key, rule).  The page key is
 the canonical label key found on a detail page (see
-``functions.values.canonical_label``); rule says how its text is read:
+``functions.values.canonical_label_text``); rule says how its text is read:
 
 * ``int``     -- integer text, thousands separated by '.'
 * ``decimal`` -- Brazilian decimal text with optional B/M suffix and '%'
