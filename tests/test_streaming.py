@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from fundlens.operators.captures import page_kind
-from fundlens.sources.tables import captures, errors
+from fundlens.operators.captures import page_kind, parse_pages
+from fundlens.plans import ingest as ing
+from fundlens.sources.tables import captures, errors, read_table
 from fundlens.streaming import jobs
 
 
@@ -32,3 +33,35 @@ def test_rate_windows_equal_batch(spark, sf001, tmp_path):
         page_kind(F.col("url")).alias("kind"),
     ).agg(F.count(F.lit(1)).alias("n"), F.count(F.when(failed, 1)).alias("failed"))
     assert _rows(got) == _rows(want)
+
+
+def _in_two_steps(spark, sf0001, folder, job):
+    """Runs ``job`` after each half of the captures has arrived; every run's pages are in both halves."""
+    rows = captures(spark, sf0001)
+    for half in (1, 0):
+        part = rows.where(F.pmod(F.xxhash64("url"), F.lit(2)) == half)
+        part.coalesce(1).write.mode("append").parquet(f"{folder}/captures.parquet")
+        yield job(str(folder))
+
+
+def test_each_dividend_is_emitted_once(spark, sf0001, tmp_path):
+    out = str(tmp_path / "out")
+    job = lambda source: jobs.stream_dividend_dedup(spark, source, out_dir=out)
+    *_, final = _in_two_steps(spark, sf0001, tmp_path / "source", job)
+    again = job(str(tmp_path / "source"))
+    emitted = spark.read.parquet(f"{out}/output/emitted")
+    pages = parse_pages(captures(spark, sf0001), kinds=("dividend",))
+    want = jobs.page_dividends(pages).groupBy(*jobs.DIVIDEND_KEY).agg(F.min("capture_id").alias("first_capture"))
+    assert _rows(final) == _rows(again) == _rows(want)
+    assert emitted.count() == emitted.distinct().count() >= want.count() > 0
+
+
+def test_streamed_ingest_equals_backfill(spark, sf0001, tmp_path):
+    out, store, batch = (str(tmp_path / n) for n in ("out", "store", "batch"))
+    job = lambda source: jobs.stream_ingest(spark, source, store=store, out_dir=out)
+    *_, final = _in_two_steps(spark, sf0001, tmp_path / "source", job)
+    want = ing.ingest_backfill(spark, captures(spark, sf0001), batch)
+    key = ["codigoexec", "list_url", "row_pos"]
+    assert _rows(final.select(*key, "msg").fillna("")) == _rows(want.select(*key, "msg").fillna(""))
+    for table in ("empresa", "provento", "errors"):
+        assert set(read_table(spark, store, table).collect()) == set(read_table(spark, batch, table).collect())
