@@ -27,9 +27,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.values import canonical_kind, parse_date, parse_decimal, parse_integer
 from fundlens.operators import extract
-from fundlens.sources.layout import COMPANY_FIELDS, COMPANY_REQUIRED
-
-_PARSERS = {"int": parse_integer, "decimal": parse_decimal, "rounded": parse_decimal, "date": parse_date}
+from fundlens.sources.layout import COMPANY_FIELDS, COMPANY_REQUIRED, DATE_KEYS, DECIMAL_KEYS, INTEGER_KEYS
 
 
 def row_key(table: str, *cols: Column | str) -> Column:
@@ -102,23 +100,18 @@ def outcomes(pages: DataFrame, run: str | None = None) -> DataFrame:
         divs, ["run_id", "dividend_url"], "left"
     )
 
-    # Stage 1: every attribute of a page is parsed once as decimal, integer
-    # and date inside one transform (a single copy of each parser in the
-    # plan); layout columns then pick their value from that map.
+    # Stage 1: every attribute of a page is parsed once, by the parser that its
+    # layout column asks for; the columns then pick their values from that map.
+    # The many columns are written as SQL text, which takes the driver one call
+    # each where column functions would take dozens.
     def parsed(a: Column) -> Column:
-        d, d_bad = parse_decimal(a["value"])
-        i, i_bad = parse_integer(a["value"])
-        t, t_bad = parse_date(a["value"])
-        return F.struct(
-            a["key"].alias("key"),
-            F.struct(
-                a["value"].alias("raw"), d.alias("decimal"), d_bad.alias("decimal_bad"),
-                i.alias("int"), i_bad.alias("int_bad"), t.alias("date"), t_bad.alias("date_bad"),
-            ).alias("v"),
-        )
+        fields = [a["value"].alias("raw")]
+        for name, keys, parser in (("decimal", DECIMAL_KEYS, parse_decimal), ("int", INTEGER_KEYS, parse_integer), ("date", DATE_KEYS, parse_date)):
+            value, bad = parser(a["value"])
+            asked = a["key"].isin(keys)
+            fields += [F.when(asked, value).alias(name), F.when(asked, bad).alias(f"{name}_bad")]
+        return F.struct(a["key"].alias("key"), F.struct(*fields).alias("v"))
 
-    parsed_fields = [(c, key, rule) for c, _t, _r, key, rule in COMPANY_FIELDS if rule in _PARSERS]
-    text_fields = [(c, key) for c, _t, _r, key, rule in COMPANY_FIELDS if rule == "text"]
     base = [
         "run_id", "list_url", "row_pos", "papel", "nomecomercial", "razaosocial", "n_cells",
         "detail_url", "detail_capture", "n_blocks", "bad_label", "dividend_url",
@@ -126,42 +119,30 @@ def outcomes(pages: DataFrame, run: str | None = None) -> DataFrame:
     ]
     staged = j.select(*base, F.map_from_entries(F.transform("attrs_list", parsed)).alias("_tm"))
 
-    def pick(key: str, field: str) -> Column:
-        return F.try_element_at(F.col("_tm"), F.lit(key))[field]
-
     kind = {"int": "int", "decimal": "decimal", "rounded": "decimal", "date": "date"}
-    typed_cols = []
-    for c, key, rule in parsed_fields:
-        value = pick(key, kind[rule])
-        if rule == "rounded":
-            value = F.round(value).try_cast("bigint")
-        typed_cols += [
-            value.alias(f"v_{c}"),
-            F.coalesce(pick(key, f"{kind[rule]}_bad"), F.lit(False)).alias(f"bad_{c}"),
-            pick(key, "raw").alias(f"raw_{c}"),
-        ]
+    typed = {"codigoexec": "run_id", "url": "detail_url", "nomecomercial": "nomecomercial", "razaosocial": "razaosocial"}
+    picked, checked = [], []
+    for c, _type, _required, key, rule in COMPANY_FIELDS:
+        typed.setdefault(c, f"v_{c}")
+        found = f"try_element_at(_tm, '{key}')"
+        if rule == "text":
+            picked.append(f"{found}.raw AS v_{c}")
+        elif rule in kind:
+            value = f"{found}.{kind[rule]}"
+            value = f"try_cast(round({value}) AS BIGINT)" if rule == "rounded" else value
+            picked += [f"{value} AS v_{c}", f"coalesce({found}.{kind[rule]}_bad, false) AS bad_{c}", f"{found}.raw AS raw_{c}"]
+            checked.append(c)
     staged = staged.select(
         *base,
-        *typed_cols,
-        *[pick(key, "raw").alias(f"v_{c}") for c, key in text_fields],
-        F.lower(F.coalesce(pick("papel", "raw"), F.col("papel"))).alias("v_papel"),
+        *map(F.expr, picked),
+        F.expr("lower(coalesce(try_element_at(_tm, 'papel').raw, papel)) AS v_papel"),
         row_key("empresa", "run_id", "list_url", "row_pos").alias("v_id"),
     )
-    typed: dict[str, Column] = {c: F.col(f"v_{c}") for c, *_ in COMPANY_FIELDS if f"v_{c}" in staged.columns}
-    typed["codigoexec"] = F.col("run_id")
-    typed["url"] = F.col("detail_url")
-    typed["nomecomercial"] = F.col("nomecomercial")
-    typed["razaosocial"] = F.col("razaosocial")
-    malformed = [
-        (F.col(f"bad_{c}"), F.concat(F.lit(f"{c}: "), F.col(f"raw_{c}"))) for c, _, _ in parsed_fields
-    ]
-
-    missing = F.array_compact(
-        F.array(*[F.when(typed[c].isNull(), F.lit(c)) for c in COMPANY_REQUIRED])
-    )
+    any_malformed = F.expr(" OR ".join(f"bad_{c}" for c in checked))
+    first_malformed = F.expr("CASE " + " ".join(f"WHEN bad_{c} THEN concat('{c}: ', raw_{c})" for c in checked) + " END")
+    missing = F.expr("array_compact(array(" + ", ".join(f"IF({typed[c]} IS NULL, '{c}', NULL)" for c in COMPANY_REQUIRED) + "))")
     null_amount = F.exists(F.col("divs"), lambda d: d["valor"].isNull())
     bad_div = F.filter(F.col("divs"), lambda d: d["bad"])
-    any_malformed = F.greatest(*[b for b, _ in malformed])
 
     failures = [
         (F.col("n_cells") < 3, F.lit("bad_listing_row"), F.to_json(F.struct("n_cells"))),
@@ -172,7 +153,7 @@ def outcomes(pages: DataFrame, run: str | None = None) -> DataFrame:
         (F.col("dividend_capture").isNull(), F.lit("no_dividend_page"), F.col("dividend_url")),
         (F.col("status") == "missing", F.lit("no_dividend_table"), F.col("dividend_url")),
         (F.size(bad_div) > 0, F.lit("bad_dividend_row"), F.get(bad_div, 0)["raw"]),
-        (any_malformed, F.lit("bad_value"), _first_true(malformed)),
+        (any_malformed, F.lit("bad_value"), first_malformed),
         (
             (F.size(missing) > 0) | null_amount,
             F.lit("missing_required"),
@@ -186,7 +167,7 @@ def outcomes(pages: DataFrame, run: str | None = None) -> DataFrame:
     msg = _first_true([(F.col(f"_f{i}"), m) for i, (_, m, _) in enumerate(failures)])
     detail = _first_true([(F.col(f"_f{i}"), d) for i, (_, _, d) in enumerate(failures)])
 
-    company = F.struct(*[typed[c].alias(c) for c, *_ in COMPANY_FIELDS])
+    company = F.expr("struct(" + ", ".join(f"{typed[c]} AS {c}" for c, *_ in COMPANY_FIELDS) + ")")
     return step.select(
         F.col("run_id").alias("codigoexec"),
         "list_url",
