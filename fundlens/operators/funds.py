@@ -254,6 +254,38 @@ def screen_by_run(
     )
 
 
+def screen_backtest(assets: DataFrame, payments: DataFrame, **params) -> DataFrame:
+    """What each run's screen picks earned until the next run, against all funds.
+
+    A fund's return is its price change plus the payouts between both runs,
+    over the first price; funds without both prices have none.  ``growth``
+    compounds the picks' mean returns.
+    """
+    from pyspark.sql import Window
+
+    in_order = Window.orderBy("run_from")  # one row a run
+    runs = assets.select(F.col("codigoexec").alias("run_from")).distinct()
+    runs = runs.withColumn("run_to", F.lead("run_from").over(in_order)).where(F.col("run_to").isNotNull())
+    newest = F.max_by(F.struct("id", "cotacao"), "id").alias("row")
+    prices = assets.groupBy("codigoexec", "codigo").agg(newest).select("codigoexec", "codigo", "row.*")
+    before = prices.select(F.col("codigoexec").alias("run_from"), "codigo", F.col("cotacao").alias("price"))
+    after = prices.select(F.col("codigoexec").alias("run_to"), "codigo", "id", F.col("cotacao").alias("next_price"))
+    funds = before.join(runs, "run_from").join(after, ["run_to", "codigo"]).where("price > 0 AND next_price > 0")
+    paid = payments.where(F.col("rendimento").isNotNull()).select(F.col("fii").alias("id"), "dtpagamento", "rendimento").distinct()
+    between = (F.col("dtpagamento") > run_date(F.col("run_from"))) & (F.col("dtpagamento") <= run_date(F.col("run_to")))
+    payouts = paid.join(funds.select("id", "run_from", "run_to"), "id").where(between).groupBy("id").agg(F.sum("rendimento").alias("paid"))
+    gain = (F.col("next_price") + F.coalesce("paid", F.lit(0.0)) - F.col("price")) / F.col("price")
+    returns = funds.join(payouts, "id", "left").select("run_from", "codigo", gain.alias("gain"))
+    picks = screen_by_run(assets, payments, **params).select(F.col("codigoexec").alias("run_from"), "codigo").distinct()
+    picked = picks.join(returns, ["run_from", "codigo"], "left").groupBy("run_from").agg(
+        F.count(F.lit(1)).alias("n_picks"), F.count("gain").alias("n_priced"), F.avg("gain").alias("pick_return")
+    )
+    everyone = returns.groupBy("run_from").agg(F.avg("gain").alias("all_return"))
+    rows = runs.join(picked, "run_from", "left").join(everyone, "run_from", "left").fillna(0, ["n_picks", "n_priced"])
+    growth = F.product(1 + F.coalesce("pick_return", F.lit(0.0))).over(in_order)
+    return rows.select("run_from", "run_to", "n_picks", "n_priced", "pick_return", "all_return", growth.alias("growth"))
+
+
 def subtype_summary(
     assets: DataFrame,
     payments: DataFrame,

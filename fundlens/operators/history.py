@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.operators.captures import latest_of
+from fundlens.operators.funds import latest_run
 from fundlens.session import run_date
 
 DIVIDEND_KEY = ["papel", "dtpgto", "valor", "tipo", "qntacoes"]
@@ -216,6 +217,35 @@ def listing_changes(empresa: DataFrame, errors: DataFrame) -> DataFrame:
 CURRENT_EXTRA = ["first_run", "n_runs"]
 
 
+def dividend_streaks(empresa: DataFrame, provento: DataFrame, last_year: int | None = None) -> DataFrame:
+    """Per company: for how many years in a row, up to ``last_year``, it paid and raised its dividend per share.
+
+    Dividends are those filed under the ticker's newest row, repeats counted
+    once.  ``last_year`` defaults to the year before the latest run's.
+    """
+    if last_year is None:
+        last_year = int((latest_run(empresa) or "1")[:4]) - 1
+    newest = empresa.groupBy("papel").agg(F.max_by("id", F.struct("codigoexec", "id")).alias("id"))
+    paid = provento.where(F.col("qntacoes") > 0).select("papel", "dtpgto", "valor", "tipo", "qntacoes").distinct()
+    yearly = paid.groupBy(F.col("papel").alias("id"), F.year("dtpgto").alias("year")).agg(
+        F.sum(F.col("valor") / F.col("qntacoes")).alias("total")
+    ).where((F.col("total") > 0) & (F.col("year") <= last_year))
+    by_year = Window.partitionBy("id").orderBy("year")
+    follows = F.lag("year").over(by_year) == F.col("year") - 1
+    raised = F.coalesce(follows & (F.col("total") > F.lag("total").over(by_year) * 1.000001), F.lit(False))
+    # Counted back from last_year, the nth year of an unbroken run is n - 1 years before it.
+    unbroken = lambda *part: F.row_number().over(Window.partitionBy("id", *part).orderBy(F.desc("year"))) == last_year - F.col("year") + 1
+    rows = yearly.withColumn("raised", raised).withColumn("in_paid", unbroken()).withColumn("in_raised", unbroken("raised"))
+    streaks = rows.groupBy("id").agg(
+        F.count(F.lit(1)).alias("years_paid"),
+        F.count(F.when(F.col("in_paid"), 1)).alias("paid_streak"),
+        F.count(F.when(F.col("in_raised") & F.col("raised"), 1)).alias("raised_streak"),
+        F.sum(F.when(F.col("year") == last_year, F.col("total"))).alias("last_total"),
+    )
+    counts = [F.coalesce(c, F.lit(0)).cast("int").alias(c) for c in ("years_paid", "paid_streak", "raised_streak")]
+    return newest.join(streaks, "id", "left").select("papel", *counts, F.coalesce("last_total", F.lit(0.0)).alias("last_total"))
+
+
 def upsert_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge company rows into the current-company state keyed by ``papel``.
 

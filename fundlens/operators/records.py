@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.values import canonical_kind, parse_date, parse_decimal, parse_integer
 from fundlens.operators import extract
+from fundlens.operators.captures import is_usable, page_kind
 from fundlens.sources.layout import COMPANY_FIELDS, COMPANY_REQUIRED, DATE_KEYS, DECIMAL_KEYS, INTEGER_KEYS
 
 
@@ -184,6 +185,28 @@ def ticker_outcomes(outcome: DataFrame) -> DataFrame:
     return outcome.select("codigoexec", "list_url", "row_pos", "papel", "msg")
 
 
+def refetch_plan(outcome: DataFrame, captures: DataFrame) -> DataFrame:
+    """Pages that a run still needs, with the rows waiting for each and the attempts so far.
+
+    ``outcome`` and ``captures`` are those of one run.  Failures that lie in a
+    captured page itself ask for nothing.
+    """
+    kind = F.when(F.col("msg").isin("no_detail_page", "no_detail_blocks"), "detail").when(
+        F.col("msg").isin("no_dividend_page", "no_dividend_table"), "dividend"
+    )
+    waiting = outcome.select(kind.alias("kind"), F.col("detail").alias("url")).where("kind IS NOT NULL AND url IS NOT NULL")
+    waiting = waiting.groupBy("kind", "url").agg(F.count(F.lit(1)).alias("tickers"))
+    tried = captures.groupBy("url").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max_by("http_status", "capture_id").alias("last_status"),
+        F.max(F.coalesce(is_usable(captures), F.lit(False))).alias("usable"),
+    )
+    listings = tried.where((page_kind(F.col("url")) == "listing") & ~F.col("usable"))
+    listings = listings.select(F.lit("listing").alias("kind"), "url", F.lit(0).cast("bigint").alias("tickers"))
+    plan = waiting.union(listings).join(tried.drop("usable"), "url", "left")
+    return plan.select("kind", "url", "tickers", F.coalesce("attempts", F.lit(0).cast("bigint")).alias("attempts"), "last_status")
+
+
 def company_records(outcome: DataFrame) -> DataFrame:
     return outcome.where(F.col("msg").isNull()).select("company.*")
 

@@ -148,6 +148,13 @@ def ticker_outcomes(spark, source_dir, run=None):
     return records.ticker_outcomes(_run_outcome(spark, source_dir, run))
 
 
+def refetch_plan(spark, source_dir, run=None):
+    """Pages a run still needs, for the crawler to fetch again."""
+    caps = t.captures(spark, source_dir)
+    run = run if run is not None else funds.latest_run(caps, "run_id")
+    return records.refetch_plan(_run_outcome(spark, source_dir, run), funds.in_run(caps, run, "run_id"))
+
+
 def company_records(spark, source_dir, run=None):
     """Typed company rows of a run in the stored layout."""
     return records.company_records(_run_outcome(spark, source_dir, run))
@@ -217,6 +224,11 @@ def screen_by_run(spark, source_dir, **params):
     return funds.screen_by_run(t.fii(spark, source_dir), t.rendimento(spark, source_dir), **params)
 
 
+def screen_backtest(spark, source_dir, **params):
+    """What each run's screen picks earned until the next run."""
+    return funds.screen_backtest(t.fii(spark, source_dir), t.rendimento(spark, source_dir), **params)
+
+
 def subtype_summary(spark, source_dir, run=None):
     """Per type and subtype of the latest run: count and mean yields and price to book."""
     return funds.subtype_summary(t.fii(spark, source_dir), t.rendimento(spark, source_dir), run)
@@ -313,6 +325,11 @@ def dividend_first_seen(spark, source_dir):
     return history.dividend_first_seen(t.empresa(spark, source_dir), t.provento(spark, source_dir))
 
 
+def dividend_streaks(spark, source_dir, last_year=None):
+    """Per company: years in a row in which it paid, and raised, its dividend."""
+    return history.dividend_streaks(t.empresa(spark, source_dir), t.provento(spark, source_dir), last_year)
+
+
 def monthly_payouts(spark, source_dir):
     """Distinct-dividend totals per payment month and kind."""
     return history.monthly_payouts(t.empresa(spark, source_dir), t.provento(spark, source_dir))

@@ -166,3 +166,13 @@ def test_latency(spark):
     got = {r.run_id: r for r in cap.capture_latency(spark.createDataFrame([*rows, (9, "odd", "u", start, None, None)], CAPTURES)).collect()}
     assert tuple(got[RUN])[1:] == (4, 3, 1, 3.0, 20.0, 20.0)
     assert tuple(got["odd"])[1:] == (1, 1, 0, None, None, None)
+
+
+def test_refetch_plan(outcome, caps):
+    got = {(r.kind, r.url.split("/")[-1]): (r.tickers, r.attempts, r.last_status) for r in records.refetch_plan(outcome, caps).collect()}
+    assert got == {
+        ("detail", "detalhes.php?papel=NODE3"): (1, 0, None),
+        ("detail", "detalhes.php?papel=NOBL3"): (1, 1, 200),
+        ("dividend", "proventos.php?papel=NODI3"): (1, 0, None),
+        ("dividend", "proventos.php?papel=NOTA3"): (1, 1, 200),
+    }

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from fundlens.operators import adapter, analytics, funds
+from fundlens.operators import adapter, analytics, funds, history
 
 RUN = "2001-08-01T10:00:00"
 ASSET = "id long, codigoexec string, codigo string, tipo string, subtipo string, cotacao double, dy double, pvpa double, url string, notas string"
@@ -132,3 +132,25 @@ def test_long_chains_are_one_issuer(spark):
     empresa = spark.createDataFrame(rows, "papel string, razaosocial string")
     got = {r.papel: (r.group_id, r.group_size, r.names) for r in analytics.issuer_groups(empresa).collect()}
     assert got["x"] == ("x", 1, 0) and {got[f"t{i:03}"] for i in range(300)} | {got["y"]} == {("t000", 301, 301)}
+
+
+def test_backtest_of_the_screen(spark):
+    runs = ["2001-07-01T10:00:00", RUN, "2001-09-01T10:00:00"]
+    assets = [asset(1, "A", run=runs[0], price=10.0), asset(2, "A", price=11.0), asset(3, "A", run=runs[2], price=0.0)]
+    assets += [asset(4, "B", run=runs[0], price=10.0), asset(5, "B", price=9.0), asset(6, "B", run=runs[2], price=18.0)]
+    paid = [(1, day("2001-06-10"), 2.0), (2, day("2001-07-10"), 1.0), (2, day("2001-07-10"), 1.0), (2, day("2001-07-01"), 5.0), (6, day("2001-09-02"), 9.0)]
+    fii, rendimento = table(spark, assets, paid)
+    first, second = funds.screen_backtest(fii, rendimento, max_spread=9.0).orderBy("run_from").collect()
+    assert (first.run_to, first.n_picks, first.n_priced) == (RUN, 1, 1)
+    assert first.pick_return == pytest.approx(0.2) and first.all_return == pytest.approx(0.05) and first.growth == pytest.approx(1.2)
+    assert (second.n_picks, second.n_priced, second.pick_return, second.all_return) == (1, 0, None, 1.0)
+    assert second.growth == pytest.approx(1.2)
+
+
+def test_dividend_streaks(spark):
+    empresa = spark.createDataFrame([(1, "2000", "a"), (2, RUN, "a"), (3, RUN, "b"), (4, RUN, "c")], "id long, codigoexec string, papel string")
+    rows = [(2, f"{y}-05-01", v, 10) for y, v in [(1994, 9.0), (1996, 3.0), (1997, 2.0), (1998, 3.0), (1999, 4.0), (2000, 5.0), (2001, 1.0)]]
+    rows += [(2, "2000-05-01", 5.0, 10), (1, "1995-05-01", 9.0, 1), (3, "1999-05-01", 1.0, 1), (3, "2000-05-01", 1.0, 0)]
+    provento = spark.createDataFrame([(p, day(d), v, "x", n) for p, d, v, n in rows], "papel long, dtpgto date, valor double, tipo string, qntacoes long")
+    got = {r.papel: tuple(r)[1:] for r in history.dividend_streaks(empresa, provento).collect()}
+    assert got == {"a": (6, 5, 3, 0.5), "b": (1, 0, 0, 0.0), "c": (0, 0, 0, 0.0)}
