@@ -46,11 +46,14 @@ class RuleEnsemble:
     weights: dict[str, float]
 
     def score(self) -> Column:
-        """Probability of good quality, 0 to 1, for a table with ``_stats``."""
-        total = F.lit(self.intercept)
-        for rule, weight in self.weights.items():
-            total = total + F.when(F.expr(rule), weight).otherwise(0.0)
-        return 1 / (1 + F.exp(-total))
+        """Probability of good quality, 0 to 1, for a table with ``_stats``.
+
+        The rules stand in a lambda over ``_stats``, so that its measures are
+        taken once a row even where a filter on the score is pushed down.
+        """
+        terms = [f"IF({rule}, {weight!r}D, 0D)" for rule, weight in self.weights.items()]
+        total = " + ".join([f"{self.intercept!r}D", *terms])
+        return F.expr(f"get(transform(array(_stats), _stats -> 1 / (1 + exp(-({total})))), 0)")
 
 
 def path_rules(tree_text: str, names: list[str]) -> set[str]:
