@@ -39,7 +39,7 @@ class WordEncoder:
     once and remembered, up to a bound that keeps a worker's memory small.
     """
 
-    def __init__(self, path: str, words: int = 600_000, parts: int = 800_000):
+    def __init__(self, path: str, words: int = 300_000, parts: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         self.tokenizer = Tokenizer.from_file(path)
         self.words: dict[bytes, bytes] = {}
@@ -77,7 +77,7 @@ def pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, seen = shared_encoder(tokenizer), TaskContext.get().partitionId(), Counter()
         end = np.array([end_id], dtype="<u4").tobytes()
-        for rows in slices(batches):
+        for rows in slices(batches, 2 << 20):
             out = []
             for row, ids in enumerate(encoder.encode(rows["text"].to_pylist())):
                 ids += end
