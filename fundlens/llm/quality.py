@@ -17,25 +17,31 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.llm.rows import once
 
-def statistics(text: Column) -> dict[str, Column]:
-    """Measures of a whole text; null counts as empty."""
+
+def statistics(text: Column) -> Column:
+    """Measures of a whole text as a struct; null counts as empty."""
     text = F.coalesce(text, F.lit(""))
-    chars = F.greatest(F.length(text), F.lit(1))
-    words = F.split(F.trim(text), r"\s+")
-    without = lambda pattern: F.length(F.regexp_replace(text, pattern, ""))
-    return {
-        "log_chars": F.log10(chars),
-        "word_chars": F.length(text) / F.size(words),
-        "distinct_share": F.size(F.array_distinct(words)) / F.size(words),
-        "capital_share": 1 - without(r"\p{Lu}+") / chars,
-        "sign_share": 1 - without(r"[#*$%&|<>!?=+~^_]+") / chars,
-        "digit_share": 1 - without(r"[0-9]+") / chars,
-    }
+
+    def measures(x: Column) -> Column:
+        text, words = x["text"], x["words"]
+        chars = F.greatest(F.length(text), F.lit(1))
+        share = lambda pattern: 1 - F.length(F.regexp_replace(text, pattern, "")) / chars
+        return F.struct(
+            F.log10(chars).alias("log_chars"),
+            (F.length(text) / F.size(words)).alias("word_chars"),
+            (F.size(F.array_distinct(words)) / F.size(words)).alias("distinct_share"),
+            share(r"\p{Lu}+").alias("capital_share"),
+            share(r"[#*$%&|<>!?=+~^_]+").alias("sign_share"),
+            share(r"[0-9]+").alias("digit_share"),
+        )
+
+    return once(F.struct(text.alias("text"), F.split(F.trim(text), r"\s+").alias("words")), measures)
 
 
 def with_statistics(docs: DataFrame, text_col: str) -> DataFrame:
-    return docs.withColumn("_stats", F.struct(*[c.alias(n) for n, c in statistics(F.col(text_col)).items()]))
+    return docs.withColumn("_stats", statistics(F.col(text_col)))
 
 
 @dataclass
