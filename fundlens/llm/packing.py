@@ -39,9 +39,12 @@ class WordEncoder:
     once and remembered, up to a bound that keeps a worker's memory small.
     """
 
-    def __init__(self, path: str, words: int = 300_000, parts: int = 500_000):
+    def __init__(self, path: str, words: int = 300_000, parts: int = 650_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.words: dict[bytes, bytes] = {}
         self.parts: dict[bytes, bytes] = {}
         self.limits = words, parts
@@ -52,18 +55,39 @@ class WordEncoder:
                 known.clear()
         split = [(t or "").encode().split() for t in texts]
         # Special tokens are written with "<|" and stay whole.
-        unknown = set().union(*split) - self.words.keys()
-        cut = {w: [w] if b"<|" in w else CUT.split(w.lower()) for w in unknown}
-        new = list({p for parts in cut.values() for p in parts} - self.parts.keys())
-        for at in range(0, len(new), 20_000):
-            some = new[at : at + 20_000]
-            encoded = self.tokenizer.encode_batch_fast([p.decode() for p in some], add_special_tokens=False)
-            self.parts.update((p, np.array(e.ids, dtype="<u4").tobytes()) for p, e in zip(some, encoded))
+        cut = {w: self._cut(w) for w in set().union(*split) - self.words.keys()}
+        self._learn({p for parts in cut.values() for p in parts} - self.parts.keys())
+        known = self.parts
         for word, parts in cut.items():
-            self.words[word] = b"".join(map(self.parts.__getitem__, parts))
+            self.words[word] = known[parts[0]] if len(parts) == 1 else b"".join([known[p] for p in parts])
         for words in split:
             yield b"".join(map(self.words.__getitem__, words))
 
+    @staticmethod
+    def _cut(word: bytes) -> list[bytes]:
+        """The words and runs of signs that make up a word; special tokens, written with "<|", stay whole."""
+        if word.isalpha():
+            return [word.lower()]
+        if word[:-1].isalpha() and word[-1:] in b".,*$&%#!?;:":
+            return [word[:-1].lower(), word[-1:]]
+        return [word] if b"<|" in word else CUT.split(word.lower())
+
+    def _learn(self, new: set[bytes]) -> None:
+        """Encodes new parts: plain words many to a text, told apart by the tokens that end a word."""
+        plain = [p for p in new if p.isalpha()]
+        texts = [plain[at : at + 200] for at in range(0, len(plain), 200)] + [[p] for p in new if not p.isalpha()]
+        encoded = self.tokenizer.encode_batch_fast([b" ".join(t).decode() for t in texts], add_special_tokens=False)
+        for parts, found in zip(texts, encoded):
+            ids = np.array(found.ids, dtype="<u4")
+            packed = ids.tobytes()
+            if len(parts) == 1:
+                self.parts[parts[0]] = packed
+                continue
+            at = 0
+            for part, end in zip(parts, (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), strict=True):
+                self.parts[part] = packed[at:end]
+                at = end
+
 
 @cache
 def shared_encoder(path: str) -> WordEncoder:
