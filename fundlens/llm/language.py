@@ -3,13 +3,14 @@
 A text is the TF-IDF vector of its hashed character pairs and triples.  Every
 language has several centroids, found by clustering, since texts of one
 language come in different styles.  The most similar centroid by cosine names
-the language; a text far from all of them is rejected.
+the language.  A text is rejected if it is further from that centroid than
+learned texts of the language are that have about its length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cache
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from fundlens.llm.rows import slices
 
 DIMENSIONS = 4096
+LEAST_TEXTS = 20  # texts that show how far from its centroids a language reaches
 
 
 @cache
@@ -48,11 +50,16 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
 
 @dataclass
 class Centroids:
-    """Unit vectors of all clusters, the language of each, and the term weights."""
+    """Unit vectors of all clusters, the language of each, and the term weights.
+
+    ``limits`` has the least usual similarity of each language's texts by
+    ``size_class``.
+    """
 
     languages: list[str]
     vectors: np.ndarray
     idf: np.ndarray
+    limits: dict[str, dict[int, float]] = field(default_factory=dict)
 
     def nearest(self, counts: np.ndarray) -> tuple[str, float]:
         weighted = counts * self.idf
@@ -64,11 +71,36 @@ class Centroids:
         return self.languages[best], float(min(1.0, max(0.0, similar[best])))
 
 
+    def limit(self, language: str, counts: np.ndarray) -> float:
+        """The least similarity usual for texts of this length; 0 where too few were learned."""
+        own, size = self.limits.get(language, {}), size_class(counts)
+        return own[max(k for k in own if k <= size)] if own and min(own) <= size else 0.0
+
+
+def size_class(counts: np.ndarray) -> int:
+    """The power of two that a text's number of pairs and triples reaches."""
+    return int(counts.sum()).bit_length() - 1
+
+
+def pieces(text: str) -> Iterator[str]:
+    """A text and, from its middle, one piece of each shorter length class."""
+    yield text
+    length = 10
+    while length < len(text):
+        at = (len(text) - length) // 2
+        yield text[at : at + length]
+        length *= 2
+
+
 UNKNOWN = "und"
 
 
 def cluster(vectors: np.ndarray, clusters: int, rounds: int = 12) -> np.ndarray:
-    """Unit centroids of unit vectors by spherical k-means, started far apart."""
+    """Unit centroids of unit vectors by spherical k-means, started far apart.
+
+    Clusters of less than a twentieth of the vectors are left out: a few texts
+    under a wrong label would else stand for their true language.
+    """
     centres = [vectors.mean(axis=0)]
     for _ in range(min(clusters, len(vectors)) - 1):
         centres.append(vectors[(vectors @ np.array(centres).T).max(axis=1).argmin()])
@@ -78,15 +110,19 @@ def cluster(vectors: np.ndarray, clusters: int, rounds: int = 12) -> np.ndarray:
         sums = np.array([vectors[own == k].sum(axis=0) for k in range(len(centres))])
         sizes = np.linalg.norm(sums, axis=1, keepdims=True)
         centres = (sums / np.maximum(sizes, 1e-12))[sizes[:, 0] > 0]
-    return centres
+    held = np.bincount((vectors @ centres.T).argmax(axis=1), minlength=len(centres))
+    return centres[held >= min(len(vectors) / 20, held.max())]
 
 
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", clusters: int = 3, sample_rows: int = 300) -> Centroids:
     """Centroids of every language found in ``lang_col``.
 
     Term weights count all texts given.  Clusters are found on a random
-    sample of about ``sample_rows`` texts a language.  Rows
-    without text, letters or language teach nothing.
+    sample of about ``sample_rows`` texts a language.  The same texts, whole and
+    in pieces, show how similar texts of each length are to their own language.
+    The limit is three quarters of what all but a twentieth of them reach, so
+    that a few broken texts do not set it.  Rows without text, letters or
+    language teach nothing.
     """
     rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
 
@@ -120,15 +156,33 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", cluster
     for lang, packed in sorted(by_language.items()):
         centres.append(cluster(np.array([np.frombuffer(v, "<f4") for v in sorted(packed)], dtype=np.float64), clusters))
         names += [lang] * len(centres[-1])
-    return Centroids(names, np.concatenate(centres), idf)
+    model = Centroids(names, np.concatenate(centres), idf)
+
+    def similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = {lang: model.vectors[[n == lang for n in names]] for lang in set(names)}
+        for part in slices(batches):
+            found = []
+            for lang, text in zip(part["lang"].to_pylist(), part["text"].to_pylist()):
+                for counts in map(ngram_counts, pieces(text)):
+                    if counts is not None and lang in own:
+                        weighted = counts * idf
+                        found.append((lang, size_class(counts), float((own[lang] @ weighted).max() / np.linalg.norm(weighted))))
+            langs, classes, scores = zip(*found) if found else [()] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(classes, pa.int32()), pa.array(scores, pa.float64())], ["lang", "size", "score"])
+
+    measured = sample.select("lang", "text").mapInArrow(similarities, "lang string, size int, score double").groupBy("lang", "size")
+    limits = measured.agg((0.75 * F.percentile("score", F.lit(0.05))).alias("least"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_TEXTS)
+    for row in limits.collect():  # a few rows a language
+        model.limits.setdefault(row.lang, {})[row["size"]] = row.least
+    return model
 
 
 def identify(docs: DataFrame, model: Centroids, text_col: str = "text", min_similarity: float = 0.02) -> DataFrame:
     """``docs`` with ``lang_pred``, its cosine ``lang_score`` (0 to 1) and ``lang_rejected``.
 
     Texts that are null or have no letter are ``und`` and rejected, as are
-    texts less similar than ``min_similarity`` to every centroid; the latter
-    still name their nearest language.  Columns that ``docs`` already has under
+    texts less similar to their nearest language than its learned limit for
+    their length, or than ``min_similarity``; the latter still name that language.  Columns that ``docs`` already has under
     these names are replaced.
     """
     names = ["lang_pred", "lang_score", "lang_rejected"]
@@ -139,7 +193,7 @@ def identify(docs: DataFrame, model: Centroids, text_col: str = "text", min_simi
         for text in texts:
             counts = ngram_counts(text)
             name, score = (UNKNOWN, 0.0) if counts is None else model.nearest(counts)
-            found.append((name, score, name == UNKNOWN or score < min_similarity))
+            found.append((name, score, name == UNKNOWN or score < max(min_similarity, model.limit(name, counts))))
         return pd.DataFrame(found, columns=names)
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in names]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fundlens.llm import jobs, language, quality
@@ -48,6 +49,18 @@ def test_language_on_held_out_rows(spark, sf001):
     assert np.mean([r.lang_pred == r.lang for r in rows]) > 0.97
 
 
+@pytest.mark.parametrize("left_out", ["fr", "en"])
+def test_unlearned_languages_are_rejected(spark, sf001, left_out):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("length(text) > 200")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.fit(docs.where(~held_out & (F.col("lang") != left_out)))
+    short = docs.withColumn("text", F.expr("substring(text, 100, 40)"))
+    for texts, least in ((docs, 0.97), (short, 0.85)):
+        rows = language.identify(texts.where(held_out), model).collect()
+        assert np.mean([r.lang_rejected for r in rows if r.lang == left_out]) > least
+        assert np.mean([r.lang_rejected for r in rows if r.lang != left_out]) < 0.04
+
+
 def test_far_and_odd_texts(spark):
     rows = [("the cat and the hat", "en"), ("der Hund und das Haus", "de"), (None, "de"), ("12 %", "en"), ("the end", None)]
     docs = spark.createDataFrame(rows, "text string, lang string").withColumn("lang_score", F.lit("old"))
