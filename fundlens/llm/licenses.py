@@ -17,21 +17,48 @@ from pyspark.sql import functions as F
 
 from fundlens.llm.rows import once
 
-#: Notices in common use, with SPDX names where the licence has one.
+GNU = [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+#: Notices in common use, with SPDX names where the licence has one.  Licences
+#: that share sentences are told apart by a word that over a fifth of a
+#: notice's shingles hold; "BSD" is the sentence that all BSD licences begin with.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "either version 3 of the License, or (at your option) any later version"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-2-Clause", "other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE"),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-3-Clause", "materials provided with the distribution. 3. Neither the name of"),
+    ("BSD-3-Clause", "materials provided with the distribution. Neither the name of"),
+    ("ISC", "Licensed under the ISC License."),
+    ("ISC", "purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0BSD", "with or without fee is hereby granted. THE SOFTWARE IS PROVIDED AS IS"),
+    ("Zlib", "In no event will the authors be held liable for any damages arising from the use of this software."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("BSL-1.0", "to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "Creative Commons CC0 1.0 Universal"),
+    *[(f"EPL-{v}.0", f"terms of the Eclipse Public License {mark}{v}.0") for v in (1, 2) for mark in ("", "v", "v. ")],
+    *[(name, f"{start} GNU {kind} Public License, version {v}") for name, kind, v in GNU for start in (("under the", "of the") if kind == "General" else ("the",))],
+    *[(name, f"the GNU {kind} Public License v{v}") for name, kind, v in GNU],
+    *[
+        (name, f"terms of the GNU {kind} Public License as published by the Free Software Foundation, {version.format(v)}")
+        for name, kind, v in GNU
+        for version in ("either version {} of the License", "version {} of the License", "version {}. This program is distributed")
+    ],
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    *[(f"CC-{short}-4.0", f"Licensed under CC {short} 4.0.") for short in CREATIVE_COMMONS],
+    *[(f"CC-{short}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.") for short, name in CREATIVE_COMMONS.items()],
     ("all-rights-reserved", "All rights reserved."),
 ]
 
@@ -93,9 +120,13 @@ def _matches(words: DataFrame, templates: DataFrame, size: int, least: float, ba
     sought = templates.select("license", "span", "grams", minima(F.col("grams"), bands))
     found = windows.select("id", "span", "from_word", "window", minima(F.col("window"), bands))
     share = F.size(F.array_intersect("grams", "window")) / F.size("grams")
+    # Two notices in one window may have a third one's shingles between them, so a stretch of the notice's length has to hold them.
+    stretch = lambda at: F.size(F.array_intersect(F.slice("window", at, F.size("grams")), F.col("grams")))
+    closest = F.array_max(F.transform(F.sequence(F.lit(1), F.size("window")), stretch)) / F.size("grams")
     return (
         found.join(F.broadcast(sought), ["span", "band", "least"])
-        .withColumn("contained", share)
+        .where(share >= least)
+        .withColumn("contained", closest)
         .where(F.col("contained") >= least)
         .select("id", "license", "contained", "from_word")
     )
@@ -113,8 +144,8 @@ def scan_licenses(
 ) -> DataFrame:
     """(id, license, contained, from_word) of every document and licence whose notice it holds.
 
-    ``contained`` is the share of the notice's shingles in the text, ``least``
-    at least, and ``from_word`` where the part of the text begins that has
+    ``contained`` is the share of the notice's shingles in one stretch of the
+    text as long as the notice, ``least`` at least, and ``from_word`` where the part of the text begins that has
     most of them.  A window shares a fifth of its shingles with a template
     that it holds, or more, so ``bands`` single-minimum bands miss it with a
     probability of at most 0.8 to that power.  ``notices`` (license, text) are

@@ -39,6 +39,39 @@ def test_scan_matches_slow_scan(spark, data_dir):
         assert {(r.id, r.license) for r in got} == want and len(got) == len(want)
 
 
+GNU = "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+{}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" """
+ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+
+
+def test_licences_that_share_sentences(spark):
+    rows = [
+        ("GPL-2.0", GNU.format("General", 2)),
+        ("GPL-3.0", GNU.format("General", 3)),
+        ("LGPL-2.1", GNU.format("Lesser General", 2.1)),
+        ("LGPL-3.0", GNU.format("Lesser General", 3)),
+        ("AGPL-3.0", GNU.format("Affero General", 3)),
+        ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+        ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+        ("AGPL-3.0", "Released under the GNU Affero General Public License v3.0"),
+        ("BSD BSD-2-Clause", BSD.format("")),
+        ("BSD BSD-3-Clause", BSD.format("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse products.\n")),
+        ("ISC", f"{ISC}, provided that the above copyright notice and this permission notice appear in all copies."),
+        ("0BSD", f'{ISC}.\nTHE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES'),
+        ("EPL-2.0", "This program is made available under the terms of the Eclipse Public License 2.0 which is available at"),
+        ("EPL-1.0", "are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution"),
+        ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+        ("Unlicense", "This is free and unencumbered software released into the public domain."),
+        ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = scan_licenses(docs, common_notices(spark)).collect()
+    assert [" ".join(sorted(r.license for r in found if r.id == i)) for i in range(len(rows))] == [names for names, _ in rows]
+
+
 def test_no_rows_and_no_python(spark):
     docs = spark.createDataFrame([(1, "All rights reserved.", "x")], "doc_id long, text string, license string")
     notices = common_notices(spark)
