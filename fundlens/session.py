@@ -81,9 +81,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
 
 
 def with_position(
-    df: DataFrame, order: list[Column], name: str = "pos", within: list[str] | None = None
+    df: DataFrame, order: list[Column], name: str = "pos", within: list[str] | None = None, kind: str = "int"
 ) -> DataFrame:
-    """Add a 1-based ``name`` column numbering rows in ``order``.
+    """Add a 1-based ``name`` column of type ``kind`` numbering rows in ``order``.
 
     With ``within`` (non-null columns) the numbering restarts per group.
     Distributed: a range-partitioned sort, then per-partition counts (one row
@@ -113,7 +113,7 @@ def with_position(
     # One row per (partition, group): bounded by partitions times groups.
     out = ranked.join(F.broadcast(offsets), ["_part", *within])
     out = out.withColumn(
-        name, (F.col("_off") + F.col("_mono") - F.col("_first") + 1).cast("int")
+        name, (F.col("_off") + F.col("_mono") - F.col("_first") + 1).cast(kind)
     )
     return out.drop("_part", "_mono", "_first", "_off").sortWithinPartitions(*within, name)
 
