@@ -1,7 +1,7 @@
 """Text jobs as ``(spark, source_dir) -> DataFrame`` with production parameters.
 
 ``source_dir`` holds one Parquet table per name: ``documents``, ``pages``,
-``benchmark`` and ``labels``.
+``benchmark``, ``labels`` and ``embeddings``.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import contamination, html_text, language, licenses, line_rules, packing, quality, simhash
+from fundlens.llm import contamination, html_text, language, licenses, line_rules, nearest, packing, quality, simhash
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -96,3 +96,9 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of every web page."""
     found = html_text.extract_text(_table(spark, source_dir, "pages"))
     return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 rows of highest inner product with every twentieth embedding."""
+    found = nearest.top_k(_table(spark, source_dir, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 20 == 0)
+    return found.withColumnRenamed("id", "vec_id")
