@@ -1,10 +1,9 @@
 """Page extraction that runs inside Arrow batches on the executors.
 
-A captured page is parsed once with the standard library's HTML tokenizer into
-a small element tree, and everything the jobs need is read from that tree in
-the same pass: listing rows, detail cells, the dividend link, dividend rows
-and the content text.  Only those compact fields leave the Python worker; raw
-HTML is never shuffled.
+One pass over a page's tags keeps an outline: the texts in order, and for each
+cell, row, table body and marked element where its text and its descendants
+begin and end.  No element tree is built, and only the fields that a job asks
+for are read from the outline and leave the Python worker.
 
 Rendered text means: character references decoded, no-break spaces turned
 into spaces, runs of white space collapsed to one space, trimmed; script and
@@ -13,8 +12,11 @@ style content is skipped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from html.parser import HTMLParser
+import re
+from collections.abc import Callable, Iterator
+from hashlib import sha256
+from html import unescape
+from typing import NamedTuple
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -25,163 +27,147 @@ _VOID = {
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link",
     "meta", "source", "track", "wbr",
 }
-_SKIP_TEXT = {"script", "style", "template"}
 _CELL = {"td", "th"}
 _SECTION = {"tbody", "thead", "tfoot"}
-
-
-class Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
-
-    def __init__(self, tag: str, attrs: dict[str, str], parent: Node | None):
-        self.tag = tag
-        self.attrs = attrs
-        self.children: list[Node | str] = []
-        self.parent = parent
-
-    def classes(self) -> list[str]:
-        return (self.attrs.get("class") or "").split()
-
-    def walk(self) -> Iterator[Node]:
-        """Descendant elements in document order (pre-order), excluding self."""
-        stack = list(reversed([c for c in self.children if isinstance(c, Node)]))
-        while stack:
-            node = stack.pop()
-            yield node
-            stack.extend(reversed([c for c in node.children if isinstance(c, Node)]))
-
-    def first(self, pred) -> Node | None:
-        for node in self.walk():
-            if pred(node):
-                return node
-        return None
-
-    def text(self) -> str:
-        parts: list[str] = []
-        stack: list[Node | str] = [self]
-        while stack:
-            item = stack.pop()
-            if isinstance(item, str):
-                parts.append(item)
-            elif item.tag not in _SKIP_TEXT:
-                if item.tag == "br":
-                    parts.append(" ")
-                stack.extend(reversed(item.children))
-        return " ".join("".join(parts).split())
-
-
-class _TreeBuilder(HTMLParser):
-    """Builds a :class:`Node` tree, closing table cells and rows the markup leaves open."""
-
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.root = Node("#document", {}, None)
-        self.open: list[Node] = [self.root]
+_IN_TABLE = _CELL | _SECTION | {"tr"}
+_KEPT = {"td", "tr", "tbody"}
+
+# A comment; an element without rendered text, whole; a tag; other markup; a tag that never ends.
+_TOKEN = re.compile(
+    r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
+        |(?P<skipped>(?i:script|style|template))(?=[\s/>]).*?(?:</(?i:(?P=skipped))(?=[\s/>])[^>]*>|\Z)
+        |(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))*+)>
+        |[!?/][^>]*>
+        |[a-zA-Z/!?].*\Z)""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+
+
+class Marks(NamedTuple):
+    """What an element's attributes say about its part on the page."""
+
+    ident: str
+    is_label: bool
+    is_data: bool
+    is_block: bool
+    is_text: bool
+    is_content: bool
+    link: str | None
+
+
+def read_marks(attributes: str) -> Marks | None:
+    """The marks in a start tag's attributes, None if there are none."""
+    found: dict[str, str] = {}
+    for name, value in _ATTRIBUTE.findall(attributes):
+        if value[:1] in ('"', "'"):
+            value = value[1:-1]
+        found.setdefault(name.lower(), unescape(value))
+    text = found.get("class", "")
+    classes = text.split()
+    marks = Marks(
+        found.get("id", ""), "label" in text, "data" in text, "w728" in classes, "txt" in classes, "conteudo" in classes,
+        found.get("href") if "dh" in classes else None,
+    )
+    return marks if any(marks) or marks.link is not None else None
+
+
+class Span:
+    """An element of the outline: its marks, its texts ``start:end`` and its descendants ``first:last``."""
+
+    __slots__ = ("tag", "marks", "start", "end", "first", "last")
+
+    def __init__(self, tag: str, marks: Marks | None, start: int, first: int):
+        self.tag, self.marks, self.start, self.first = tag, marks, start, first
+        self.end = self.last = 0
+
+
+class Outline:
+    """The texts and the elements of interest of one page, in document order."""
+
+    def __init__(self, html: str, known: dict[str, Marks | None]):
+        """``known`` remembers the marks of attributes seen before, which repeat from page to page."""
+        self.texts: list[str] = []
+        self.spans: list[Span] = []
+        self._tags, self._open = ["#document"], [None]
+        at = 0
+        for token in _TOKEN.finditer(html):
+            if token.start() > at:
+                self._add_text(html[at : token.start()])
+            at = token.end()
+            _, slash, tag, attributes = token.groups()
+            if tag is None:
+                continue
+            tag = tag.lower()
+            if slash:
+                self._end(tag)
+                continue
+            if attributes not in known:
+                known[attributes] = read_marks(attributes)
+            self._start(tag, known[attributes])
+            if tag in _VOID or attributes.endswith("/"):
+                if tag == "br":
+                    self.texts.append(" ")
+                self._close(len(self._tags) - 1)
+        if at < len(html):
+            self._add_text(html[at:])
+        self._close(1)
+
+    def _add_text(self, text: str) -> None:
+        self.texts.append(unescape(text) if "&" in text else text)
+
+    def _close(self, depth: int) -> None:
+        for span in self._open[depth:]:
+            if span is not None:
+                span.end, span.last = len(self.texts), len(self.spans)
+        del self._tags[depth:], self._open[depth:]
 
     def _close_to(self, tags: set[str], stop: set[str]) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            tag = self.open[i].tag
-            if tag in tags:
-                del self.open[i:]
-                return
-            if tag in stop:
-                return
-
-    def handle_starttag(self, tag, attrs):
-        if tag in _CELL:
-            self._close_to(_CELL, {"tr", "table"})
-        elif tag == "tr":
-            self._close_to({"tr"}, _SECTION | {"table"})
-        elif tag in _SECTION:
-            self._close_to(_SECTION, {"table"})
-        if tag == "tr" and self.open[-1].tag == "table":
-            self._push("tbody", {})
-        elif tag in _CELL and self.open[-1].tag in {"table"} | _SECTION:
-            self._push("tr", {})
-        node = self._push(tag, {k: (v if v is not None else "") for k, v in attrs})
-        if tag in _VOID:
-            self.open.pop()
-        return node
-
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in _VOID and self.open[-1].tag == tag:
-            self.open.pop()
-
-    def _push(self, tag: str, attrs: dict[str, str]) -> Node:
-        parent = self.open[-1]
-        node = Node(tag, attrs, parent)
-        parent.children.append(node)
-        self.open.append(node)
-        return node
-
-    def handle_endtag(self, tag):
-        # A stray end tag inside a cell closes nothing outside that cell.
-        in_table = _CELL | {"tr"} | _SECTION
-        stop = {"table"} if tag in in_table else set() if tag == "table" else _CELL | {"table"}
-        self._close_to({tag}, stop)
-
-    def handle_data(self, data):
-        self.open[-1].children.append(data)
-
-
-def parse_html(html: str) -> Node:
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    return builder.root
-
-
-def _by_id(root: Node, ident: str) -> Node | None:
-    return root.first(lambda n: n.attrs.get("id") == ident)
-
-
-def _by_class(root: Node, cls: str) -> Node | None:
-    return root.first(lambda n: cls in n.classes())
-
-
-def _rows(tbody: Node) -> list[list[str]]:
-    return [
-        [cell.text() for cell in tr.walk() if cell.tag == "td"]
-        for tr in tbody.walk()
-        if tr.tag == "tr"
-    ]
-
-
-def _first_tbody_rows(root: Node, ident: str) -> list[list[str]] | None:
-    holder = _by_id(root, ident)
-    if holder is None:
-        return None
-    tbody = holder.first(lambda n: n.tag == "tbody")
-    if tbody is None:
-        return None
-    return _rows(tbody)
-
-
-def _detail_cells(root: Node) -> tuple[int, list[dict]]:
-    blocks = [n for n in root.walk() if "w728" in n.classes()]
-    cells = []
-    for b, block in enumerate(blocks, start=1):
-        pos = 0
-        for cell in block.walk():
-            if cell.tag != "td":
-                continue
-            pos += 1
-            cls = cell.attrs.get("class") or ""
-            txt = cell.first(lambda n: "txt" in n.classes())
-            label = txt.text() if txt is not None else None
-            cells.append(
-                {
-                    "block": b,
-                    "pos": pos,
-                    "is_label": "label" in cls,
-                    "is_data": "data" in cls,
-                    "label": label,
-                    "text": cell.text(),
-                    "key": canonical_label_text(label),
-                }
-            )
-    return len(blocks), cells
+        """Closes the innermost open element of ``tags``, unless one of ``stop`` holds it."""
+        for depth in range(len(self._tags) - 1, 0, -1):
+            if self._tags[depth] in tags:
+                return self._close(depth)
+            if self._tags[depth] in stop:
+                return None
+
+    def _push(self, tag: str, marks: Marks | None) -> None:
+        span = Span(tag, marks, len(self.texts), len(self.spans) + 1) if marks or tag in _KEPT else None
+        if span:
+            self.spans.append(span)
+        self._tags.append(tag)
+        self._open.append(span)
+
+    def _start(self, tag: str, marks: Marks | None) -> None:
+        """Opens an element, closing cells and rows that the markup leaves open and adding those it leaves out."""
+        if tag in _IN_TABLE:
+            if tag in _CELL:
+                self._close_to(_CELL, {"tr", "table"})
+                if self._tags[-1] == "table" or self._tags[-1] in _SECTION:
+                    self._push("tr", None)
+            elif tag == "tr":
+                self._close_to({"tr"}, _SECTION | {"table"})
+                if self._tags[-1] == "table":
+                    self._push("tbody", None)
+            else:
+                self._close_to(_SECTION, {"table"})
+        self._push(tag, marks)
+
+    def _end(self, tag: str) -> None:
+        """Closes an element; a stray end tag inside a cell closes nothing outside that cell."""
+        if self._tags[-1] == tag:
+            self._close(len(self._tags) - 1)
+        else:
+            self._close_to({tag}, {"table"} if tag in _IN_TABLE else set() if tag == "table" else _CELL | {"table"})
+
+    def text(self, span: Span) -> str:
+        return " ".join("".join(self.texts[span.start : span.end]).split())
+
+    def within(self, span: Span) -> list[Span]:
+        """The span's descendants."""
+        return self.spans[span.first : span.last]
+
+    def first_marked(self, is_it: Callable[[Marks], bool]) -> Span | None:
+        return next((s for s in self.spans if s.marks and is_it(s.marks)), None)
 
 
 def pair_cells(cells: list[dict]) -> list[dict]:
@@ -202,11 +188,11 @@ def pair_cells(cells: list[dict]) -> list[dict]:
         if c["block"] != block:
             block, pending = c["block"], None
         if c["is_label"]:
-            pending = (c["label"], c["key"]) if c["label"] != "" else None
+            pending = c["label"] or None
         if c["is_data"] and pending is not None:
             pairs.append(
-                {"block": c["block"], "pos": c["pos"], "label": pending[0],
-                 "key": pending[1], "value": c["text"]}
+                {"block": c["block"], "pos": c["pos"], "label": pending,
+                 "key": canonical_label_text(pending), "value": c["text"]}
             )
             pending = None
     return pairs
@@ -218,102 +204,119 @@ def last_per_key(pairs: list[dict]) -> list[dict]:
     return [p for i, p in enumerate(pairs) if p["key"] and last[p["key"]] == i]
 
 
-def _dividend_link(root: Node, page_url: str) -> str | None:
-    for node in root.walk():
-        if "dh" not in node.classes():
-            continue
-        href = node.attrs.get("href")
-        if href is None:
-            continue
-        if "proventos" in href:
-            return urljoin(page_url, href)
-    return None
-
-
-def extract_page(kind: str, url: str, html: str) -> dict:
-    """Everything the jobs read from one page, by page kind."""
-    root = parse_html(html)
-    out: dict = {}
-    if kind == "listing":
-        out["listing"] = _first_tbody_rows(root, "test1")
-    elif kind == "detail":
-        n_blocks, cells = _detail_cells(root)
-        out["n_blocks"] = n_blocks
-        out["cells"] = cells
-        out["pairs"] = pair_cells(cells)
-        out["attrs"] = last_per_key(out["pairs"])
-        out["dividend_url"] = _dividend_link(root, url)
-        content = _by_class(root, "conteudo")
-        out["content"] = content.text() if content is not None else None
-    elif kind == "dividend":
-        out["dividend_rows"] = _first_tbody_rows(root, "resultado")
-        content = _by_class(root, "conteudo")
-        out["content"] = content.text() if content is not None else None
-    return out
-
-
-CELL_TYPE = pa.struct(
-    [
-        ("block", pa.int32()),
-        ("pos", pa.int32()),
-        ("is_label", pa.bool_()),
-        ("is_data", pa.bool_()),
-        ("label", pa.string()),
-        ("text", pa.string()),
-        ("key", pa.string()),
-    ]
-)
+def _table_rows(page: Outline, ident: str) -> list[list[str]] | None:
+    """Cell texts of the first table body under the element ``ident``, None without one."""
+    holder = page.first_marked(lambda m: m.ident == ident)
+    body = next((s for s in page.within(holder) if s.tag == "tbody"), None) if holder else None
+    if body is None:
+        return None
+    return [[page.text(c) for c in page.within(row) if c.tag == "td"] for row in page.within(body) if row.tag == "tr"]
 
-PAIR_TYPE = pa.struct(
-    [
-        ("block", pa.int32()),
-        ("pos", pa.int32()),
-        ("label", pa.string()),
-        ("key", pa.string()),
-        ("value", pa.string()),
-    ]
-)
 
-PARSED_ARROW = pa.schema(
-    [
-        ("capture_id", pa.int64()),
-        ("run_id", pa.string()),
-        ("url", pa.string()),
-        ("kind", pa.string()),
-        ("fetched_us", pa.int64()),
-        ("listing", pa.list_(pa.list_(pa.string()))),
-        ("n_blocks", pa.int32()),
-        ("cells", pa.list_(CELL_TYPE)),
-        ("pairs", pa.list_(PAIR_TYPE)),
-        ("attrs", pa.list_(PAIR_TYPE)),
-        ("dividend_url", pa.string()),
-        ("dividend_rows", pa.list_(pa.list_(pa.string()))),
-        ("content", pa.string()),
-    ]
-)
+def _cells(page: Outline) -> list[dict]:
+    """Every td of every w728 block, with its place, flags, label text and text."""
+    cells = []
+    blocks = [s for s in page.spans if s.marks and s.marks.is_block]
+    for b, block in enumerate(blocks, start=1):
+        tds = [s for s in page.within(block) if s.tag == "td"]
+        for pos, cell in enumerate(tds, start=1):
+            name = next((s for s in page.within(cell) if s.marks and s.marks.is_text), None)
+            label = page.text(name) if name else None
+            cells.append({
+                "block": b, "pos": pos,
+                "is_label": cell.marks is not None and cell.marks.is_label, "is_data": cell.marks is not None and cell.marks.is_data,
+                "label": label, "text": page.text(cell),
+            })
+    return cells
+
+
+def _dividend_url(page: Outline, url: str) -> str | None:
+    link = page.first_marked(lambda m: m.link is not None and "proventos" in m.link)
+    return urljoin(url, link.marks.link) if link else None
+
+
+def _content(page: Outline) -> str | None:
+    span = page.first_marked(lambda m: m.is_content)
+    return page.text(span) if span else None
+
+
+_ROWS = pa.list_(pa.list_(pa.string()))
+_CELL_TYPE = pa.struct([
+    ("block", pa.int32()), ("pos", pa.int32()), ("is_label", pa.bool_()), ("is_data", pa.bool_()), ("label", pa.string()), ("text", pa.string()),
+])
+_PAIR_TYPE = pa.struct([("block", pa.int32()), ("pos", pa.int32()), ("label", pa.string()), ("key", pa.string()), ("value", pa.string())])
+_PAIRS_DDL = "array<struct<block:int,pos:int,label:string,key:string,value:string>>"
+
+#: What can be asked of a page: the kinds of page that have it (None: all), its Arrow and its Spark type.
+FIELDS: dict[str, tuple[str | None, pa.DataType, str]] = {
+    "listing": ("listing", _ROWS, "array<array<string>>"),
+    "n_blocks": ("detail", pa.int32(), "int"),
+    "bad_label": ("detail", pa.bool_(), "boolean"),
+    "cells": ("detail", pa.list_(_CELL_TYPE), "array<struct<block:int,pos:int,is_label:boolean,is_data:boolean,label:string,text:string>>"),
+    "pairs": ("detail", pa.list_(_PAIR_TYPE), _PAIRS_DDL),
+    "attrs": ("detail", pa.list_(_PAIR_TYPE), _PAIRS_DDL),
+    "dividend_url": ("detail", pa.string(), "string"),
+    "dividend_rows": (None, _ROWS, "array<array<string>>"),
+    "no_dividends": (None, pa.bool_(), "boolean"),
+    "content_digest": (None, pa.string(), "string"),
+}
 
-PARSED_DDL = (
-    "capture_id bigint, run_id string, url string, kind string, fetched_us bigint, "
-    "listing array<array<string>>, n_blocks int, "
-    "cells array<struct<block:int,pos:int,is_label:boolean,is_data:boolean,"
-    "label:string,text:string,key:string>>, "
-    "pairs array<struct<block:int,pos:int,label:string,key:string,value:string>>, "
-    "attrs array<struct<block:int,pos:int,label:string,key:string,value:string>>, "
-    "dividend_url string, dividend_rows array<array<string>>, content string"
-)
+_BASE = [("capture_id", pa.int64()), ("run_id", pa.string()), ("url", pa.string()), ("kind", pa.string()), ("fetched_us", pa.int64())]
+
+
+def parsed_ddl(fields: tuple[str, ...]) -> str:
+    """Columns of parsed pages that hold ``fields``."""
+    return "capture_id bigint, run_id string, url string, kind string, fetched_us bigint" + "".join(f", {f} {FIELDS[f][2]}" for f in fields)
+
+
+def has_fields(kind: str, fields: tuple[str, ...]) -> bool:
+    return any(FIELDS[f][0] in (None, kind) for f in fields)
+
+
+def extract_page(kind: str, url: str, html: str, fields: tuple[str, ...] = tuple(FIELDS), known: dict | None = None) -> dict:
+    """The asked fields of one page, those that pages of its kind have."""
+    fields = [f for f in fields if FIELDS[f][0] in (None, kind)]
+    page, out = Outline(html, {} if known is None else known), {}
+    if not {"n_blocks", "bad_label", "cells", "pairs", "attrs"}.isdisjoint(fields):
+        cells = _cells(page)
+        pairs = pair_cells(cells) if "pairs" in fields or "attrs" in fields else []
+        out = {
+            "n_blocks": sum(s.marks is not None and s.marks.is_block for s in page.spans),
+            "bad_label": any(c["is_label"] and c["label"] is None for c in cells),
+            "cells": cells, "pairs": pairs, "attrs": last_per_key(pairs),
+        }
+    if "listing" in fields:
+        out["listing"] = _table_rows(page, "test1")
+    if "dividend_url" in fields:
+        out["dividend_url"] = _dividend_url(page, url)
+    if "dividend_rows" in fields:
+        out["dividend_rows"] = _table_rows(page, "resultado")
+    if "no_dividends" in fields:
+        out["no_dividends"] = "nenhum provento encontrado" in (_content(page) or "").lower()
+    if "content_digest" in fields:
+        out["content_digest"] = sha256((_content(page) or "").encode("utf-8", "replace")).hexdigest()
+    return {f: out[f] for f in fields}
 
 
-def extract_batches(batches: Iterator[pa.RecordBatch], pages_at_once: int = 64) -> Iterator[pa.RecordBatch]:
-    """``mapInArrow`` body: (capture_id, run_id, url, kind, fetched_us, html) -> parsed rows.
+def extractor(fields: tuple[str, ...], pages_at_once: int = 64) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``mapInArrow`` body: (capture_id, run_id, url, kind, fetched_us, html) -> the same with ``fields`` in place of html.
 
     Works on a few pages at a time, so that a worker never holds a whole
     batch of pages and their parsed cells as Python objects.
     """
-    for batch in batches:
-        for start in range(0, batch.num_rows, pages_at_once):
-            rows = batch.slice(start, pages_at_once).to_pylist()
-            for row in rows:
-                html = row.pop("html")
-                if html is not None:
-                    row.update(extract_page(row["kind"], row["url"], html))
-            yield pa.RecordBatch.from_pylist(rows, schema=PARSED_ARROW)
+    schema = pa.schema(_BASE + [(f, FIELDS[f][1]) for f in fields])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, Marks | None] = {}
+        for batch in batches:
+            for start in range(0, batch.num_rows, pages_at_once):
+                rows = batch.slice(start, pages_at_once).to_pylist()
+                if len(known) > 10_000:
+                    known.clear()
+                for row in rows:
+                    html = row.pop("html")
+                    if html is not None:
+                        row.update(extract_page(row["kind"], row["url"], html, fields, known))
+                yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+    return run

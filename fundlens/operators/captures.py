@@ -4,8 +4,10 @@ A capture is *usable* when it has status 200 and a body.  Per (run, URL) the
 usable capture with the greatest ``capture_id`` is the page every extraction
 reads; the rest are quarantined with a reason.
 
-Superseded captures are found on narrow columns and dropped, with pages of kinds
-that a job does not read, before ``mapInArrow`` parses the rest where it lies.
+Page bodies are by far the largest column, so they stay where they lie.  Jobs
+that need fields of pages parse every body once, keep the compact result, and
+drop superseded captures from that.  Jobs that need no field read the capture
+index instead, a narrow table that is kept up from crawl to crawl.
 """
 
 from __future__ import annotations
@@ -13,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.functions.pages import PARSED_DDL, extract_batches
-from fundlens.session import broadcast_if_small, materialize, scratch_path, ship_python_helpers, with_position
+from fundlens.functions.pages import extractor, has_fields, parsed_ddl
+from fundlens.session import path_exists, scratch_path, ship_python_helpers, stored, with_position
 from fundlens.sources.tables import captures as read_captures
 
 
@@ -53,73 +55,78 @@ def latest_of(df: DataFrame, keys: list[str], order: str = "capture_id") -> Data
     return df.groupBy(*keys).agg(best).select(*keys, "_best.*").select(*df.columns)
 
 
-def superseded(captures: DataFrame) -> DataFrame:
-    """Ids of usable captures that a later usable one of the same run and URL replaces.
+INDEX_DDL = "capture_id bigint, run_id string, url string, http_status int, kind string, has_body boolean"
 
-    Reads narrow columns only; no page body is moved.
+
+def capture_index(captures: DataFrame, index_dir: str) -> DataFrame:
+    """What is known of every capture without its page: run, URL, status, kind and whether it has a body.
+
+    The table lies in ``index_dir`` and gains the captures that came since it
+    was last asked for; ids grow with the time of fetch, so older captures, and
+    their bodies, are not read again.
     """
-    usable = captures.where(is_usable(captures)).select("capture_id", "run_id", "url")
+    spark = captures.sparkSession
+    if path_exists(spark, index_dir):
+        newest = spark.read.schema(INDEX_DDL).parquet(index_dir).agg(F.max("capture_id")).first()[0]
+        captures = captures if newest is None else captures.where(F.col("capture_id") > newest)
+    captures.select(
+        "capture_id", "run_id", "url", "http_status", page_kind(F.col("url")).alias("kind"), F.col("html").isNotNull().alias("has_body")
+    ).write.mode("append").parquet(index_dir)
+    return spark.read.schema(INDEX_DDL).parquet(index_dir)
+
+
+def superseded(usable: DataFrame) -> DataFrame:
+    """Ids of usable captures that a later usable one of the same run and URL replaces."""
+    usable = usable.select("capture_id", "run_id", "url")
     last = usable.groupBy("run_id", "url").agg(F.max("capture_id").alias("_last"), F.count(F.lit(1)).alias("_n"))
     again = last.where(F.col("_n") > 1)
     return usable.join(again, ["run_id", "url"]).where(F.col("capture_id") < F.col("_last")).select("capture_id")
 
 
-def latest_captures(captures: DataFrame) -> DataFrame:
-    """The usable capture with the greatest id per (run_id, url).
+def _without(captures: DataFrame, ids: DataFrame) -> DataFrame:
+    """``captures`` less those of ``ids``, none of them moved.
 
-    Few captures are superseded, so their ids are sent to the page bodies and
-    those stay where they lie.
+    The ids are sent to the captures as bitmaps.  Ids are counted up from
+    fetch to fetch, so the bitmaps take at most about a bit for each capture.
     """
-    ids = broadcast_if_small(superseded(captures))
-    return captures.where(is_usable(captures)).join(ids, "capture_id", "left_anti").select(captures.columns)
+    position = F.bitmap_bit_position("capture_id")
+    bits = ids.groupBy(F.bitmap_bucket_number("capture_id").alias("_bucket")).agg(F.bitmap_construct_agg(position).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    gone = F.getbit(byte, (position % 8).cast("int")) == 1
+    marked = captures.join(F.broadcast(bits), F.bitmap_bucket_number("capture_id") == F.col("_bucket"), "left")
+    return marked.where(~F.coalesce(gone, F.lit(False))).select(captures.columns)
+
 
+def latest_captures(captures: DataFrame, index: DataFrame) -> DataFrame:
+    """The usable capture with the greatest id per (run_id, url), found in the capture ``index``."""
+    replaced = superseded(index.where("http_status = 200 AND has_body"))
+    return _without(captures.where(is_usable(captures)), replaced)
 
-def quarantine(captures: DataFrame) -> DataFrame:
+
+def quarantine(index: DataFrame) -> DataFrame:
     """Captures that latest_captures does not keep, each with its first reason.
 
     Reasons in order: ``unknown_page`` (path neither /detalhes.php nor
     /proventos.php), ``no_body``, ``bad_status``, ``superseded`` (a later
-    usable capture of the same run and URL exists).  Only the small columns
-    are shuffled; the page bodies are never read past the null check.
+    usable capture of the same run and URL exists).
     """
-    c = captures.select(
-        "capture_id", "run_id", "url", "http_status",
-        F.col("html").isNull().alias("no_body"),
-    )
-    usable = (F.col("http_status") == 200) & ~F.col("no_body")
-    best = (
-        c.where(usable)
-        .groupBy("run_id", "url")
-        .agg(F.max("capture_id").alias("_keep"))
-    )
-    known = F.coalesce(url_path(F.col("url")).isin("/detalhes.php", "/proventos.php"), F.lit(False))
+    usable = F.coalesce((F.col("http_status") == 200) & F.col("has_body"), F.lit(False))
+    last = index.where(usable).groupBy("run_id", "url").agg(F.max("capture_id").alias("_keep"))
     reason = (
-        F.when(~known, F.lit("unknown_page"))
-        .when(F.col("no_body"), F.lit("no_body"))
-        .when(~F.coalesce(F.col("http_status") == 200, F.lit(False)), F.lit("bad_status"))
-        .when(F.col("_keep") > F.col("capture_id"), F.lit("superseded"))
+        F.when(F.col("kind") == "other", F.lit("unknown_page"))
+        .when(~F.col("has_body"), F.lit("no_body"))
+        .when(~usable, F.lit("bad_status"))
+        .otherwise(F.lit("superseded"))
     )
     kept = usable & (F.col("_keep") == F.col("capture_id"))
-    return (
-        c.join(best, ["run_id", "url"], "left")
-        .where(~F.coalesce(kept, F.lit(False)))
-        .withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select("capture_id", "run_id", "url", "http_status", "reason")
-    )
+    found = index.join(last, ["run_id", "url"], "left").where(~F.coalesce(kept, F.lit(False)))
+    return found.select("capture_id", "run_id", "url", "http_status", reason.alias("reason"))
 
 
-def capture_quarantine_query(
-    spark: SparkSession, source_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Write quarantined captures with their reason to their own table.
-
-    The table goes to ``out_dir`` (default: a new folder under the session's
-    checkpoint folder) and is read back.
-    """
-    target = out_dir or scratch_path(spark, "quarantine")
-    quarantine(read_captures(spark, source_dir)).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+def capture_quarantine(index: DataFrame, out_dir: str) -> DataFrame:
+    """Quarantined captures with their reason, written to their own table in ``out_dir`` and read back."""
+    quarantine(index).write.mode("overwrite").parquet(out_dir)
+    return index.sparkSession.read.parquet(out_dir)
 
 
 def capture_latency(captures: DataFrame, utc_offset: str = "-03:00") -> DataFrame:
@@ -145,33 +152,41 @@ def capture_latency(captures: DataFrame, utc_offset: str = "-03:00") -> DataFram
     return counts.join(delays, "run_id", "left")
 
 
-KINDS = ("listing", "detail", "dividend")
+KINDS = ("listing", "detail", "dividend", "other")
 
 
-def parse_captures(captures: DataFrame, kinds: tuple[str, ...] = KINDS) -> DataFrame:
-    """Parse the usable captures of the given page kinds (no de-duplication).
+def parse_captures(captures: DataFrame, fields: tuple[str, ...], kinds: tuple[str, ...] = KINDS) -> DataFrame:
+    """The asked ``fields`` (see ``functions.pages.FIELDS``) of every usable capture of the given page kinds.
 
-    A narrow map, so it also runs on a stream; pages of other kinds are
-    dropped before the parser sees them.
+    A narrow map, so it also runs on a stream.  Pages of other kinds, and
+    bodies that hold no asked field, are dropped before the parser.
     """
+    parsed_kinds = [k for k in kinds if has_fields(k, fields)]
     src = captures.where(is_usable(captures)).select(
         "capture_id", "run_id", "url", page_kind(F.col("url")).alias("kind"),
         F.unix_micros("fetched_at").alias("fetched_us"), "html",
-    )
+    ).where(F.col("kind").isin(*kinds))
+    if len(parsed_kinds) < len(kinds):
+        src = src.withColumn("html", F.when(F.col("kind").isin(*parsed_kinds), F.col("html")))
     ship_python_helpers()
-    return src.where(F.col("kind").isin(*kinds)).mapInArrow(extract_batches, PARSED_DDL)
+    return src.mapInArrow(extractor(fields), parsed_ddl(fields))
 
 
-def parse_pages(
-    captures: DataFrame, run: str | None = None, kinds: tuple[str, ...] = KINDS, reuse: bool = True
+def parse_once(
+    captures: DataFrame, fields: tuple[str, ...], run: str | None = None, kinds: tuple[str, ...] = KINDS
 ) -> DataFrame:
-    """Parse the usable pages of the given kinds, the latest capture of each (run_id, url).
-
-    Columns are those of ``functions.pages.PARSED_DDL``.  ``run`` limits the
-    work to one run; the filter reaches the Parquet scan.  With ``reuse`` the
-    result is materialised, so that jobs that read it several times parse each
-    page once.
-    """
+    """As :func:`parse_captures`, of one ``run`` or of all, stored so that each body is read and parsed once."""
     src = captures if run is None else captures.where(F.col("run_id") == F.lit(run))
-    parsed = parse_captures(latest_captures(src), kinds)
-    return materialize(parsed) if reuse else parsed
+    return stored(parse_captures(src, fields, kinds), "pages")
+
+
+def latest_pages(parsed: DataFrame) -> DataFrame:
+    """Of parsed captures, the latest of each run and URL."""
+    return parsed.join(superseded(parsed), "capture_id", "left_anti").select(parsed.columns)
+
+
+def parse_pages(
+    captures: DataFrame, fields: tuple[str, ...], run: str | None = None, kinds: tuple[str, ...] = KINDS
+) -> DataFrame:
+    """The asked fields of the latest usable capture of each run and URL."""
+    return latest_pages(parse_once(captures, fields, run, kinds))

@@ -1,10 +1,10 @@
 """Relational views over parsed pages: listings, detail cells, pairs, links.
 
 All functions take the parsed-pages DataFrame of
-:func:`fundlens.operators.captures.parse_pages` (one row per run and URL).
-Per-page logic -- pairing cells with labels, last-wins attributes, dividend
-row checks -- runs on the page's own arrays with higher-order functions, so
-it needs no shuffle; only cross-page matching joins.
+:func:`fundlens.operators.captures.parse_pages` (one row per run and URL) with
+the fields they read.  Per-page logic -- pairing cells with labels, last-wins
+attributes -- is done by the page parser, so it needs no shuffle; only
+cross-page matching joins.
 """
 
 from __future__ import annotations
@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.functions.values import canonical_kind, parse_date, parse_decimal, parse_integer
-from fundlens.operators.captures import latest_captures
+from fundlens.operators.captures import latest_pages, url_path
 from fundlens.sources.layout import DATE_KEYS, DECIMAL_KEYS, INTEGER_KEYS, KNOWN_KEYS
 
 
-
 def listing_rows(pages: DataFrame) -> DataFrame:
     """Listing rows in page order with their raw cells (``cells`` kept)."""
     lst = pages.where((F.col("kind") == "listing") & F.col("listing").isNotNull())
@@ -53,30 +52,15 @@ def detail_cells(pages: DataFrame) -> DataFrame:
     )
 
 
-def bad_label(cells: Column) -> Column:
-    """True when some label cell carries no label text (the ticker fails)."""
-    return F.exists(cells, lambda c: c["is_label"] & c["label"].isNull())
-
-
-def with_pairs(pages: DataFrame) -> DataFrame:
-    """Detail pages with ``pairs`` and last-wins ``attrs``.
-
-    Both come from the page parse (:func:`fundlens.functions.pages.pair_cells`
-    and :func:`~fundlens.functions.pages.last_per_key`): one linear pass per
-    page in the same Python call that parsed it, with no shuffle.
-    """
-    return detail_pages(pages)
-
-
 def label_value_pairs(pages: DataFrame) -> DataFrame:
-    return with_pairs(pages).select(
+    return detail_pages(pages).select(
         "capture_id", "run_id", "url", F.inline("pairs")
     ).select("capture_id", "run_id", "url", "block", "pos", "label", "value")
 
 
 def detail_attributes(pages: DataFrame) -> DataFrame:
     """One row per (capture, canonical key): the last pair of that key."""
-    return with_pairs(pages).select(
+    return detail_pages(pages).select(
         "capture_id", "run_id", "url", F.inline("attrs")
     ).select(
         "capture_id", "run_id", "url", "key", "value", F.col("label").alias("raw_label")
@@ -92,28 +76,29 @@ def dividend_links(pages: DataFrame) -> DataFrame:
     return detail_pages(pages).select("capture_id", "run_id", "url", "dividend_url")
 
 
+def row_count(rows: str) -> Column:
+    return F.when(F.col(rows).isNotNull(), F.size(rows)).otherwise(0)
+
+
 def dividend_status(pages: DataFrame) -> DataFrame:
-    """Dividend pages classified 'rows', 'empty' or 'missing', with their rows."""
-    empty_note = F.contains(F.lower(F.col("content")), F.lit("nenhum provento encontrado"))
+    """Pages as histories of dividends: 'rows', 'empty' or 'missing', with their rows."""
     status = (
         F.when(F.col("dividend_rows").isNotNull(), F.lit("rows"))
-        .when(F.coalesce(empty_note, F.lit(False)), F.lit("empty"))
+        .when(F.col("no_dividends"), F.lit("empty"))
         .otherwise(F.lit("missing"))
     )
-    return dividend_pages(pages).select(
+    return pages.select(
         "capture_id", "run_id", "url", status.alias("status"),
-        F.when(F.col("dividend_rows").isNotNull(), F.size("dividend_rows"))
-        .otherwise(F.lit(0)).cast("int").alias("n_rows"),
-        "dividend_rows",
+        row_count("dividend_rows").alias("n_rows"), "dividend_rows",
     )
 
 
 def dividend_page_status(pages: DataFrame) -> DataFrame:
-    return dividend_status(pages).drop("dividend_rows")
+    return dividend_status(dividend_pages(pages)).drop("dividend_rows")
 
 
 def dividend_rows_extract(pages: DataFrame) -> DataFrame:
-    rows = dividend_status(pages).where(F.col("status") == "rows")
+    rows = dividend_pages(pages).where(F.col("dividend_rows").isNotNull())
     return rows.select(
         "capture_id", "run_id", "url", F.posexplode("dividend_rows").alias("_i", "cells")
     ).select(
@@ -133,36 +118,60 @@ def detail_url(list_url: Column, papel: Column) -> Column:
     return F.concat(listing_host(list_url), F.lit("/detalhes.php?papel="), papel)
 
 
-def detail_page_match(pages: DataFrame, usable: DataFrame) -> DataFrame:
+def detail_page_match(pages: DataFrame) -> DataFrame:
     """Each listing row with the usable capture of its ticker's detail page, if any."""
     rows = listing_rows(pages).withColumn(
         "detail_url",
         F.when(F.col("n_cells") >= 3, detail_url(F.col("list_url"), F.col("papel"))),
     )
-    details = usable.select("run_id", F.col("url").alias("detail_url"), "capture_id")
+    details = pages.select("run_id", F.col("url").alias("detail_url"), "capture_id")
     return rows.join(details, ["run_id", "detail_url"], "left").select(
         "run_id", "list_url", "row_pos", "papel", "detail_url", "capture_id"
     )
 
 
-def dividend_page_match(pages: DataFrame, usable: DataFrame) -> DataFrame:
+def dividend_page_match(pages: DataFrame) -> DataFrame:
     """Each detail page with the usable capture of its dividend link, whatever its path, if any."""
-    links = dividend_links(pages)
-    targets = usable.select(
-        "run_id", F.col("url").alias("dividend_url"), F.col("capture_id").alias("dividend_capture_id")
+    status = dividend_status(pages).select(
+        "run_id", F.col("url").alias("dividend_url"), F.col("capture_id").alias("dividend_capture_id"),
+        F.when(url_path(F.col("url")) == "/proventos.php", F.col("status")).alias("status"),
     )
-    status = dividend_page_status(pages).select(F.col("capture_id").alias("dividend_capture_id"), "status")
-    matched = links.join(targets, ["run_id", "dividend_url"], "left")
-    return matched.join(status, "dividend_capture_id", "left").select(
+    return dividend_links(pages).join(status, ["run_id", "dividend_url"], "left").select(
         "capture_id", "run_id", "dividend_url", "dividend_capture_id", "status"
     )
 
 
-def capture_coverage(pages: DataFrame, captures: DataFrame) -> DataFrame:
-    """Per run with a listing page: listed tickers and how far each got."""
-    usable = latest_captures(captures)
-    matched = detail_page_match(pages, usable)
-    divs = dividend_page_match(pages, usable).select(
+def linked_pages(pages: DataFrame) -> DataFrame:
+    """What each page is by the link that led to it, with the number of links and of dividend rows.
+
+    Roles in order: ``listing`` by its path, ``detail`` if the run's listing
+    names its ticker, ``dividend`` if a detail page of the run links to it,
+    whatever its path, else ``unlinked``.
+    """
+    listed = detail_page_match(pages).groupBy("run_id", F.col("detail_url").alias("url")).agg(F.count(F.lit(1)).alias("listed"))
+    linked = dividend_links(pages).groupBy("run_id", F.col("dividend_url").alias("url")).agg(F.count(F.lit(1)).alias("linked"))
+    role = (
+        F.when(F.col("kind") == "listing", F.lit("listing"))
+        .when(F.col("listed") > 0, F.lit("detail"))
+        .when(F.col("linked") > 0, F.lit("dividend"))
+        .otherwise(F.lit("unlinked"))
+    )
+    links = F.when(F.col("role") == "detail", F.col("listed")).when(F.col("role") == "dividend", F.col("linked")).otherwise(F.lit(0))
+    rows = F.when(F.col("role") == "dividend", row_count("dividend_rows"))
+    found = pages.join(listed, ["run_id", "url"], "left").join(linked, ["run_id", "url"], "left").withColumn("role", role)
+    return found.select("capture_id", "run_id", "url", "role", links.cast("bigint").alias("links"), rows.alias("n_dividends"))
+
+
+def capture_coverage(parsed: DataFrame, captures: DataFrame) -> DataFrame:
+    """Per run with a listing page: listed tickers and how far each got.
+
+    ``parsed`` holds all usable captures, superseded ones too, so what is
+    missing from it are the failed fetches.
+    """
+    pages = latest_pages(parsed)
+    matched = detail_page_match(pages)
+    targets = pages.select("run_id", F.col("url").alias("dividend_url"), F.col("capture_id").alias("dividend_capture_id"))
+    divs = dividend_links(pages).join(targets, ["run_id", "dividend_url"], "left").select(
         F.col("capture_id"),
         F.col("dividend_url").isNotNull().alias("_link"),
         F.col("dividend_capture_id").isNotNull().alias("_page"),
@@ -176,13 +185,9 @@ def capture_coverage(pages: DataFrame, captures: DataFrame) -> DataFrame:
         F.count(F.when(F.col("_page"), 1)).alias("with_dividend_page"),
     )
     runs = pages.where(F.col("kind") == "listing").select("run_id").distinct()
-    failed = (
-        captures.where(
-            ~F.coalesce(F.col("http_status") == 200, F.lit(False)) | F.col("html").isNull()
-        )
-        .groupBy("run_id")
-        .agg(F.count(F.lit(1)).alias("failed_fetches"))
-    )
+    usable = parsed.groupBy("run_id").agg(F.count(F.lit(1)).alias("usable"))
+    fetched = captures.groupBy("run_id").agg(F.count(F.lit(1)).alias("fetched"))
+    failed = fetched.join(usable, "run_id").select("run_id", (F.col("fetched") - F.col("usable")).alias("failed_fetches"))
     out = runs.join(counts, "run_id", "left").join(failed, "run_id", "left")
     return out.select(
         "run_id",
@@ -207,13 +212,13 @@ def duplicate_listings(pages: DataFrame) -> DataFrame:
 def page_changes(pages: DataFrame) -> DataFrame:
     """Per detail or dividend URL, whether its content changed from run to run.
 
-    Contents are compared through a SHA-256 digest, so the window shuffles
-    fixed-size values, not page text.
+    Contents are compared through the parser's SHA-256 digest, so the window
+    shuffles fixed-size values, not page text.
     """
     from pyspark.sql import Window
 
     p = pages.where(F.col("kind").isin("detail", "dividend")).select(
-        "url", "run_id", F.sha2(F.coalesce(F.col("content"), F.lit("")), 256).alias("_h")
+        "url", "run_id", F.col("content_digest").alias("_h")
     )
     w = Window.partitionBy("url").orderBy("run_id")
     return (
@@ -228,7 +233,7 @@ def page_changes(pages: DataFrame) -> DataFrame:
 
 
 def canonical_labels(pages: DataFrame) -> DataFrame:
-    pairs = with_pairs(pages).select("capture_id", F.inline("pairs"))
+    pairs = detail_pages(pages).select("capture_id", F.inline("pairs"))
     return pairs.groupBy(F.col("label").alias("raw_label")).agg(
         F.first("key").alias("key"),
         F.count(F.lit(1)).alias("n_pairs"),

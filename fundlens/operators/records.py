@@ -27,10 +27,14 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.values import canonical_kind, parse_date, parse_decimal, parse_integer
 from fundlens.operators import extract
-from fundlens.operators.captures import is_usable, page_kind
+from fundlens.operators.captures import page_kind
 from fundlens.sources.layout import COMPANY_FIELDS, COMPANY_REQUIRED, DATE_KEYS, DECIMAL_KEYS, INTEGER_KEYS
 
 
+#: What ingest reads of pages.
+PAGE_FIELDS = ("listing", "n_blocks", "bad_label", "attrs", "dividend_url", "dividend_rows", "no_dividends")
+
+
 def row_key(table: str, *cols: Column | str) -> Column:
     """Stable 64-bit id of a built row: a hash of the table name and its source position.
 
@@ -71,8 +75,9 @@ def _first_true(conds: list[tuple[Column, Column]]) -> Column:
 def outcomes(pages: DataFrame, run: str | None = None) -> DataFrame:
     """One row per listing row: ``msg``/``detail`` plus the typed company and dividends.
 
-    ``pages`` are parsed pages (see :func:`fundlens.operators.captures.parse_pages`);
-    ``run`` restricts to one run.
+    ``pages`` are parsed pages (see :func:`fundlens.operators.captures.parse_pages`)
+    with ``PAGE_FIELDS``; ``run`` restricts to one run.  A ticker's dividends are
+    read from the page that its detail page links to, whatever its path.
     """
     rows = extract.listing_rows(pages)
     if run is not None:
@@ -81,12 +86,12 @@ def outcomes(pages: DataFrame, run: str | None = None) -> DataFrame:
         "run_id", "list_url", "row_pos", "papel", "nomecomercial", "razaosocial", "n_cells",
         F.when(F.col("n_cells") >= 3, extract.detail_url(F.col("list_url"), F.col("papel"))).alias("detail_url"),
     )
-    details = extract.with_pairs(pages).select(
+    details = extract.detail_pages(pages).select(
         "run_id",
         F.col("url").alias("detail_url"),
         F.col("capture_id").alias("detail_capture"),
         "n_blocks",
-        extract.bad_label(F.col("cells")).alias("bad_label"),
+        "bad_label",
         "dividend_url",
         F.col("attrs").alias("attrs_list"),
     )
@@ -185,10 +190,10 @@ def ticker_outcomes(outcome: DataFrame) -> DataFrame:
     return outcome.select("codigoexec", "list_url", "row_pos", "papel", "msg")
 
 
-def refetch_plan(outcome: DataFrame, captures: DataFrame) -> DataFrame:
+def refetch_plan(outcome: DataFrame, captures: DataFrame, pages: DataFrame) -> DataFrame:
     """Pages that a run still needs, with the rows waiting for each and the attempts so far.
 
-    ``outcome`` and ``captures`` are those of one run.  Failures that lie in a
+    ``outcome``, ``captures`` and usable ``pages`` are those of one run.  Failures that lie in a
     captured page itself ask for nothing.
     """
     kind = F.when(F.col("msg").isin("no_detail_page", "no_detail_blocks"), "detail").when(
@@ -199,11 +204,10 @@ def refetch_plan(outcome: DataFrame, captures: DataFrame) -> DataFrame:
     tried = captures.groupBy("url").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.max_by("http_status", "capture_id").alias("last_status"),
-        F.max(F.coalesce(is_usable(captures), F.lit(False))).alias("usable"),
     )
-    listings = tried.where((page_kind(F.col("url")) == "listing") & ~F.col("usable"))
+    listings = tried.where(page_kind(F.col("url")) == "listing").join(pages, "url", "left_anti")
     listings = listings.select(F.lit("listing").alias("kind"), "url", F.lit(0).cast("bigint").alias("tickers"))
-    plan = waiting.union(listings).join(tried.drop("usable"), "url", "left")
+    plan = waiting.union(listings).join(tried, "url", "left")
     return plan.select("kind", "url", "tickers", F.coalesce("attempts", F.lit(0).cast("bigint")).alias("attempts"), "last_status")
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from fundlens.operators import records
 from fundlens.operators.captures import parse_pages
 from fundlens.operators.funds import latest_run
-from fundlens.session import materialize, scratch_path
+from fundlens.session import materialize, path_exists, scratch_path
 from fundlens.sources.layout import COMPANY_COLUMNS
 from fundlens.sources.tables import captures as read_captures
 from fundlens.sources.tables import table_path
@@ -64,7 +64,7 @@ def build_runs(
     Pages are parsed once and the outcome is materialised, so the sinks and
     the returned rows all read one computation.
     """
-    return build_from_pages(parse_pages(captures, run), run)
+    return build_from_pages(parse_pages(captures, records.PAGE_FIELDS, run), run)
 
 
 def build_from_pages(pages: DataFrame, run: str | None = None) -> dict[str, DataFrame]:
@@ -177,12 +177,7 @@ def ingest_backfill_query(spark: SparkSession, source_dir: str, store: str | Non
 def stored_run(spark: SparkSession, store: str, table: str, run: str) -> DataFrame | None:
     """The rows a store holds for one run, or None when the partition is absent."""
     path = partition_dir(store, table, run)
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return None
-    return spark.read.parquet(path)
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def _same_rows(have: DataFrame | None, want: DataFrame, cols: list[str]) -> bool:

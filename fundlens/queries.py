@@ -3,9 +3,10 @@
 ``source_dir`` holds the tables as ``<source_dir>/<name>.parquet`` (files or
 run-partitioned folders): ``captures`` for page jobs and ``empresa``,
 ``provento``, ``errors``, ``fii``, ``rendimento`` for stored-data jobs.
-Each function reads what it needs with declared schemas and returns a lazy
-DataFrame (jobs that write -- ingest, quarantine, bundles -- have written by
-the time they return).  Parameters default to the documented values.
+Each function reads what it needs with declared schemas and returns a
+DataFrame.  Jobs over pages parse them, and jobs that write (ingest,
+quarantine, bundles) have written, by the time they return; the others are
+lazy.  Parameters default to the documented values.
 """
 
 from __future__ import annotations
@@ -19,20 +20,26 @@ from fundlens.session import materialize, scratch_path
 from fundlens.sources import tables as t
 
 
-def _pages(spark: SparkSession, source_dir: str, *kinds: str, reuse: bool = False) -> DataFrame:
-    return cap.parse_pages(t.captures(spark, source_dir), kinds=kinds, reuse=reuse)
+def _pages(spark: SparkSession, source_dir: str, fields: str, *kinds: str) -> DataFrame:
+    return cap.parse_pages(t.captures(spark, source_dir), tuple(fields.split()), kinds=kinds or cap.KINDS)
 
 
 # Captured pages -----------------------------------------------------------
 
-def latest_captures(spark, source_dir):
+def capture_index(spark, source_dir, index_dir=None):
+    """Run, URL, status, kind and presence of a body of every capture, kept up in ``index_dir``."""
+    return cap.capture_index(t.captures(spark, source_dir), index_dir or scratch_path(spark, "capture-index"))
+
+
+def latest_captures(spark, source_dir, index_dir=None):
     """The usable capture (status 200, body present) with the greatest id per run and URL."""
-    return cap.latest_captures(t.captures(spark, source_dir))
+    return cap.latest_captures(t.captures(spark, source_dir), capture_index(spark, source_dir, index_dir))
 
 
-def capture_quarantine(spark, source_dir, out_dir=None):
+def capture_quarantine(spark, source_dir, out_dir=None, index_dir=None):
     """Captures that are not pages, with a reason each, written to their own table."""
-    return cap.capture_quarantine_query(spark, source_dir, out_dir)
+    index = capture_index(spark, source_dir, index_dir)
+    return cap.capture_quarantine(index, out_dir or scratch_path(spark, "quarantine"))
 
 
 def capture_latency(spark, source_dir, utc_offset="-03:00"):
@@ -42,105 +49,112 @@ def capture_latency(spark, source_dir, utc_offset="-03:00"):
 
 def listing_extract(spark, source_dir):
     """Listing rows of every run: ticker, trade name, legal name, in page order."""
-    return extract.listing_rows(_pages(spark, source_dir, "listing"))
+    return extract.listing_rows(_pages(spark, source_dir, "listing", "listing"))
 
 
 def detail_cells(spark, source_dir):
     """Every cell of every detail page's w728 blocks."""
-    return extract.detail_cells(_pages(spark, source_dir, "detail"))
+    return extract.detail_cells(_pages(spark, source_dir, "cells", "detail"))
 
 
 def label_value_pairs(spark, source_dir):
     """Data cells paired with the label pending before them."""
-    return extract.label_value_pairs(_pages(spark, source_dir, "detail"))
+    return extract.label_value_pairs(_pages(spark, source_dir, "pairs", "detail"))
 
 
 def detail_attributes(spark, source_dir):
     """Canonical label key to value per detail page, the last pair winning."""
-    return extract.detail_attributes(_pages(spark, source_dir, "detail"))
+    return extract.detail_attributes(_pages(spark, source_dir, "attrs", "detail"))
 
 
 def dividend_links(spark, source_dir):
     """Absolute URL of each detail page's dividend-history link."""
-    return extract.dividend_links(_pages(spark, source_dir, "detail"))
+    return extract.dividend_links(_pages(spark, source_dir, "dividend_url", "detail"))
 
 
 def dividend_page_status(spark, source_dir):
     """Dividend pages classified as rows, a valid empty history, or missing."""
-    return extract.dividend_page_status(_pages(spark, source_dir, "dividend"))
+    return extract.dividend_page_status(_pages(spark, source_dir, "dividend_rows no_dividends", "dividend"))
 
 
 def dividend_rows_extract(spark, source_dir):
     """Raw cell text of every dividend table row."""
-    return extract.dividend_rows_extract(_pages(spark, source_dir, "dividend"))
+    return extract.dividend_rows_extract(_pages(spark, source_dir, "dividend_rows", "dividend"))
 
 
 def detail_page_match(spark, source_dir):
     """Listing rows joined to their ticker's detail capture in the same run."""
-    return extract.detail_page_match(
-        _pages(spark, source_dir, "listing"), cap.latest_captures(t.captures(spark, source_dir))
-    )
+    return extract.detail_page_match(_pages(spark, source_dir, "listing"))
 
 
 def dividend_page_match(spark, source_dir):
     """Detail pages joined to the capture of their dividend link in the same run."""
-    return extract.dividend_page_match(
-        _pages(spark, source_dir, "detail", "dividend", reuse=True), cap.latest_captures(t.captures(spark, source_dir))
-    )
+    return extract.dividend_page_match(_pages(spark, source_dir, "dividend_url dividend_rows no_dividends"))
+
+
+def linked_pages(spark, source_dir):
+    """What each fetched page is by the link that led to it, whatever its path."""
+    return extract.linked_pages(_pages(spark, source_dir, "listing dividend_url dividend_rows"))
 
 
 def capture_coverage(spark, source_dir):
     """Per run: listed tickers and how many reached each page."""
     caps = t.captures(spark, source_dir)
-    return extract.capture_coverage(cap.parse_pages(caps), caps)
+    return extract.capture_coverage(cap.parse_once(caps, ("listing", "dividend_url")), caps)
 
 
 def duplicate_listings(spark, source_dir):
     """Tickers listed more than once in a run, with their positions."""
-    return extract.duplicate_listings(_pages(spark, source_dir, "listing", reuse=True))
+    return extract.duplicate_listings(_pages(spark, source_dir, "listing", "listing"))
 
 
 def page_changes(spark, source_dir):
     """Whether each detail or dividend page's content changed between runs."""
-    return extract.page_changes(_pages(spark, source_dir, "detail", "dividend"))
+    return extract.page_changes(_pages(spark, source_dir, "content_digest", "detail", "dividend"))
 
 
 def canonical_labels(spark, source_dir):
     """Raw detail-page labels with their canonical key and counts."""
-    return extract.canonical_labels(_pages(spark, source_dir, "detail"))
+    return extract.canonical_labels(_pages(spark, source_dir, "pairs", "detail"))
 
 
 def unknown_labels(spark, source_dir):
     """Canonical keys on detail pages that the company layout does not read."""
-    return extract.unknown_labels(_pages(spark, source_dir, "detail"))
+    return extract.unknown_labels(_pages(spark, source_dir, "attrs", "detail"))
 
 
 def canonical_codes(spark, source_dir):
     """Canonical tickers and dividend kinds with their raw forms."""
-    return extract.canonical_codes(_pages(spark, source_dir, "listing", "dividend", reuse=True))
+    return extract.canonical_codes(_pages(spark, source_dir, "listing dividend_rows", "listing", "dividend"))
 
 
 def integer_values(spark, source_dir):
     """Integer company attributes parsed, malformed text flagged."""
-    return extract.integer_values(_pages(spark, source_dir, "detail"))
+    return extract.integer_values(_pages(spark, source_dir, "attrs", "detail"))
 
 
 def decimal_values(spark, source_dir):
     """Decimal company attributes parsed, malformed text flagged."""
-    return extract.decimal_values(_pages(spark, source_dir, "detail"))
+    return extract.decimal_values(_pages(spark, source_dir, "attrs", "detail"))
 
 
 def date_values(spark, source_dir):
     """Quote and balance-sheet dates parsed, malformed text flagged."""
-    return extract.date_values(_pages(spark, source_dir, "detail"))
+    return extract.date_values(_pages(spark, source_dir, "attrs", "detail"))
 
 
 # Ingest -------------------------------------------------------------------
 
-def _run_outcome(spark, source_dir, run):
+def _run_pages(spark, source_dir, run):
+    """The run (default: the greatest run id in the captures) and its pages."""
     caps = t.captures(spark, source_dir)
     run = run if run is not None else funds.latest_run(caps, "run_id")
-    return materialize(records.outcomes(cap.parse_pages(caps, run), run))
+    return run, cap.parse_pages(caps, records.PAGE_FIELDS, run)
+
+
+def _run_outcome(spark, source_dir, run):
+    run, pages = _run_pages(spark, source_dir, run)
+    return materialize(records.outcomes(pages, run))
 
 
 def ticker_outcomes(spark, source_dir, run=None):
@@ -150,9 +164,8 @@ def ticker_outcomes(spark, source_dir, run=None):
 
 def refetch_plan(spark, source_dir, run=None):
     """Pages a run still needs, for the crawler to fetch again."""
-    caps = t.captures(spark, source_dir)
-    run = run if run is not None else funds.latest_run(caps, "run_id")
-    return records.refetch_plan(_run_outcome(spark, source_dir, run), funds.in_run(caps, run, "run_id"))
+    run, pages = _run_pages(spark, source_dir, run)
+    return records.refetch_plan(materialize(records.outcomes(pages, run)), funds.in_run(t.captures(spark, source_dir), run, "run_id"), pages)
 
 
 def company_records(spark, source_dir, run=None):

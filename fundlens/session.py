@@ -71,13 +71,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return kept
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """``df``, computed once, marked for broadcast if it has at most ``max_rows`` rows.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder in the shared scratch space and read back.
 
-    Meant for narrow tables.  Larger ones are left for Spark to join by shuffling.
+    Compressed Parquet costs less disk than a checkpoint, survives lost
+    executors, and readers take only the columns they need.
     """
-    df = materialize(df)
-    return F.broadcast(df) if df.count() <= max_rows else df
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on whatever file system the path names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
 def with_position(

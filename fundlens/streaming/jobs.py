@@ -16,10 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.functions.pages import PARSED_DDL
+from fundlens.functions.pages import parsed_ddl
 from fundlens.functions.values import canonical_kind, parse_date, parse_decimal, parse_integer
 from fundlens.operators import extract
 from fundlens.operators.captures import latest_of, page_kind, parse_captures, url_param
+from fundlens.operators.records import PAGE_FIELDS
 from fundlens.plans import ingest as ing
 from fundlens.session import scratch_path
 from fundlens.sources.tables import CAPTURES, ERRORS, table_path
@@ -139,8 +140,8 @@ def stream_latest_quotes(
     wins when it was fetched last.
     """
     output, ckpt = _folders(spark, "latest-quotes", out_dir, checkpoint)
-    pages = parse_captures(read_stream(spark, source_dir, "captures"))
-    details = extract.with_pairs(pages).select(
+    pages = parse_captures(read_stream(spark, source_dir, "captures"), ("attrs",), ("detail",))
+    details = extract.detail_pages(pages).select(
         "capture_id", "run_id",
         F.timestamp_micros("fetched_us").alias("fetched_at"),
         extract.attribute_map(F.col("attrs")).alias("attrs"),
@@ -213,7 +214,7 @@ def stream_dividend_dedup(
         sink = df.writeStream.format("parquet").outputMode("append").option("path", f"{output}/{name}")
         run_to_end(sink.option("checkpointLocation", f"{ckpt}/{name}").trigger(availableNow=True).start())
 
-    parsed = parse_captures(read_stream(spark, source_dir, "captures"), ("dividend",))
+    parsed = parse_captures(read_stream(spark, source_dir, "captures"), ("dividend_rows",), ("dividend",))
     parsed = parsed.select("capture_id", "run_id", "url", "dividend_rows")
     append(parsed, "pages")
     arrived = spark.readStream.schema(parsed.schema).parquet(f"{output}/pages")
@@ -248,9 +249,9 @@ def stream_ingest(
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = f"{landing}/batch={batch_id}"
         batch.write.mode("overwrite").partitionBy("run_id").parquet(folder)
-        landed = spark.read.schema(f"{PARSED_DDL}, batch long").parquet(landing).drop("batch")
+        landed = spark.read.schema(f"{parsed_ddl(PAGE_FIELDS)}, batch long").parquet(landing).drop("batch")
         # Read back what has landed, so that no page is parsed again.
-        runs = ing.run_ids(spark.read.schema(PARSED_DDL).parquet(folder))
+        runs = ing.run_ids(spark.read.schema(parsed_ddl(PAGE_FIELDS)).parquet(folder))
         for run in runs:
             pages = latest_of(landed.where(F.col("run_id") == F.lit(run)), ["run_id", "url"])
             built = ing.build_from_pages(pages, run)
@@ -260,7 +261,7 @@ def stream_ingest(
                 ing.partition_dir(outcomes, "outcome", run)
             )
 
-    parsed = parse_captures(read_stream(spark, source_dir, "captures"))
+    parsed = parse_captures(read_stream(spark, source_dir, "captures"), PAGE_FIELDS)
     q = (
         parsed.writeStream.foreachBatch(write)
         .option("checkpointLocation", ckpt)

@@ -28,7 +28,7 @@ def _store_rows(spark, store, table):
 def test_every_listing_row_is_stored_or_failed(spark, caps, run, tmp_path):
     store = str(tmp_path / "store")
     result = ing.ingest_run(spark, caps, store, run).collect()
-    listing = extract.listing_rows(cap.parse_pages(caps, run)).count()
+    listing = extract.listing_rows(cap.parse_pages(caps, ("listing",), run)).count()
     assert len(result) == listing
     companies = read_table(spark, store, "empresa").count()
     errors = read_table(spark, store, "errors").count()

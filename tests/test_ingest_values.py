@@ -114,7 +114,7 @@ def caps(spark):
 
 @pytest.fixture(scope="module")
 def outcome(caps):
-    return records.outcomes(cap.parse_pages(caps, RUN), RUN).cache()
+    return records.outcomes(cap.parse_pages(caps, records.PAGE_FIELDS, RUN), RUN).cache()
 
 
 def test_every_column_has_its_own_value(outcome):
@@ -137,9 +137,9 @@ def test_stray_end_tags_close_nothing_outside_their_cell():
 
 
 def test_only_wanted_pages_are_parsed(caps):
-    got = {r.kind for r in cap.parse_pages(caps, kinds=("listing",), reuse=False).collect()}
-    assert got == {"listing"}
-    plan = cap.parse_pages(caps, kinds=("listing",), reuse=False)._jdf.queryExecution().optimizedPlan().toString()
+    parsed = cap.parse_captures(caps, ("listing",), ("listing",))
+    assert {r.kind for r in parsed.collect()} == {"listing"}
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
     # The page's kind is told from its path below the parser.
     assert "Filter" not in plan[: plan.index("MapInArrow")] and "/detalhes.php" in plan[plan.index("MapInArrow") :]
 
@@ -148,7 +148,7 @@ def test_linked_pages_match_whatever_their_path(spark):
     when, link = dt.datetime(2026, 11, 10), '<a class="dh" href="/old/proventos?p=1">x</a>'
     rows = [(1, RUN, f"{HOST}/detalhes.php?papel=A", when, 200, link), (2, RUN, f"{HOST}/old/proventos?p=1", when, 200, "x")]
     caps = spark.createDataFrame(rows, CAPTURES)
-    (row,) = extract.dividend_page_match(cap.parse_pages(caps), cap.latest_captures(caps)).collect()
+    (row,) = extract.dividend_page_match(cap.parse_pages(caps, records.PAGE_FIELDS)).collect()
     assert (row.capture_id, row.dividend_capture_id, row.status) == (1, 2, None)
 
 
@@ -169,7 +169,7 @@ def test_latency(spark):
 
 
 def test_refetch_plan(outcome, caps):
-    got = {(r.kind, r.url.split("/")[-1]): (r.tickers, r.attempts, r.last_status) for r in records.refetch_plan(outcome, caps).collect()}
+    got = {(r.kind, r.url.split("/")[-1]): (r.tickers, r.attempts, r.last_status) for r in records.refetch_plan(outcome, caps, cap.parse_pages(caps, ())).collect()}
     assert got == {
         ("detail", "detalhes.php?papel=NODE3"): (1, 0, None),
         ("detail", "detalhes.php?papel=NOBL3"): (1, 1, 200),

@@ -3,17 +3,13 @@
 from __future__ import annotations
 
 from fundlens.functions.pages import extract_page, last_per_key, pair_cells
-from fundlens.functions.values import canonical_label_text
 
 
 def cell(block, pos, kind, text):
     is_label = "L" in kind
     is_data = "D" in kind
     label = text if is_label else None
-    return {
-        "block": block, "pos": pos, "is_label": is_label, "is_data": is_data,
-        "label": label, "text": text, "key": canonical_label_text(label),
-    }
+    return {"block": block, "pos": pos, "is_label": is_label, "is_data": is_data, "label": label, "text": text}
 
 
 def attrs(cells):
@@ -87,7 +83,7 @@ def test_implied_tbody_and_empty_notice():
     implied = extract_page("dividend", "http://x/proventos.php", '<table id="resultado"><tr><td>a</td></tr></table>')
     assert implied["dividend_rows"] == [["a"]]
     empty = extract_page("dividend", "http://x/proventos.php", '<div class="conteudo">Nenhum provento encontrado</div>')
-    assert empty["dividend_rows"] is None and empty["content"] == "Nenhum provento encontrado"
+    assert empty["dividend_rows"] is None and empty["no_dividends"]
 
 
 def test_listing_rows():

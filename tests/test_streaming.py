@@ -50,7 +50,7 @@ def test_each_dividend_is_emitted_once(spark, sf0001, tmp_path):
     *_, final = _in_two_steps(spark, sf0001, tmp_path / "source", job)
     again = job(str(tmp_path / "source"))
     emitted = spark.read.parquet(f"{out}/output/emitted")
-    pages = parse_pages(captures(spark, sf0001), kinds=("dividend",))
+    pages = parse_pages(captures(spark, sf0001), ("dividend_rows",), kinds=("dividend",))
     want = jobs.page_dividends(pages).groupBy(*jobs.DIVIDEND_KEY).agg(F.min("capture_id").alias("first_capture"))
     assert _rows(final) == _rows(again) == _rows(want)
     assert emitted.count() == emitted.distinct().count() >= want.count() > 0
