@@ -6,10 +6,12 @@ pointing at an asset id.  The stored ``fii``/``rendimento`` tables have this
 shape, and :mod:`fundlens.operators.adapter` presents crawled companies and
 dividends in it, so every report runs on both.
 
-Plans aggregate payments per snapshot before anything else, also where one run
-is asked for: the payment table is by far the largest and one snapshot may hold
-a tenth of it, so the partial aggregate collapses that hot key before any
-shuffle, and the join that follows is one row per asset.
+The payment table is by far the largest, and one snapshot may hold a tenth of
+it.  Reports on one run first drop other runs' payments where they lie; what is
+left is summed per snapshot, so the partial aggregate collapses that hot key
+before any shuffle, and the join that follows is one row per asset.  The sums
+can also be kept and added to as payments arrive (``plans.totals``), so that a
+report reads only those of its run.
 """
 
 from __future__ import annotations
@@ -47,6 +49,39 @@ def in_run(df: DataFrame, run: str | None, column: str = "codigoexec") -> DataFr
     return df.where(F.col(column) == F.lit(run))
 
 
+def of_snapshots(payments: DataFrame, assets: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """The payments of ``assets``, dropped where they lie.
+
+    The assets' ids are sent to the payments if there are at most ``most``;
+    beyond that all payments pass, and the aggregation that follows leaves one
+    row of each snapshot for the join with the assets to drop.
+    """
+    ids = assets.select(F.col("id").alias("fii"))
+    if ids.limit(most + 1).count() > most:
+        return payments
+    return payments.join(F.broadcast(ids), "fii", "left_semi")
+
+
+def payment_totals(payments: DataFrame) -> DataFrame:
+    """Per snapshot (``fii``) what its metrics are made of; totals of parts add up with :func:`added_totals`."""
+    return payments.groupBy("fii").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("rendimento").alias("n_paid"),
+        F.sum("rendimento").alias("total"),
+        F.max("rendimento").alias("highest"),
+        F.min("rendimento").alias("lowest"),
+        F.max("dtpagamento").alias("mdtpgto"),
+    )
+
+
+def added_totals(parts: DataFrame) -> DataFrame:
+    """Totals of several parts of the payments as one row per snapshot."""
+    return parts.groupBy("fii").agg(
+        *[F.sum(c).alias(c) for c in ("n", "n_paid", "total")],
+        F.max("highest").alias("highest"), F.min("lowest").alias("lowest"), F.max("mdtpgto").alias("mdtpgto"),
+    )
+
+
 def payment_metrics(assets: DataFrame, payments: DataFrame) -> DataFrame:
     """Per asset with payments: n, dya, ma, mi and mdtpgto over all its payments.
 
@@ -54,25 +89,21 @@ def payment_metrics(assets: DataFrame, payments: DataFrame) -> DataFrame:
     ma = (max - mean) / mean and mi = (mean - min) / mean, null when the mean
     is 0; mdtpgto = latest payment date.  Nothing is annualised.
     """
-    per_asset = payments.groupBy("fii").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("rendimento").alias("_sum"),
-        F.avg("rendimento").alias("_mean"),
-        F.max("rendimento").alias("_max"),
-        F.min("rendimento").alias("_min"),
-        F.max("dtpagamento").alias("mdtpgto"),
-    )
-    priced = assets.select("id", "cotacao").join(
-        per_asset, assets["id"] == per_asset["fii"], "inner"
-    )
+    return metrics_of_totals(assets, payment_totals(payments))
+
+
+def metrics_of_totals(assets: DataFrame, totals: DataFrame) -> DataFrame:
+    """As :func:`payment_metrics`, from payment totals."""
+    priced = assets.select("id", "cotacao").join(totals, assets["id"] == totals["fii"], "inner")
+    mean = F.col("total") / F.col("n_paid")
     price_ok = F.col("cotacao").isNotNull() & (F.col("cotacao") != 0)
-    mean_ok = F.col("_mean") != 0
+    mean_ok = (F.col("n_paid") > 0) & (mean != 0)
     return priced.select(
         "id",
         "n",
-        F.when(price_ok, F.lit(100.0) * (F.col("_sum") / F.col("cotacao"))).alias("dya"),
-        F.when(mean_ok, (F.col("_max") - F.col("_mean")) / F.col("_mean")).alias("ma"),
-        F.when(mean_ok, (F.col("_mean") - F.col("_min")) / F.col("_mean")).alias("mi"),
+        F.when(price_ok, F.lit(100.0) * (F.col("total") / F.col("cotacao"))).alias("dya"),
+        F.when(mean_ok, (F.col("highest") - mean) / mean).alias("ma"),
+        F.when(mean_ok, (mean - F.col("lowest")) / mean).alias("mi"),
         "mdtpgto",
     )
 
@@ -134,7 +165,7 @@ def _screen_rows(
     as_of = as_of if as_of is not None else as_of_default(run)
     a = in_run(assets, run)
     if metrics is None:
-        metrics = payment_metrics(a, payments)
+        metrics = payment_metrics(a, of_snapshots(payments, a))
     rows = a.join(metrics, "id", "left")
     conds = screen_conditions(
         F.lit(as_of).cast("date"), min_yield, max_spread, months, exclude_tipo, exclude_subtipo
@@ -300,7 +331,7 @@ def subtype_summary(
     run = run if run is not None else latest_run(assets)
     a = in_run(assets, run)
     if metrics is None:
-        metrics = payment_metrics(a, payments)
+        metrics = payment_metrics(a, of_snapshots(payments, a))
     rows = a.join(metrics.select("id", "dya"), "id", "left")
     groups = rows.groupBy("tipo", "subtipo").agg(
         F.count(F.lit(1)).alias("c"),
@@ -348,7 +379,7 @@ def trailing_yield(assets: DataFrame, payments: DataFrame, as_of=None) -> DataFr
     a = in_run(assets, run).where(F.col("cotacao") > 0)
     day = F.lit(as_of).cast("date")
     window = (F.col("dtpagamento") > F.add_months(day, -12)) & (F.col("dtpagamento") <= day)
-    per_asset = payments.where(window).groupBy("fii").agg(
+    per_asset = of_snapshots(payments, a).where(window).groupBy("fii").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rendimento").alias("ttm")
     )
     out = a.join(per_asset, a["id"] == per_asset["fii"], "inner")
@@ -361,7 +392,7 @@ def trailing_yield(assets: DataFrame, payments: DataFrame, as_of=None) -> DataFr
 def yield_gap(assets: DataFrame, payments: DataFrame) -> DataFrame:
     """Quoted yield against the yield computed from stored payments."""
     a = latest_run_assets(assets)
-    m = payment_metrics(a, payments)
+    m = payment_metrics(a, of_snapshots(payments, a))
     rows = a.join(m, "id").where(F.col("dy").isNotNull() & F.col("dya").isNotNull())
     return rows.select(
         "id", "codigo", "dy", "dya",
@@ -474,6 +505,7 @@ def report_bundle(
     exclude_tipo=DEFAULT_EXCLUDE_TIPO,
     exclude_subtipo=DEFAULT_EXCLUDE_SUBTIPO,
     out_dir: str | None = None,
+    metrics: DataFrame | None = None,
 ) -> DataFrame:
     """Error digest, subtype summary and income screen, pinned to one run.
 
@@ -483,7 +515,7 @@ def report_bundle(
     """
     run = run if run is not None else latest_run(assets)
     a = in_run(assets, run)
-    metrics = materialize(payment_metrics(a, payments))
+    metrics = materialize(payment_metrics(a, of_snapshots(payments, a)) if metrics is None else metrics)
     parts = {
         "errors": error_digest(errors, run),
         "subtypes": subtype_summary(assets, payments, run, metrics=metrics),

@@ -2,9 +2,9 @@
 
 A *distinct dividend* is (ticker, dtpgto, valor, tipo, qntacoes), where the
 ticker is the ``papel`` of the company row a stored dividend points at.  Each
-run stores a company's whole visible history again, so these jobs first
-collapse the store to distinct dividends per company run (map-side partial
-aggregation), then compare runs.
+run stores a company's whole visible history again, and a page may repeat a
+dividend, so these jobs first collapse the store to distinct dividends per
+company row, then join companies and compare runs.
 
 *Consecutive runs* of a ticker are the runs where it has company rows, in run
 id text order; when a run holds several rows of a ticker, the greatest id is
@@ -25,31 +25,24 @@ DIVIDEND_KEY = ["papel", "dtpgto", "valor", "tipo", "qntacoes"]
 
 
 def carried_dividends(empresa: DataFrame, provento: DataFrame) -> DataFrame:
-    """Stored dividends with their company's ticker and run.
+    """Distinct dividends of each company row, with its ticker and run and the number of copies.
 
-    ``(company_id, codigoexec, papel, dtpgto, valor, tipo, qntacoes)``;
+    ``(company_id, codigoexec, papel, dtpgto, valor, tipo, qntacoes, copies)``;
     dividends whose company id is missing are dropped.
     """
-    companies = empresa.select(
-        F.col("id").alias("company_id"), F.col("codigoexec").alias("run"), "papel"
-    )
-    divs = provento.select(
-        F.col("papel").alias("company_id"), "dtpgto", "valor", "tipo", "qntacoes"
-    )
-    return divs.join(companies, "company_id").select(
-        "company_id", F.col("run").alias("codigoexec"), *DIVIDEND_KEY
+    companies = empresa.select(F.col("id").alias("company_id"), "codigoexec", "papel")
+    divs = provento.groupBy(F.col("papel").alias("company_id"), "dtpgto", "valor", "tipo", "qntacoes").agg(
+        F.count(F.lit(1)).alias("copies")
     )
+    return divs.join(companies, "company_id").select("company_id", "codigoexec", *DIVIDEND_KEY, "copies")
 
 
 def dividend_history(empresa: DataFrame, provento: DataFrame) -> DataFrame:
-    copies = carried_dividends(empresa, provento).groupBy(
-        *DIVIDEND_KEY, "company_id", "codigoexec"
-    ).agg(F.count(F.lit(1)).alias("_copies"))
-    return copies.groupBy(*DIVIDEND_KEY).agg(
+    return carried_dividends(empresa, provento).groupBy(*DIVIDEND_KEY).agg(
         F.min("codigoexec").alias("first_run"),
         F.max("codigoexec").alias("last_run"),
         F.count_distinct("codigoexec").alias("n_runs"),
-        F.max("_copies").alias("max_copies"),
+        F.max("copies").alias("max_copies"),
     )
 
 
@@ -154,26 +147,19 @@ def sector_migration(empresa: DataFrame) -> DataFrame:
 
 
 def total_return(empresa: DataFrame, provento: DataFrame) -> DataFrame:
-    """Price change plus per-share dividends paid between consecutive runs."""
+    """Price change plus per-share dividends paid between consecutive runs.
+
+    A dividend belongs to the first run of its ticker on or after its date, so
+    each finds its interval in its ticker's own short list of runs.
+    """
     pairs = consecutive_rows(empresa, ["cotacao"])
-    divs = (
-        carried_dividends(empresa, provento)
-        .where(F.col("qntacoes") > 0)
-        .select(*DIVIDEND_KEY)
-        .distinct()
-        .select("papel", "dtpgto", (F.col("valor") / F.col("qntacoes")).alias("_ps"))
-    )
-    within = (F.col("dtpgto") > run_date(F.col("run_from"))) & (
-        F.col("dtpgto") <= run_date(F.col("run_to"))
-    )
-    paid = (
-        pairs.select("papel", "run_from", "run_to")
-        .join(divs, "papel")
-        .where(within)
-        .groupBy("papel", "run_from", "run_to")
-        .agg(F.sum("_ps").alias("divs"))
+    divs = carried_dividends(empresa, provento).where(F.col("qntacoes") > 0).select(*DIVIDEND_KEY).distinct()
+    runs = empresa.groupBy("papel").agg(F.sort_array(F.collect_set("codigoexec")).alias("runs"))
+    run_to = F.get(F.filter("runs", lambda run: run_date(run) >= F.col("dtpgto")), F.lit(0))
+    paid = divs.join(runs, "papel").groupBy("papel", run_to.alias("run_to")).agg(
+        F.sum(F.col("valor") / F.col("qntacoes")).alias("divs")
     )
-    out = pairs.join(paid, ["papel", "run_from", "run_to"], "left").withColumn(
+    out = pairs.join(paid, ["papel", "run_to"], "left").withColumn(
         "divs", F.coalesce(F.col("divs"), F.lit(0.0))
     )
     return out.select(

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from fundlens.functions.values import canonical_kind, parse_date, parse_decimal, parse_integer
 from fundlens.operators import extract
 from fundlens.operators.captures import page_kind
+from fundlens.session import materialize
 from fundlens.sources.layout import COMPANY_FIELDS, COMPANY_REQUIRED, DATE_KEYS, DECIMAL_KEYS, INTEGER_KEYS
 
 
@@ -39,11 +40,28 @@ def row_key(table: str, *cols: Column | str) -> Column:
     """Stable 64-bit id of a built row: a hash of the table name and its source position.
 
     The same captures give the same ids whatever the partitioning, row order
-    or number of runs ingested.  Uniqueness is checked before writing.
+    or number of runs ingested.
     """
     return F.xxhash64(F.lit(table), *[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
+def distinct_ids(rows: DataFrame, table: str, position: list[str]) -> DataFrame:
+    """``rows`` (``codigoexec``, ``id``, ``position``) with new ids for those that share one by chance.
+
+    Of the rows of a run that share an id the first by position keeps it, and
+    the others get a hash of their position and the number of the attempt, so
+    the same rows get the same ids on every rerun.
+    """
+    place, attempt = F.struct(*position), 1
+    while True:
+        sharing = rows.groupBy("codigoexec", "id").agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        if sharing.isEmpty():
+            return rows
+        again = F.when(place > F.col("_first"), row_key(f"{table} {attempt}", "codigoexec", *position)).otherwise(F.col("id"))
+        rows = materialize(rows.join(sharing, ["codigoexec", "id"], "left").withColumn("id", again).select(rows.columns))
+        attempt += 1
+
+
 def _dividend_cells(rows: Column) -> Column:
     """Typed dividend rows (with per-cell malformed flags) from raw cell arrays."""
 
@@ -233,23 +251,27 @@ def dividend_records(outcome: DataFrame) -> DataFrame:
     )
 
 
-def dividend_rows_to_store(dividends: DataFrame) -> DataFrame:
-    """Dividend records in the stored layout, keyed by source position."""
-    return dividends.select(
-        row_key("provento", "codigoexec", "list_url", "row_pos", "div_pos").alias("id"),
-        "papel", "dtpgto", "valor", "tipo", "qntacoes", "codigoexec",
-    )
+def with_distinct_companies(outcome: DataFrame) -> DataFrame:
+    """The outcome with companies' ids made distinct, for their dividends to refer to."""
+    keyed = distinct_ids(outcome.withColumn("id", F.col("company.id")), "empresa", ["list_url", "row_pos"])
+    return keyed.withColumn("company", F.col("company").withField("id", F.col("id"))).drop("id")
+
+
+def keyed_dividends(outcome: DataFrame) -> DataFrame:
+    """Dividend records with an ``id``, keyed by source position."""
+    position = ["list_url", "row_pos", "div_pos"]
+    rows = dividend_records(outcome).withColumn("id", row_key("provento", "codigoexec", *position))
+    return distinct_ids(rows, "provento", position)
 
 
-def error_rows_to_store(outcome: DataFrame) -> DataFrame:
-    failed = outcome.where(F.col("msg").isNotNull())
-    return failed.select(
-        row_key("errors", "codigoexec", "list_url", "row_pos").alias("id"),
-        "codigoexec",
-        F.coalesce(F.col("papel"), F.lit("")).alias("papel"),
-        "msg",
-        "detail",
+def keyed_errors(outcome: DataFrame) -> DataFrame:
+    """One row with an ``id`` per failed listing row."""
+    position = ["list_url", "row_pos"]
+    failed = outcome.where(F.col("msg").isNotNull()).select(
+        row_key("errors", "codigoexec", *position).alias("id"), "codigoexec", *position,
+        F.coalesce(F.col("papel"), F.lit("")).alias("papel"), "msg", "detail",
     )
+    return distinct_ids(failed, "errors", position)
 
 
 def run_outcome_rows(outcome: DataFrame) -> DataFrame:

@@ -1,23 +1,16 @@
-"""Ingest crawl runs from captured pages into the run-partitioned store.
+"""Ingest crawl runs from captured pages into the store of companies, dividends and errors.
 
-The store is a folder holding three Parquet tables partitioned by run,
-``empresa.parquet``, ``provento.parquet`` and ``errors.parquet``
-(``<store>/<table>.parquet/codigoexec=<run>/``), readable with
-:func:`fundlens.sources.tables.read_table`.
+One ingest, of one run or of many:
 
-One ingest of a run:
-
-1. parse the run's pages once (filter pushed to the scan) and materialise;
+1. parse the runs' pages once (filter pushed to the scan) and store the fields;
 2. build the outcome of every listing row and materialise it, so the three
-   sinks and the returned rows come from one computation;
-3. check keys: ids unique per table, every dividend's company id present;
-4. replace the run's partition of ``provento`` and ``errors``, then
-   ``empresa`` last -- the company table defines which runs exist, so a
-   reader never sees a run's companies without its dividends.
-
-Ids are hashes of the run and the row's source position, so a rerun writes
-identical rows and replacing the partition makes it idempotent; other runs'
-partitions are never touched.
+   tables and the returned rows come from one computation;
+3. give every row an id and check that each dividend's company is there;
+4. write the runs' rows of all three tables to a new version, each table in
+   one job, and commit it (see :mod:`fundlens.sources.store`).
+
+Ids are hashes of the run and the row's source position, so a rerun stores
+identical rows; other runs are never touched.
 """
 
 from __future__ import annotations
@@ -28,97 +21,90 @@ from pyspark.sql import functions as F
 from fundlens.operators import records
 from fundlens.operators.captures import parse_pages
 from fundlens.operators.funds import latest_run
-from fundlens.session import materialize, path_exists, scratch_path
+from fundlens.session import materialize, scratch_path
+from fundlens.sources import store as versions
 from fundlens.sources.layout import COMPANY_COLUMNS
+from fundlens.sources.tables import read_table
 from fundlens.sources.tables import captures as read_captures
-from fundlens.sources.tables import table_path
 
-OUTCOME_COLUMNS = ["codigoexec", "list_url", "row_pos", "papel", "msg", "n_companies", "n_dividends"]
+# Dividends and errors are written before companies.
 STORED_COLUMNS = {
-    "empresa": COMPANY_COLUMNS,
     "provento": ["id", "papel", "dtpgto", "valor", "tipo", "qntacoes", "codigoexec"],
     "errors": ["id", "codigoexec", "papel", "msg", "detail"],
+    "empresa": COMPANY_COLUMNS,
 }
 
-# Characters Spark escapes in partition folder names (plus control characters).
-_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
-
 
 class KeyCheckError(RuntimeError):
-    """Raised before writing when built rows would break the store's keys."""
+    """Raised when built rows would break the store's keys; their runs are not written."""
 
 
-def partition_dir(store: str, table: str, run: str) -> str:
-    """The folder of one run's partition, named the way Spark names it."""
-    name = "".join(
-        f"%{ord(ch):02X}" if (ch in _ESCAPED or ord(ch) < 0x20) else ch for ch in run
-    )
-    return f"{table_path(store, table)}/codigoexec={name}"
-
-
-def build_runs(
-    spark: SparkSession, captures: DataFrame, run: str | None = None
-) -> dict[str, DataFrame]:
-    """Outcome, company, dividend and error rows of one run, or of every run.
-
-    Pages are parsed once and the outcome is materialised, so the sinks and
-    the returned rows all read one computation.
-    """
+def build_runs(captures: DataFrame, run: str | None = None) -> dict[str, DataFrame]:
+    """Outcome, company, dividend and error rows of one run, or of every run."""
     return build_from_pages(parse_pages(captures, records.PAGE_FIELDS, run), run)
 
 
 def build_from_pages(pages: DataFrame, run: str | None = None) -> dict[str, DataFrame]:
-    """As :func:`build_runs`, from already parsed pages."""
-    outcome = materialize(records.outcomes(pages, run))
-    dividends = records.dividend_records(outcome)
+    """As :func:`build_runs`, from already parsed pages.
+
+    The outcome is materialised, so the tables and the returned rows all read
+    one computation.
+    """
+    outcome = records.with_distinct_companies(materialize(records.outcomes(pages, run)))
     return {
-        "outcome": outcome,
-        "result": records.run_outcome_rows(outcome),
+        "outcome": records.run_outcome_rows(outcome),
+        "companies": outcome.where(F.col("msg").isNull()),
         "empresa": records.company_records(outcome).select(*COMPANY_COLUMNS),
-        "provento": records.dividend_rows_to_store(dividends),
-        "errors": records.error_rows_to_store(outcome),
-        "dividend_records": dividends,
+        "provento": records.keyed_dividends(outcome),
+        "errors": records.keyed_errors(outcome),
     }
 
 
-def build_run(spark: SparkSession, captures: DataFrame, run: str) -> dict[str, DataFrame]:
-    return build_runs(spark, captures, run)
+def only_runs(built: dict[str, DataFrame], runs: list[str]) -> dict[str, DataFrame]:
+    return {k: v.where(F.col("codigoexec").isin(runs)) for k, v in built.items()}
 
 
-def only_run(built: dict[str, DataFrame], run: str) -> dict[str, DataFrame]:
-    return {k: v.where(F.col("codigoexec") == F.lit(run)) for k, v in built.items()}
+def key_problems(built: dict[str, DataFrame]) -> DataFrame:
+    """(codigoexec, table_name, id) of repeated ids within a run and of dividends whose company is not built."""
+    found = []
+    for table in STORED_COLUMNS:
+        counts = built[table].groupBy("codigoexec", "id").count().where(F.col("count") > 1)
+        found.append(counts.select("codigoexec", F.lit(table).alias("table_name"), "id"))
+    companies = built["empresa"].select("codigoexec", F.col("id").alias("papel"))
+    orphans = built["provento"].join(companies, ["codigoexec", "papel"], "left_anti")
+    return found[0].union(found[1]).union(found[2]).union(orphans.select("codigoexec", F.lit("orphan_dividend"), "id"))
 
 
-def key_problems(built: dict[str, DataFrame]) -> DataFrame:
-    """Duplicate ids per table and dividends whose company id is not built."""
-    dup = None
-    for table in ("empresa", "provento", "errors"):
-        d = (
-            built[table].groupBy("id").count().where(F.col("count") > 1)
-            .select(F.lit(table).alias("table_name"), "id")
-        )
-        dup = d if dup is None else dup.unionByName(d)
-    orphans = (
-        built["provento"].join(
-            built["empresa"].select(F.col("id").alias("papel")), "papel", "left_anti"
-        ).select(F.lit("orphan_dividend").alias("table_name"), "id")
-    )
-    return dup.unionByName(orphans)
-
-
-def check_keys(built: dict[str, DataFrame]) -> None:
-    problems = key_problems(built).limit(5).collect()
-    if problems:
-        raise KeyCheckError(f"key check failed before writing: {problems}")
-
-
-def write_run(built: dict[str, DataFrame], store: str, run: str) -> None:
-    """Replace ``run``'s partition of each table; dividends and errors first."""
-    for table in ("provento", "errors", "empresa"):
-        cols = [c for c in STORED_COLUMNS[table] if c != "codigoexec"]
-        built[table].select(*cols).write.mode("overwrite").parquet(
-            partition_dir(store, table, run)
-        )
+def stored_rows(built: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {table: built[table].select(*columns) for table, columns in STORED_COLUMNS.items()}
+
+
+def write_runs(built: dict[str, DataFrame], store: str, runs: list[str]) -> None:
+    """Checks the keys of the built rows and puts them in place of what ``store`` holds of ``runs``.
+
+    All runs are written in one job per table.  Runs with unsound keys are set
+    aside; if the job fails, runs are written one by one, so that one that
+    cannot be written does not keep the others out.  Either way the failed
+    runs are named in the error that is raised at the end.
+    """
+    failed = {r.codigoexec: KeyCheckError("unsound keys") for r in key_problems(built).select("codigoexec").distinct().collect()}
+    sound = [run for run in runs if run not in failed]
+    try:
+        if sound:
+            versions.replace_runs(stored_rows(only_runs(built, sound) if failed else built), store, sound)
+    except Exception as error:
+        if len(runs) == 1:
+            raise
+        for run in sound:
+            try:
+                versions.replace_runs(stored_rows(only_runs(built, [run])), store, [run])
+            except Exception as own:
+                failed[run] = own
+        if not failed:
+            return
+        raise KeyCheckError(f"runs not written: {sorted(failed)}") from error
+    if failed:
+        raise KeyCheckError(f"runs not written: {sorted(failed)}")
 
 
 def ingest_run(
@@ -130,10 +116,9 @@ def ingest_run(
     msg, n_companies, n_dividends.
     """
     run = run if run is not None else latest_run(captures, "run_id")
-    built = build_run(spark, captures, run)
-    check_keys(built)
-    write_run(built, store, run)
-    return built["result"]
+    built = build_runs(captures, run)
+    write_runs(built, store, [run])
+    return built["outcome"]
 
 
 def ingest_run_query(
@@ -155,18 +140,14 @@ def run_ids(captures: DataFrame) -> list[str]:
 def ingest_backfill(spark: SparkSession, captures: DataFrame, store: str) -> DataFrame:
     """Ingest every run present in the captures, each into its own partition.
 
-    All runs are built in one pass; each run is then checked and written on
-    its own, so a failure leaves the runs before it written and the failed
-    run can be redone alone with :func:`ingest_run`.  A capture belongs to
-    the run its ``run_id`` names, however late it came.
+    A run that cannot be written leaves the others written and can be redone
+    alone with :func:`ingest_run`; the error raised at the end names it.  A
+    capture belongs to the run its ``run_id`` names, however late it came, and
+    runs without a usable listing are stored too, as empty ones.
     """
-    built = build_runs(spark, captures)
-    # Runs without a usable listing are written too, as empty ones, in place of what was stored.
-    for run in run_ids(captures):
-        one = only_run(built, run)
-        check_keys(one)
-        write_run(one, store, run)
-    return built["result"]
+    built = build_runs(captures)
+    write_runs(built, store, run_ids(captures))
+    return built["outcome"]
 
 
 def ingest_backfill_query(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
@@ -174,19 +155,8 @@ def ingest_backfill_query(spark: SparkSession, source_dir: str, store: str | Non
     return ingest_backfill(spark, read_captures(spark, source_dir), store)
 
 
-def stored_run(spark: SparkSession, store: str, table: str, run: str) -> DataFrame | None:
-    """The rows a store holds for one run, or None when the partition is absent."""
-    path = partition_dir(store, table, run)
-    return spark.read.parquet(path) if path_exists(spark, path) else None
-
-
-def _same_rows(have: DataFrame | None, want: DataFrame, cols: list[str]) -> bool:
-    """True when the stored partition holds exactly the wanted rows."""
-    if have is None:
-        return False
-    have = have.select(*cols)
-    want = want.select(*cols)
-    return have.exceptAll(want).limit(1).count() == 0 and want.exceptAll(have).limit(1).count() == 0
+def _same_rows(have: DataFrame, want: DataFrame) -> bool:
+    return have.exceptAll(want).isEmpty() and want.exceptAll(have).isEmpty()
 
 
 def ingest_resume(
@@ -194,23 +164,18 @@ def ingest_resume(
 ) -> DataFrame:
     """Finish an ingest of ``run`` that stopped midway.
 
-    Whatever the stopped ingest wrote for the run is compared with the rows
-    one uninterrupted ingest produces; each table whose partition differs is
-    replaced (dividends and errors before companies).  Other runs are never
-    touched, and resuming a complete run writes nothing.
+    What a stopped ingest wrote was never committed, so readers still see the
+    run as it was.  If the store's rows of the run differ from those that an
+    uninterrupted ingest gives, they are replaced in one commit; resuming a
+    complete run writes nothing.  Other runs are never touched.
     """
     run = run if run is not None else latest_run(captures, "run_id")
-    built = build_run(spark, captures, run)
-    check_keys(built)
-    stale = []
-    for table in ("provento", "errors", "empresa"):
-        cols = [c for c in STORED_COLUMNS[table] if c != "codigoexec"]
-        if not _same_rows(stored_run(spark, store, table, run), built[table], cols):
-            stale.append(table)
-    if "provento" in stale or "errors" in stale:
-        # Companies are written last; a rewrite below them rewrites them too.
-        stale = [t for t in ("provento", "errors", "empresa") if t in stale or t == "empresa"]
-    for table in stale:
-        cols = [c for c in STORED_COLUMNS[table] if c != "codigoexec"]
-        built[table].select(*cols).write.mode("overwrite").parquet(partition_dir(store, table, run))
-    return built["result"]
+    built = build_runs(captures, run)
+    complete = run in versions.current_versions(spark, store)
+    for table, rows in stored_rows(built).items():
+        if complete:
+            have = read_table(spark, store, table).where(F.col("codigoexec") == F.lit(run))
+            complete = _same_rows(have, rows.select(have.columns))
+    if not complete:
+        write_runs(built, store, [run])
+    return built["outcome"]

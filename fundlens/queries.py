@@ -12,10 +12,12 @@ lazy.  Parameters default to the documented values.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundlens.operators import adapter, analytics, extract, funds, history, quality, records
 from fundlens.operators import captures as cap
 from fundlens.plans import ingest as ing
+from fundlens.plans.totals import run_metrics, update_payment_totals
 from fundlens.session import materialize, scratch_path
 from fundlens.sources import tables as t
 
@@ -190,24 +192,14 @@ def ingest_backfill(spark, source_dir, store=None):
 
 def stable_row_keys(spark, source_dir):
     """The 64-bit id of every company, dividend and error row built from the captures."""
-    built = ing.build_runs(spark, t.captures(spark, source_dir))
-    from pyspark.sql import functions as F
-
-    src = ["codigoexec", "list_url", "row_pos"]
-    companies = built["outcome"].where(F.col("msg").isNull()).select(
-        F.lit("empresa").alias("table_name"), *src,
-        F.lit(None).cast("int").alias("div_pos"), F.col("company.id").alias("id"),
-    )
-    dividends = built["dividend_records"].select(
-        F.lit("provento").alias("table_name"), *src, "div_pos",
-        records.row_key("provento", "codigoexec", "list_url", "row_pos", "div_pos").alias("id"),
-    )
-    errors = built["outcome"].where(F.col("msg").isNotNull()).select(
-        F.lit("errors").alias("table_name"), *src,
-        F.lit(None).cast("int").alias("div_pos"),
-        records.row_key("errors", "codigoexec", "list_url", "row_pos").alias("id"),
+    built = ing.build_runs(t.captures(spark, source_dir))
+    none = F.lit(None).cast("int")
+    rows = lambda table, df, pos, row_id: df.select(
+        F.lit(table).alias("table_name"), "codigoexec", "list_url", "row_pos", pos.alias("div_pos"), row_id.alias("id")
     )
-    return companies.unionByName(dividends).unionByName(errors)
+    companies = rows("empresa", built["companies"], none, F.col("company.id"))
+    dividends = rows("provento", built["provento"], F.col("div_pos"), F.col("id"))
+    return companies.union(dividends).union(rows("errors", built["errors"], none, F.col("id")))
 
 
 # Fund reports -------------------------------------------------------------
@@ -222,9 +214,19 @@ def payment_metrics(spark, source_dir):
     return funds.payment_metrics(t.fii(spark, source_dir), t.rendimento(spark, source_dir))
 
 
-def income_screen(spark, source_dir, **params):
+def _stored_metrics(spark, source_dir, totals_dir, run):
+    """The run (default: the latest) and, with ``totals_dir``, its payment metrics from the totals kept there."""
+    run = run if run is not None else funds.latest_run(t.fii(spark, source_dir))
+    if totals_dir is None or run is None:
+        return {"run": run}
+    totals = update_payment_totals(spark, source_dir, totals_dir)
+    return {"run": run, "metrics": run_metrics(t.fii(spark, source_dir), totals, run)}
+
+
+def income_screen(spark, source_dir, run=None, totals_dir=None, **params):
     """Latest-run funds with high, steady, recent payouts, cheapest first."""
-    return funds.income_screen(t.fii(spark, source_dir), t.rendimento(spark, source_dir), **params)
+    stored = _stored_metrics(spark, source_dir, totals_dir, run)
+    return funds.income_screen(t.fii(spark, source_dir), t.rendimento(spark, source_dir), **stored, **params)
 
 
 def screen_funnel(spark, source_dir, **params):
@@ -242,9 +244,10 @@ def screen_backtest(spark, source_dir, **params):
     return funds.screen_backtest(t.fii(spark, source_dir), t.rendimento(spark, source_dir), **params)
 
 
-def subtype_summary(spark, source_dir, run=None):
+def subtype_summary(spark, source_dir, run=None, totals_dir=None):
     """Per type and subtype of the latest run: count and mean yields and price to book."""
-    return funds.subtype_summary(t.fii(spark, source_dir), t.rendimento(spark, source_dir), run)
+    stored = _stored_metrics(spark, source_dir, totals_dir, run)
+    return funds.subtype_summary(t.fii(spark, source_dir), t.rendimento(spark, source_dir), **stored)
 
 
 def type_counts(spark, source_dir, run=None):
@@ -258,12 +261,12 @@ def error_digest(spark, source_dir, run=None):
     return funds.error_digest(t.errors(spark, source_dir), run)
 
 
-def report_bundle(spark, source_dir, out_dir=None, **params):
+def report_bundle(spark, source_dir, out_dir=None, run=None, totals_dir=None, **params):
     """Error digest, subtype summary and income screen pinned to one run, each written to its own folder."""
     out_dir = out_dir or scratch_path(spark, "reports")
     return funds.report_bundle(
         t.fii(spark, source_dir), t.rendimento(spark, source_dir), t.errors(spark, source_dir),
-        out_dir=out_dir, **params,
+        out_dir=out_dir, **_stored_metrics(spark, source_dir, totals_dir, run), **params,
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fundlens.sources.layout import company_schema, struct_of
+from fundlens.sources.store import current_versions, is_current, is_store
 
 CAPTURES = struct_of(
     "capture_id bigint, run_id string, url string, fetched_at timestamp, "
@@ -28,7 +29,15 @@ FII = struct_of(
 )
 RENDIMENTO = struct_of("fii bigint, dtpagamento date, rendimento double")
 
+OUTCOME = struct_of(
+    "codigoexec string, list_url string, row_pos int, papel string, msg string, n_companies int, n_dividends int"
+)
+
+#: Tables that the ingest jobs write.
+STORED = ("provento", "errors", "empresa", "outcome")
+
 SCHEMAS: dict[str, T.StructType] = {
+    "outcome": OUTCOME,
     "captures": CAPTURES,
     "empresa": EMPRESA,
     "provento": PROVENTO,
@@ -46,13 +55,14 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``source_dir`` with its declared schema.
 
     ``source_dir`` holds one Parquet file or folder per table
-    (``<dir>/<name>.parquet``); stored tables written by the ingest jobs are
-    folders partitioned by run, which Spark reads the same way.  Columns come
-    back in declared order.
+    (``<dir>/<name>.parquet``), or is a store that the ingest jobs wrote, of
+    which each run's current rows are read.  Columns come back in declared order.
     """
-    schema = SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(table_path(source_dir, name))
-    return df.select(*schema.fieldNames())
+    schema, path = SCHEMAS[name], table_path(source_dir, name)
+    if name in STORED and is_store(spark, source_dir):
+        versioned = T.StructType([*schema.fields, T.StructField("version", T.StringType())])
+        return spark.read.schema(versioned).parquet(path).where(is_current(current_versions(spark, source_dir))).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def captures(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from fundlens.functions.pages import parsed_ddl
 from fundlens.functions.values import canonical_kind, parse_date, parse_decimal, parse_integer
 from fundlens.operators import extract
-from fundlens.operators.captures import latest_of, page_kind, parse_captures, url_param
+from fundlens.operators.captures import latest_of, latest_pages, page_kind, parse_captures, url_param
 from fundlens.operators.records import PAGE_FIELDS
 from fundlens.plans import ingest as ing
 from fundlens.session import scratch_path
-from fundlens.sources.tables import CAPTURES, ERRORS, table_path
+from fundlens.sources.store import replace_runs
+from fundlens.sources.tables import SCHEMAS, read_table, table_path
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -32,8 +33,7 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, max_files: int
     A table stored as a folder is streamed as that folder; a table stored as
     a single file is streamed from its folder, filtered to that file name.
     """
-    schema = {"captures": CAPTURES, "errors": ERRORS}[name]
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = table_path(source_dir, name)
@@ -234,43 +234,32 @@ def stream_ingest(
 
     Every micro-batch is parsed once and its pages appended to a landing
     table under the batch id.  The runs the batch touches are then rebuilt
-    from all landed pages of those runs and their store partitions replaced,
-    so a capture arriving after its run was first written (a retried page,
-    a late fetch) updates that run.  Outcome rows are kept per run the same
-    way.  Replaying a batch after a restart rewrites the same landing folder
-    and the same partitions, so nothing is counted twice.
+    from all landed pages of those runs and replaced in one commit, together
+    with the outcome of their listing rows, so a capture arriving after its run
+    was first written (a retried page, a late fetch) updates that run.
+    Replaying a batch after a restart rewrites the same landing folder and
+    replaces the same runs, so nothing is counted twice.
     """
     base = out_dir or scratch_path(spark, "stream-ingest")
     store = store or f"{base}/store"
     landing = f"{base}/pages"
-    outcomes = f"{base}/outcomes"
-    ckpt = checkpoint or f"{base}/_checkpoint"
+    ddl = parsed_ddl(PAGE_FIELDS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = f"{landing}/batch={batch_id}"
         batch.write.mode("overwrite").partitionBy("run_id").parquet(folder)
-        landed = spark.read.schema(f"{parsed_ddl(PAGE_FIELDS)}, batch long").parquet(landing).drop("batch")
         # Read back what has landed, so that no page is parsed again.
-        runs = ing.run_ids(spark.read.schema(parsed_ddl(PAGE_FIELDS)).parquet(folder))
-        for run in runs:
-            pages = latest_of(landed.where(F.col("run_id") == F.lit(run)), ["run_id", "url"])
-            built = ing.build_from_pages(pages, run)
-            ing.check_keys(built)
-            ing.write_run(built, store, run)
-            built["result"].drop("codigoexec").write.mode("overwrite").parquet(
-                ing.partition_dir(outcomes, "outcome", run)
-            )
+        runs = ing.run_ids(spark.read.schema(ddl).parquet(folder))
+        landed = spark.read.schema(f"{ddl}, batch long").parquet(landing).drop("batch").where(F.col("run_id").isin(runs))
+        built = ing.build_from_pages(latest_pages(landed))
+        replace_runs(ing.stored_rows(built) | {"outcome": built["outcome"]}, store, runs)
 
     parsed = parse_captures(read_stream(spark, source_dir, "captures"), PAGE_FIELDS)
     q = (
         parsed.writeStream.foreachBatch(write)
-        .option("checkpointLocation", ckpt)
+        .option("checkpointLocation", checkpoint or f"{base}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     run_to_end(q)
-    result = spark.read.schema(
-        "list_url string, row_pos int, papel string, msg string, n_companies int, "
-        "n_dividends int, codigoexec string"
-    ).parquet(table_path(outcomes, "outcome"))
-    return result.select(*ing.OUTCOME_COLUMNS)
+    return read_table(spark, store, "outcome")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from fundlens.functions.pages import extract_page
 from fundlens.operators import captures as cap
@@ -144,6 +145,36 @@ def test_only_wanted_pages_are_parsed(caps):
     assert "Filter" not in plan[: plan.index("MapInArrow")] and "/detalhes.php" in plan[plan.index("MapInArrow") :]
 
 
+def test_superseded_captures_are_found_without_bodies(spark, sf0001, tmp_path):
+    from fundlens.sources.tables import captures
+
+    table = captures(spark, sf0001)
+    index = cap.capture_index(table, str(tmp_path / "index"))
+    plan = cap.superseded(index)._jdf.queryExecution().executedPlan().toString()
+    assert "html" not in plan and "ReadSchema" in plan
+    # No exchange lies above the scan of the bodies, however many ids there are.
+    plan = cap.latest_captures(table, index)._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
+    again = cap.capture_index(table, str(tmp_path / "index"))
+    assert again.count() == table.count() == index.count()
+    assert cap.latest_captures(table, again).count() == cap.parse_pages(table, ()).count()
+
+
+def test_index_and_bitmaps_of_many_ids(spark, tmp_path):
+    """Captures of one URL, of which only the last with a body stays; the index grows as they arrive."""
+    when = dt.datetime(2026, 11, 10)
+    rows = [(i, RUN, f"u{i % 3}", when, 200 if i % 5 else 404, None if i % 7 == 0 else "x") for i in [*range(-5, 400), *range(40_000, 40_050), 2**40]]
+    table = spark.createDataFrame(rows, CAPTURES)
+    last = {}
+    for i, _, url, _, status, html in rows:
+        if status == 200 and html:
+            last[url] = max(i, last.get(url, i))
+    cap.capture_index(table.where("capture_id < 100"), str(tmp_path / "index"))
+    index = cap.capture_index(table, str(tmp_path / "index"))
+    assert {r.url: r.capture_id for r in cap.latest_captures(table, index).collect()} == last
+    assert cap.quarantine(index).count() == len(rows) - len(last)
+
+
 def test_linked_pages_match_whatever_their_path(spark):
     when, link = dt.datetime(2026, 11, 10), '<a class="dh" href="/old/proventos?p=1">x</a>'
     rows = [(1, RUN, f"{HOST}/detalhes.php?papel=A", when, 200, link), (2, RUN, f"{HOST}/old/proventos?p=1", when, 200, "x")]
@@ -152,6 +183,22 @@ def test_linked_pages_match_whatever_their_path(spark):
     assert (row.capture_id, row.dividend_capture_id, row.status) == (1, 2, None)
 
 
+def test_dividends_of_moved_pages_are_stored(caps):
+    """With all dividend pages on another path the outcome is the same, and nothing is asked for again."""
+    moved = caps.withColumn("html", F.replace("html", F.lit("proventos.php?papel"), F.lit("old/x?proventos")))
+    moved = moved.withColumn("url", F.replace("url", F.lit("proventos.php?papel"), F.lit("old/x?proventos")))
+    results = []
+    for table in (caps, moved):
+        pages = cap.parse_pages(table, records.PAGE_FIELDS)
+        built = records.outcomes(pages, RUN).cache()
+        plan = records.refetch_plan(built, table, pages).collect()
+        roles = extract.linked_pages(pages).groupBy("role").agg(F.count(F.lit(1)), F.sum("links"), F.sum("n_dividends")).collect()
+        paid = [tuple(r)[3:] for r in records.dividend_records(built).drop("papel").collect()]
+        results.append((sorted(map(str, records.ticker_outcomes(built).collect())), paid, [(r.kind, r.tickers) for r in plan], sorted(map(tuple, roles))))
+    assert results[0] == results[1]
+    assert dict((r[0], r[1:]) for r in results[0][3]) == {"listing": (1, 0, None), "detail": (10, 10, None), "dividend": (7, 7, 5), "unlinked": (2, 0, None)}
+
+
 def test_backfill_replaces_runs_without_a_listing(spark, caps, tmp_path):
     store = str(tmp_path / "store")
     ing.ingest_backfill(spark, caps, store)

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from fundlens.functions.pages import extract_page, last_per_key, pair_cells
+from hashlib import sha256
+
+import pytest
+from tree_pages import read_page
+
+from fundlens.functions.pages import FIELDS, extract_page, last_per_key, pair_cells
+from fundlens.operators.captures import page_kind
 
 
 def cell(block, pos, kind, text):
@@ -89,3 +95,32 @@ def test_implied_tbody_and_empty_notice():
 def test_listing_rows():
     out = extract_page("listing", "http://example.com/detalhes.php", LISTING)
     assert out["listing"] == [["ABCD3", "Abc", "Abc S.A."], ["WXYZ4", "Wxyz"]]
+
+
+# Markup with faults, made up for the test.
+FAULTY = [
+    DETAIL, DIVIDENDS, LISTING, "", "text < 3 & more", "<td>a<td>b</table><td>c",
+    '<table class="w728"><td class=label><span class=txt>A<td class="data">1<table><tr><td>x</table></div></td><tr><td class="data label">&lt;b&gt;',
+    '<div class="conteudo">a<!-- <td> --><script>if (a<b) { "</td>" }</script>b<br>c&nbsp;d<style>td{}</style></div>e',
+    '<table id=resultado><thead><tr><td>h<tbody><tr><td>1</span></p><td>2<tr><td>3</tbody></table>',
+    '<a class="dh x" href="/a?proventos=1&amp;b=2">x</a><table class="w728"><tr><td class="label">no name</td></tr></table>',
+]
+
+
+@pytest.mark.parametrize("kind", ["listing", "detail", "dividend"])
+def test_outline_equals_whole_tree(spark, data_dir, kind):
+    captures = spark.read.parquet(f"{data_dir}/odd/captures.parquet")
+    pages = [r.html for r in captures.where(page_kind(captures.url) == kind).where("html IS NOT NULL").collect()]
+    assert pages
+    for html in pages + FAULTY:
+        plain = read_page(kind, "http://x/y", html)
+        content = plain.pop("content") or ""
+        plain["no_dividends"] = "nenhum provento encontrado" in content.lower()
+        plain["content_digest"] = sha256(content.encode()).hexdigest()
+        if kind == "detail":
+            plain["bad_label"] = any(c["is_label"] and c["label"] is None for c in plain["cells"])
+            plain["cells"] = [{k: v for k, v in c.items() if k != "key"} for c in plain["cells"]]
+        assert extract_page(kind, "http://x/y", html) == plain
+        for field in plain:
+            assert extract_page(kind, "http://x/y", html, (field,)) == {field: plain[field]}
+    assert set(plain) <= set(FIELDS)

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from fundlens.operators import adapter, analytics, funds, history
+from fundlens.plans.totals import run_metrics, update_payment_totals
 
 RUN = "2001-08-01T10:00:00"
 ASSET = "id long, codigoexec string, codigo string, tipo string, subtipo string, cotacao double, dy double, pvpa double, url string, notas string"
@@ -154,3 +155,33 @@ def test_dividend_streaks(spark):
     provento = spark.createDataFrame([(p, day(d), v, "x", n) for p, d, v, n in rows], "papel long, dtpgto date, valor double, tipo string, qntacoes long")
     got = {r.papel: tuple(r)[1:] for r in history.dividend_streaks(empresa, provento).collect()}
     assert got == {"a": (6, 5, 3, 0.5), "b": (1, 0, 0, 0.0), "c": (0, 0, 0, 0.0)}
+
+
+def test_one_run_reads_its_own_payments(spark, tmp_path):
+    """Other runs' payments go before the partial sum, and stored totals give the same metrics as they grow."""
+    assets = [asset(1), asset(2), asset(3, run="2001-07-01T10:00:00")]
+    payments = [(i, day("2001-07-01"), v) for i in (1, 2, 3) for v in (1.0, 2.0, None)] + [(9, day("2001-07-01"), 5.0)]
+    fii, rendimento = table(spark, assets, payments)
+    latest = funds.in_run(fii, RUN)
+    metrics = funds.payment_metrics(latest, funds.of_snapshots(rendimento, latest))
+    plan = metrics._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("LeftSemi")
+
+    source, totals = str(tmp_path / "source"), str(tmp_path / "totals")
+    fii.write.parquet(f"{source}/fii.parquet")
+    for half in (0, 1):
+        rendimento.where(rendimento.fii % 2 == half).coalesce(1).write.mode("append").parquet(f"{source}/rendimento.parquet")
+        kept = update_payment_totals(spark, source, totals)
+    # A late payment is added to what is there.
+    table(spark, [], [(1, day("2001-07-09"), 4.0)])[1].coalesce(1).write.mode("append").parquet(f"{source}/rendimento.parquet")
+    for _ in range(2):
+        kept = update_payment_totals(spark, source, totals)
+    want = funds.payment_metrics(latest, spark.read.parquet(f"{source}/rendimento.parquet"))
+    assert sorted(run_metrics(fii, kept, RUN).collect()) == sorted(want.collect()) and want.count() == 2
+    assert "PartitionFilters: [run" in run_metrics(fii, kept, RUN)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_issuer_names_ignore_any_white_space(spark):
+    rows = [("A3", "\tAbc  S.A."), ("A4", "abc s.a. "), ("B3", "Other")]
+    groups = analytics.issuer_groups(spark.createDataFrame(rows, "papel string, razaosocial string")).collect()
+    assert {r.papel: (r.group_id, r.names) for r in groups} == {"A3": ("A3", 1), "A4": ("A3", 1), "B3": ("B3", 1)}
