@@ -19,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.llm.rows import slices
+from fundlens.llm.rows import free_name, slices
 
-WORD = re.compile(r"[^\W_]+")
+#: A run of letters and digits, or one character of a script that sets no spaces between words.
+WORD = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff]|[^\W_\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff]+")
 MATCH, MISS, GAP = 2, -1, -1
+STRETCH = 24  # n-grams of an item among which the rarer half are seeds
 
 
 def align(item: np.ndarray, words: np.ndarray) -> int:
@@ -43,7 +45,7 @@ class Items:
         self.size, self.words, self.ids, self.sequences = size, {}, [], []
         for item_id, text in texts:
             found = WORD.findall(text.lower())
-            if len(found) >= size:
+            if found:
                 self.ids.append(item_id)
                 self.sequences.append(np.array([self.words.setdefault(w, len(self.words) + 1) for w in found]))
         grams = [self._codes(s) for s in self.sequences]
@@ -73,7 +75,7 @@ class Items:
         return numbers, full[known], at[known]
 
 
-def _copies_of(docs: DataFrame, items: Items, least: float, least_seeds: int) -> DataFrame:
+def _copies_of(docs: DataFrame, items: Items, least: float, least_seeds: int, passage_words: int) -> DataFrame:
     """Copies of one block of items, found in two passes over the documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,8 +94,10 @@ def _copies_of(docs: DataFrame, items: Items, least: float, least_seeds: int) ->
         own[item].append((in_docs[gram], at, gram))
     seeds = defaultdict(list)
     for item, grams in own.items():
-        for _, at, gram in sorted(grams)[: max(least_seeds, ceil(len(grams) / 2))]:
-            seeds[gram].append((item, at))
+        for start in range(0, len(grams), STRETCH):
+            stretch = sorted(grams[start : start + STRETCH])
+            for _, at, gram in stretch[: max(least_seeds, ceil(len(stretch) / 2))]:
+                seeds[gram].append((item, at))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -111,10 +115,12 @@ def _copies_of(docs: DataFrame, items: Items, least: float, least_seeds: int) ->
                     reached[item] = start + slack // 2
                     low, high = max(0, start - slack), start + len(sequence) + slack + slack // 2
                     words = numbers[low:high]
-                    if np.isin(sequence, words).mean() < least:
+                    enough = least * min(len(sequence), passage_words)
+                    if np.isin(sequence, words).sum() < enough:
                         continue  # no alignment can reach the score
-                    share = align(sequence, words) / (MATCH * len(sequence))
-                    if share >= least and share > best.get(item, (0,))[0]:
+                    aligned = align(sequence, words) / MATCH
+                    share = aligned / len(sequence)
+                    if aligned >= enough and share > best.get(item, (0,))[0]:
                         best[item] = (share, low, min(high, len(numbers)))
                 out += [(row, i, *b) for i, b in sorted(best.items())]
             rows, found, shares, low, high = zip(*out) if out else [()] * 5
@@ -137,16 +143,20 @@ def find_copies(
     seed_words: int = 3,
     least: float = 0.6,
     least_seeds: int = 12,
+    passage_words: int = 100,
     block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """(id, item_id, score, from_word, to_word) of every document and the items it holds a copy of.
 
-    ``score`` is the best alignment over a perfect one, ``least`` at least; the
-    words of that part of the document lie between the last two columns.  All
+    ``score`` is the best alignment over a perfect one, ``least`` at least; of
+    items longer than ``passage_words`` a passage that has this share of so
+    many words is enough.  The words of that part of the document lie between
+    the last two columns.  All
     items are sought in all documents, in blocks of about ``block_bytes`` of
     item text, so that what a task holds is bounded.  Each item's seeds are the
-    rarer half of its n-grams (``least_seeds`` at least), counted over all
-    documents.  Null texts, and items of fewer words than a seed, match
+    rarer half of its n-grams, stretch by stretch (``least_seeds`` at least),
+    counted over all documents.  Items of fewer words than a seed are sought
+    whole, in passes of their own.  Null texts, and texts without a word, match
     nothing; repeated rows are reported one by one.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -156,12 +166,17 @@ def find_copies(
     found = []
     for block in range(blocks):
         rows = wanted.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        found.append(_copies_of(source, Items([(r.item, r.text) for r in rows], seed_words), least, least_seeds))
+        by_size = defaultdict(list, {seed_words: []})
+        for r in rows:
+            by_size[max(1, min(seed_words, len(WORD.findall(r.text.lower()))))].append((r.item, r.text))
+        for size, texts in by_size.items():
+            found.append(_copies_of(source, Items(texts, size), least, least_seeds, passage_words))
     return reduce(DataFrame.union, found)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents that hold no copy of any item; rows without an id are judged by their text as well."""
-    keyed = docs.withColumn("_row", F.struct(F.col(id_col), F.xxhash64(text_col)))
-    copies = find_copies(keyed, items, id_col="_row", text_col=text_col, **options).select(F.col("id").alias("_row")).distinct()
-    return keyed.join(copies, "_row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    row = free_name(docs, "_row")
+    keyed = docs.withColumn(row, F.struct(F.col(id_col), F.xxhash64(text_col)))
+    copies = find_copies(keyed, items, id_col=row, text_col=text_col, **options).select(F.col("id").alias(row)).distinct()
+    return keyed.join(copies, row, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

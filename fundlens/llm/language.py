@@ -16,10 +16,10 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.llm.rows import slices
+from fundlens.llm.rows import free_name, slices
 
 DIMENSIONS = 4096
 LEAST_TEXTS = 20  # texts that show how far from its centroids a language reaches
@@ -37,7 +37,9 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
     Case is ignored, and any run of other characters counts as one gap.
     """
     codes = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    known = _letters()[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF)
+    known = _letters()[np.minimum(codes, 0xFFFF)]
+    for rare in np.unique(codes[codes > 0xFFFF]):
+        known[codes == rare] = chr(rare).isalpha()
     if not known.any():
         return None
     codes = np.where(known, codes, 32)
@@ -70,7 +72,6 @@ class Centroids:
         best = int(similar.argmax())
         return self.languages[best], float(min(1.0, max(0.0, similar[best])))
 
-
     def limit(self, language: str, counts: np.ndarray) -> float:
         """The least similarity usual for texts of this length; 0 where too few were learned."""
         own, size = self.limits.get(language, {}), size_class(counts)
@@ -117,8 +118,8 @@ def cluster(vectors: np.ndarray, clusters: int, rounds: int = 12) -> np.ndarray:
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", clusters: int = 3, sample_rows: int = 300) -> Centroids:
     """Centroids of every language found in ``lang_col``.
 
-    Term weights count all texts given.  Clusters are found on a random
-    sample of about ``sample_rows`` texts a language.  The same texts, whole and
+    Term weights count all texts given.  Clusters are found on a sample of
+    about ``sample_rows`` texts a language, chosen by a hash of the text.  The same texts, whole and
     in pieces, show how similar texts of each length are to their own language.
     The limit is three quarters of what all but a twentieth of them reach, so
     that a few broken texts do not set it.  Rows without text, letters or
@@ -148,7 +149,8 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", cluster
             yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in counted], pa.string()), pa.array(packed, pa.binary())], ["lang", "vector"])
 
     sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    sample = rows.join(F.broadcast(sizes), "lang").where(F.rand(7) < sample_rows / F.col("n"))  # sizes: one row a language
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+    sample = rows.join(F.broadcast(sizes), "lang").where(place < sample_rows / F.col("n"))  # sizes: one row a language
     by_language: dict[str, dict[bytes, None]] = {}
     for row in sample.select("lang", "text").mapInArrow(vectors, "lang string, vector binary").collect():
         by_language.setdefault(row.lang, {})[bytes(row.vector)] = None
@@ -177,15 +179,16 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", cluster
     return model
 
 
-def identify(docs: DataFrame, model: Centroids, text_col: str = "text", min_similarity: float = 0.02) -> DataFrame:
-    """``docs`` with ``lang_pred``, its cosine ``lang_score`` (0 to 1) and ``lang_rejected``.
+NAMES = ["lang_pred", "lang_score", "lang_rejected"]
+
+
+def language_of(text: Column, model: Centroids, min_similarity: float = 0.02) -> Column:
+    """A struct of ``lang_pred``, its cosine ``lang_score`` (0 to 1) and ``lang_rejected``.
 
     Texts that are null or have no letter are ``und`` and rejected, as are
     texts less similar to their nearest language than its learned limit for
-    their length, or than ``min_similarity``; the latter still name that language.  Columns that ``docs`` already has under
-    these names are replaced.
+    their length, or than ``min_similarity``; the latter still name that language.
     """
-    names = ["lang_pred", "lang_score", "lang_rejected"]
 
     @F.pandas_udf("lang_pred string, lang_score double, lang_rejected boolean")
     def nearest(texts: pd.Series) -> pd.DataFrame:
@@ -194,7 +197,18 @@ def identify(docs: DataFrame, model: Centroids, text_col: str = "text", min_simi
             counts = ngram_counts(text)
             name, score = (UNKNOWN, 0.0) if counts is None else model.nearest(counts)
             found.append((name, score, name == UNKNOWN or score < max(min_similarity, model.limit(name, counts))))
-        return pd.DataFrame(found, columns=names)
+        return pd.DataFrame(found, columns=NAMES)
+
+    return nearest(text)
+
+
+def identify(docs: DataFrame, model: Centroids, text_col: str = "text", **options) -> DataFrame:
+    """``docs`` with the fields of :func:`language_of`, in place of columns it has under their names."""
+    found = free_name(docs, "_found")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in NAMES]
+    return docs.withColumn(found, language_of(F.col(text_col), model, **options)).select(*kept, f"{found}.*")
+
 
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in names]
-    return docs.withColumn("_found", nearest(F.col(text_col))).select(*kept, "_found.*")
+def drop_unknown_languages(docs: DataFrame, model: Centroids, text_col: str = "text") -> DataFrame:
+    """The documents in a learned language; all of them if none was learned."""
+    return docs.where(~language_of(F.col(text_col), model)["lang_rejected"]) if model.languages else docs

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.llm.rows import once
+from fundlens.llm.rows import free_name, once
 
 #: ASCII white space; everything else belongs to a word.
 SPACE = " \t\n\x0b\f\r"
@@ -21,7 +21,7 @@ SPACES = r"[\x20\x09-\x0D]+"
 SIGNS = "[#*$%&|<>]+"
 
 #: Marks that end a sentence, with closing quotes or brackets after them.
-SENTENCE_END = r"""[.!?:;…。！？]["'”’»)\]]*\s*$"""
+SENTENCE_END = r"""[.!?:;…。！？।؟۔]["'”’»)\]]*\s*$"""
 #: Menus: items set apart by dividers, or a line that starts with a usual menu word.
 DIVIDERS = r"(\s[|›»·•]\s.*){2}"
 MENU = r"(?i)^\s*(home|menu|login|log in|sign in|sign up|search|next|previous|back to top|read more|share|skip to content|startseite|accueil|inicio)\b"
@@ -93,24 +93,25 @@ def clean_lines(
     these names are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
+    whole, words, lines = (free_name(docs, n) for n in ("_text", "_words", "_lines"))
     has_word = lambda line: F.btrim(line, F.lit(SPACE)) != ""
     solid = lambda column: F.length(F.regexp_replace(column, SPACES, ""))
     passing = F.filter(
-        F.transform("_lines", lambda line: F.struct(line.alias("line"), F.size(words_of(line)).alias("words"))),
+        F.transform(lines, lambda line: F.struct(line.alias("line"), F.size(words_of(line)).alias("words"))),
         lambda x: ~line_fails(x["line"], x["words"]),
     )
     steps = [
-        {"_text": text},
-        {"_words": words_of(F.col("_text")), "_lines": F.filter(F.split("_text", "\n"), has_word)},
+        {whole: text},
+        {words: words_of(F.col(whole)), lines: F.filter(F.split(whole, "\n"), has_word)},
         {
-            "n_words": F.size("_words").cast("long"),
-            "word_chars": solid(F.col("_text")).cast("long"),
-            "n_symbols": (F.length("_text") - F.length(F.regexp_replace("_text", SIGNS, ""))).cast("long"),
-            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-            "n_repeat_words": repeated_words(F.col("_words")).cast("long"),
+            "n_words": F.size(words).cast("long"),
+            "word_chars": solid(F.col(whole)).cast("long"),
+            "n_symbols": (F.length(whole) - F.length(F.regexp_replace(whole, SIGNS, ""))).cast("long"),
+            "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
+            "n_repeat_words": repeated_words(F.col(words)).cast("long"),
             "clean_text": F.array_join(F.transform(passing, lambda x: x["line"]), "\n"),
         },
         {"base_failed": (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))},
         {"kept": ~F.col("base_failed") & (100 * solid(F.col("clean_text")) >= (100 - most_lost) * F.col("word_chars"))},
     ]
-    return reduce(DataFrame.withColumns, steps, docs).drop("_text", "_words", "_lines")
+    return reduce(DataFrame.withColumns, steps, docs).drop(whole, words, lines)

@@ -17,7 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.llm.rows import once
+from fundlens.llm.rows import free_name, once
 
 
 def statistics(text: Column) -> Column:
@@ -40,10 +40,6 @@ def statistics(text: Column) -> Column:
     return once(F.struct(text.alias("text"), F.split(F.trim(text), r"\s+").alias("words")), measures)
 
 
-def with_statistics(docs: DataFrame, text_col: str) -> DataFrame:
-    return docs.withColumn("_stats", statistics(F.col(text_col)))
-
-
 @dataclass
 class RuleEnsemble:
     """Weighted rules over the fields of ``_stats``."""
@@ -51,15 +47,16 @@ class RuleEnsemble:
     intercept: float
     weights: dict[str, float]
 
-    def score(self) -> Column:
-        """Probability of good quality, 0 to 1, for a table with ``_stats``.
+    def score(self, stats: str) -> Column:
+        """Probability of good quality, 0 to 1, from the column of statistics ``stats``.
 
-        The rules stand in a lambda over ``_stats``, so that its measures are
-        taken once a row even where a filter on the score is pushed down.
+        The rules stand in a lambda over it, whose variable is ``_stats``, so
+        that the measures are taken once a row even where a filter on the
+        score is pushed down.
         """
         terms = [f"IF({rule}, {weight!r}D, 0D)" for rule, weight in self.weights.items()]
         total = " + ".join([f"{self.intercept!r}D", *terms])
-        return F.expr(f"get(transform(array(_stats), _stats -> 1 / (1 + exp(-({total})))), 0)")
+        return F.expr(f"get(transform(array(`{stats}`), _stats -> 1 / (1 + exp(-({total})))), 0)")
 
 
 def path_rules(tree_text: str, names: list[str]) -> set[str]:
@@ -80,8 +77,8 @@ def fit(labelled: DataFrame, text_col: str, label_col: str, trees: int = 12, dep
     With one kind of label, or none, the ensemble has no rules and gives every
     text that label's side (a half for none).
     """
-    rows = with_statistics(labelled.where(F.col(label_col).isNotNull()), text_col)
-    rows = rows.select("_stats", F.col(label_col).cast("double").alias("label")).persist()
+    rows = labelled.where(F.col(label_col).isNotNull())
+    rows = rows.select(statistics(F.col(text_col)).alias("_stats"), F.col(label_col).cast("double").alias("label")).persist()
     try:
         share = rows.agg(F.avg("label")).first()[0]
         if share is None or share in (0.0, 1.0):
@@ -116,5 +113,6 @@ def fit_on_labels(
 
 
 def with_score(docs: DataFrame, model: RuleEnsemble, text_col: str = "text", name: str = "score") -> DataFrame:
-    """``docs`` with the probability that each text is good in column ``name``."""
-    return with_statistics(docs, text_col).withColumn(name, model.score()).drop("_stats")
+    """``docs`` with the probability that each text is good in column ``name``, in place of one it may have."""
+    stats = free_name(docs, "_stats")
+    return docs.withColumn(stats, statistics(F.col(text_col))).withColumn(name, model.score(stats)).drop(stats)

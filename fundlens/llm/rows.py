@@ -8,7 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.session import scratch_path
+from fundlens.session import stored
+
+__all__ = ["free_name", "once", "slices", "stored"]
 
 SLICE_BYTES = 8 << 20
 
@@ -30,14 +32,12 @@ def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> I
                 yield part
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to a new folder in the shared scratch space and read back.
-
-    Compressed Parquet costs less disk than a checkpoint and survives lost executors.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with more underscores before it if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:

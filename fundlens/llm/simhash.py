@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from fundlens.llm.rows import slices, stored
+from fundlens.llm.rows import free_name, slices, stored
 from fundlens.operators.components import connected_components
 
 BITS = 64
@@ -146,10 +146,11 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     found = near_duplicates(docs, id_col, text_col, **options)
     first = F.min(F.struct(F.col("id").isNull(), "id", "text_key"))
+    keep_id, keep_key, key = (free_name(docs, n) for n in ("_keep_id", "_keep_key", "_text_key"))
     keep = found.groupBy("component_print").agg(first.alias("row")).select(
-        F.col("row.id").alias("_id"), F.col("row.text_key").alias("_key")
+        F.col("row.id").alias(keep_id), F.col("row.text_key").alias(keep_key)
     )
-    kept = docs.withColumn("_key_here", F.xxhash64(text_col)).join(
-        keep, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_key_here") == F.col("_key")), "left_semi"
+    kept = docs.withColumn(key, F.xxhash64(text_col)).join(
+        keep, F.col(id_col).eqNullSafe(F.col(keep_id)) & (F.col(key) == F.col(keep_key)), "left_semi"
     )
-    return kept.dropDuplicates([id_col, "_key_here"]).drop("_key_here")
+    return kept.dropDuplicates([id_col, key]).drop(key)

@@ -43,7 +43,7 @@ def test_finds_edited_copies_only(spark):
             planted.add((doc, item))
         docs.append((doc, " ".join(text).upper(), 1))
     table = spark.createDataFrame(docs, "doc_id long, text string, id int")
-    wanted = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()] + [(98, None), (99, "w1 w2")], "item_id long, text string")
+    wanted = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()] + [(98, None), (99, " . ")], "item_id long, text string")
     for block in (8 << 20, 300):
         found = find_copies(table, wanted, block_bytes=block).collect()
         assert {(r.id, r.item_id) for r in found} == planted
@@ -61,3 +61,34 @@ def test_odd_rows(spark):
     assert sorted(str(r.text) for r in drop_contaminated(docs, items).collect()) == ["", "None", "clean"]
     assert find_copies(docs.limit(0), items).count() == 0
     assert drop_contaminated(docs, items.limit(0)).count() == 6
+
+
+def test_every_item_is_sought(spark):
+    """Items of one or two words, texts without spaces, and long passages of long items."""
+    rng = random.Random(5)
+    long_item = [f"x{i}" for i in range(400)]
+    chinese = "".join(rng.sample([chr(c) for c in range(0x4E00, 0x4F00)], 30))
+    items = [(1, "Zanzibar"), (2, "blue whale"), (3, chinese), (4, " ".join(long_item))]
+    docs = [(1, "from zanzibar, with love"), (2, "the Blue Whale sings"), (3, f"甲乙{chinese[:25]}丙"), (4, "so " + " ".join(long_item[200:270]))]
+    docs += [(5, "blue is the whale"), (6, " ".join(long_item[10:50])), (7, chinese[:12])]
+    found = find_copies(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.id, r.item_id) for r in found.collect()) == [(1, 1), (2, 2), (3, 3), (4, 4)]
+
+
+def test_search_equals_aligning_all_pairs(spark):
+    """Every document against every item, without seeds or windows."""
+    rng = random.Random(7)
+    words = [f"w{i}" for i in range(300)]
+    items = [prose(rng, words, rng.choice([8, 20, 45])) for _ in range(12)]
+    docs = []
+    for _ in range(150):
+        copy = list(rng.choice(items))
+        for _ in range(rng.randrange(len(copy))):
+            copy[rng.randrange(len(copy))] = rng.choice(words)
+        docs.append(prose(rng, words, 30) + copy + prose(rng, words, 30))
+    number = {w: i for i, w in enumerate(words)}
+    coded = lambda text: np.array([number[w] for w in text])
+    want = {(d, i) for d, text in enumerate(docs) for i, item in enumerate(items) if align(coded(item), coded(text)) >= 0.6 * MATCH * len(item)}
+    table = lambda rows, name: spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], f"{name} long, text string")
+    got = {(r.id, r.item_id) for r in find_copies(table(docs, "doc_id"), table(items, "item_id")).collect()}
+    assert got <= want and len(got) >= 0.9 * len(want) and len(want) > 20

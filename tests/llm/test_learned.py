@@ -70,4 +70,20 @@ def test_far_and_odd_texts(spark):
     assert got["the end"].lang_pred == "en" and not got["the end"].lang_rejected
     assert (got[None].lang_pred, got["12 %"].lang_pred) == ("und", "und") and got[None].lang_rejected
     assert got["Жук"].lang_rejected
+    signs = spark.createDataFrame([("\U0001f600\U0001f600 12",), ("\U00010400\U00010401",)], "text string")
+    assert [r.lang_pred == "und" for r in language.identify(signs, model).collect()] == [True, False]
     assert language.identify(docs, language.fit(docs.limit(0))).where("lang_pred = 'und'").count() == 5
+
+
+def test_compiled_rules_equal_plain_evaluation(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    model = jobs.quality_model(docs, sf001)
+    rows = quality.with_score(docs.withColumn("stats", quality.statistics(F.col("text"))), model).select("stats", "score").collect()
+    compare = {"<=": lambda a, b: a <= b, ">": lambda a, b: a > b}
+    assert model.weights
+    for r in rows:
+        total = model.intercept
+        for rule, weight in model.weights.items():
+            parts = [part.split() for part in rule.split(" AND ")]
+            total += weight * all(compare[sign](r.stats[name.removeprefix("_stats.")], float(bound.rstrip("D"))) for name, sign, bound in parts)
+        assert r.score == pytest.approx(1 / (1 + np.exp(-total)))
