@@ -7,24 +7,25 @@ all of it.  All stages but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundlens.llm import jobs, packing
 from fundlens.llm.contamination import drop_contaminated
-from fundlens.llm.language import identify
+from fundlens.llm.language import drop_unknown_languages
 from fundlens.llm.quality import with_score
-from fundlens.llm.rows import stored
+from fundlens.llm.rows import free_name, stored
 from fundlens.llm.simhash import drop_near_duplicates
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules score at a half or more."""
-    scored = with_score(docs, jobs.quality_model(docs, sf_dir), name="_score")
-    return scored.where("_score >= 0.5").select(docs.columns)
+    score = free_name(docs, "_score")
+    return with_score(docs, jobs.quality_model(docs, sf_dir), name=score).where(F.col(score) >= 0.5).drop(score)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents close enough to a learned language; texts without a letter go."""
-    return identify(docs, jobs.language_model(docs)).where("NOT lang_rejected").select(docs.columns)
+    return drop_unknown_languages(docs, jobs.language_model(docs))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
