@@ -53,8 +53,8 @@ def write_version(tables: dict[str, DataFrame], store: str) -> str:
 
 def commit(spark: SparkSession, store: str, version: str, runs: list[str]) -> None:
     """Makes ``version`` the current one of ``runs``, those without rows in it included."""
-    named = spark.createDataFrame([(run, version) for run in runs], "run string, version string")
-    named.coalesce(1).write.mode("append").json(_commits(store))
+    names = F.array(*map(F.lit, runs)).cast("array<string>")
+    spark.range(1, numPartitions=1).select(F.explode(names).alias("run"), F.lit(version).alias("version")).write.mode("append").json(_commits(store))
 
 
 def replace_runs(tables: dict[str, DataFrame], store: str, runs: list[str]) -> None:
