@@ -87,9 +87,9 @@ def line_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document that holds a common licence notice, and which."""
+    """Every document that holds a common licence, whole or by its notice, and which."""
     docs = _table(spark, source_dir, "documents")
-    return licenses.scan_licenses(docs, licenses.common_notices(spark)).withColumnRenamed("id", "doc_id")
+    return licenses.scan_licenses(docs, licenses.common_notices(spark), licenses.common_texts(spark)).withColumnRenamed("id", "doc_id")
 
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm.rows import once
+from fundlens.llm.rows import once, stored
 
 GNU = [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]
 CREATIVE_COMMONS = {
@@ -62,6 +62,24 @@ NOTICES = [
     ("all-rights-reserved", "All rights reserved."),
 ]
 
+#: Whole licence texts, known by their first and last words.
+TEXTS = [
+    ("Apache-2.0", "Apache License Version 2.0, January 2004", "See the License for the specific language governing permissions and limitations under the License."),
+    ("Artistic-1.0", 'The "Artistic License" Preamble The intent of this document', "AND FITNESS FOR A PARTICULAR PURPOSE. The End"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal", "no duty or obligation with respect to this CC0 or use of the Work."),
+    ("GFDL-1.2", "GNU Free Documentation License Version 1.2, November 2002", "such as the GNU General Public License, to permit their use in free software."),
+    ("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008", "such as the GNU General Public License, to permit their use in free software."),
+    ("GPL-1.0", "GNU General Public License Version 1, February 1989", "END OF TERMS AND CONDITIONS"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991", "END OF TERMS AND CONDITIONS"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June", "END OF TERMS AND CONDITIONS"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007", "END OF TERMS AND CONDITIONS"),
+    ("LGPL-2.0", "GNU Library General Public License Version 2, June 1991", "END OF TERMS AND CONDITIONS"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999", "END OF TERMS AND CONDITIONS"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007", "permanent authorization for you to choose that version for the Library."),
+    ("MPL-1.1", "Mozilla Public License Version 1.1 1. Definitions.", "rather than the text found in the Original Code Source Code for Your Modifications."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions", '"Incompatible With Secondary Licenses", as defined by the Mozilla Public License, v. 2.0.'),
+]
+
 SHINGLE = 5
 
 
@@ -90,14 +108,14 @@ def minima(hashes: Column, bands: int) -> Column:
 
 
 def templates_of(notices: DataFrame, shingle: int) -> DataFrame:
-    """(license, size, span, grams): every notice's shingles, their size, and the power of two that covers them.
+    """(license, part, size, span, grams): every notice's shingles, their size, and the power of two that covers them.
 
     A notice of fewer words than a shingle is one shingle of its own length.
     """
-    words = notices.where("text IS NOT NULL").select("license", word_hashes(F.col("text")).alias("_words")).where(F.size("_words") > 0)
+    words = notices.where("text IS NOT NULL").select("license", "part", word_hashes(F.col("text")).alias("_words")).where(F.size("_words") > 0)
     sized = words.withColumn("size", F.least(F.lit(shingle), F.size("_words")))
     cases = [F.when(F.col("size") == n, shingles(F.col("_words"), n)) for n in range(1, shingle + 1)]
-    return sized.select("license", "size", F.array_distinct(F.coalesce(*cases)).alias("grams")).withColumn(
+    return sized.select("license", "part", "size", F.array_distinct(F.coalesce(*cases)).alias("grams")).withColumn(
         "span", F.pow(2, F.ceil(F.log2(F.size("grams")))).cast("int")
     )
 
@@ -117,24 +135,41 @@ def _matches(words: DataFrame, templates: DataFrame, size: int, least: float, ba
     )
     some = F.filter(once(F.col("_grams"), cut), lambda w: F.size(F.array_intersect(w["window"], known)) > 0)
     windows = windows.select("id", "span", F.inline(some))
-    sought = templates.select("license", "span", "grams", minima(F.col("grams"), bands))
+    sought = templates.select("license", "part", "span", "grams", minima(F.col("grams"), bands))
     found = windows.select("id", "span", "from_word", "window", minima(F.col("window"), bands))
     share = F.size(F.array_intersect("grams", "window")) / F.size("grams")
     # Two notices in one window may have a third one's shingles between them, so a stretch of the notice's length has to hold them.
-    stretch = lambda at: F.size(F.array_intersect(F.slice("window", at, F.size("grams")), F.col("grams")))
-    closest = F.array_max(F.transform(F.sequence(F.lit(1), F.size("window")), stretch)) / F.size("grams")
+    held = lambda at: F.size(F.array_intersect(F.slice("window", at, F.size("grams")), F.col("grams")))
+    stretch = lambda at: F.struct(held(at).alias("held"), (-at).alias("before"))
+    closest = F.array_max(F.transform(F.sequence(F.lit(1), F.size("window")), stretch))
     return (
         found.join(F.broadcast(sought), ["span", "band", "least"])
         .where(share >= least)
-        .withColumn("contained", closest)
+        .withColumn("closest", closest)
+        .withColumn("contained", F.col("closest.held") / F.size("grams"))
         .where(F.col("contained") >= least)
-        .select("id", "license", "contained", "from_word")
+        .select("id", "license", "part", "contained", (F.col("from_word") - F.col("closest.before") - 1).alias("from_word"))
     )
 
 
+def _without_mentions(matches: DataFrame) -> DataFrame:
+    """Matches less those that lie inside the whole text of another licence, which only mentions them.
+
+    A text reaches from its last words back to the nearest first words.
+    """
+    ends = matches.where("part = 'last'").select("id", "license", F.col("from_word").alias("to_word"))
+    starts = matches.where("part = 'first'").select("id", "license", "from_word")
+    texts = starts.join(ends, ["id", "license"]).where("from_word < to_word").groupBy("id", "license", "to_word").agg(F.max("from_word").alias("start"))
+    texts = texts.select("id", F.col("license").alias("whole"), "start", "to_word")
+    inside = (F.col("whole") != F.col("license")) & F.col("from_word").between(F.col("start"), F.col("to_word"))
+    found = matches.where("part != 'last'").alias("found")
+    return found.join(texts.alias("texts"), (F.col("found.id") == F.col("texts.id")) & inside, "left_anti")
+
+
 def scan_licenses(
     docs: DataFrame,
     notices: DataFrame,
+    texts: DataFrame | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
     shingle: int = SHINGLE,
@@ -142,31 +177,46 @@ def scan_licenses(
     bands: int = 64,
     block_notices: int = 500,
 ) -> DataFrame:
-    """(id, license, contained, from_word) of every document and licence whose notice it holds.
+    """(id, license, contained, from_word) of every document and licence whose notice or whole text it holds.
 
     ``contained`` is the share of the notice's shingles in one stretch of the
-    text as long as the notice, ``least`` at least, and ``from_word`` where the part of the text begins that has
-    most of them.  A window shares a fifth of its shingles with a template
+    document as long as the notice, ``least`` at least, and ``from_word`` where
+    that stretch begins.  Whole licences are known by the first words of
+    ``texts`` (license, opening, closing); what lies between those and the last
+    words is the licence itself, so other licences that it mentions there are
+    not reported.  A window shares a fifth of its shingles with a template
     that it holds, or more, so ``bands`` single-minimum bands miss it with a
     probability of at most 0.8 to that power.  ``notices`` (license, text) are
     sought in blocks of ``block_notices``, which bounds what is sent to every
     task.  Null and empty texts or notices match nothing; rows that repeat an
     id are reported as one.
     """
-    words = docs.select(F.col(id_col).alias("id"), word_hashes(F.col(text_col)).alias("_words"))
-    templates = templates_of(notices, shingle)
-    blocks = ceil(notices.count() / block_notices) or 1
+    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))  # ids may repeat
+    words = docs.select(row.alias("id"), word_hashes(F.col(text_col)).alias("_words"))
+    sought = notices.select("license", F.lit("notice").alias("part"), "text")
+    if texts is not None:
+        for part, column in (("first", "opening"), ("last", "closing")):
+            sought = sought.union(texts.select("license", F.lit(part), column))
+    templates = templates_of(sought, shingle)
+    blocks = ceil(sought.count() / block_notices) or 1
     found = []
     for block in range(blocks):
         part = templates.where(F.pmod(F.xxhash64("grams"), F.lit(blocks)) == block)
         for row in part.select("size").distinct().orderBy("size").collect():
             found.append(_matches(words, part.where(F.col("size") == row.size), row.size, least, bands))
     if not found:
-        return words.selectExpr("id", "'' AS license", "0D AS contained", "0 AS from_word").limit(0)
+        return words.selectExpr("id.id", "'' AS license", "0D AS contained", "0 AS from_word").limit(0)
     best = F.max(F.struct("contained", -F.col("from_word")))
-    matches = reduce(DataFrame.union, found).groupBy("id", "license").agg(best.alias("best"))
+    matches = reduce(DataFrame.union, found)
+    if texts is not None:
+        matches = _without_mentions(stored(matches, "licenses"))
+    matches = matches.groupBy("id.id", "license").agg(best.alias("best"))
     return matches.select("id", "license", "best.contained", (-F.col("best.col2")).alias("from_word"))
 
 
 def common_notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(NOTICES, "license string, text string")
+
+
+def common_texts(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(TEXTS, "license string, opening string, closing string")

@@ -2,8 +2,11 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
-from fundlens.llm.licenses import NOTICES, common_notices, scan_licenses
+import pytest
+
+from fundlens.llm.licenses import NOTICES, common_notices, common_texts, scan_licenses
 
 
 def slow_scan(text: str | None) -> set[str]:
@@ -79,3 +82,20 @@ def test_no_rows_and_no_python(spark):
     plan = found._jdf.queryExecution().toString()
     assert "Python" not in plan and found.count() == 1
     assert scan_licenses(docs.limit(0), notices).count() == scan_licenses(docs, notices.limit(0)).count() == 0
+
+
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")  # whole licences, as Debian installs them
+NAMES = {"Artistic": "Artistic-1.0", "GPL-1": "GPL-1.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2": "LGPL-2.0", "LGPL-3": "LGPL-3.0"}
+
+
+@pytest.mark.skipif(not SYSTEM_TEXTS.exists(), reason="needs the system's licence texts")
+def test_whole_licences(spark):
+    files = sorted(f for f in SYSTEM_TEXTS.iterdir() if not f.is_symlink() and f.name != "BSD")
+    rows = [(i, f.read_text(errors="replace")) for i, f in enumerate(files)]
+    mozilla = next(text for (_, text), f in zip(rows, files) if f.name == "MPL-2.0")
+    rows += [(100, f"Released under the MIT License. {mozilla} Licensed under the ISC License."), (100, "Licensed under CC0 1.0."), (None, mozilla)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = scan_licenses(docs, common_notices(spark), common_texts(spark)).collect()
+    names = lambda i: sorted(r.license for r in found if r.id == i)
+    assert {f.name: names(i) for i, f in enumerate(files)} == {f.name: [NAMES.get(f.name, f.name)] for f in files}
+    assert names(100) == ["CC0-1.0", "ISC", "MIT", "MPL-2.0"] and names(None) == ["MPL-2.0"]
