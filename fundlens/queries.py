@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.operators import adapter, analytics, extract, funds, history, quality, records
+from fundlens.operators import adapter, analytics, extract, funds, history, quality, records, research
 from fundlens.operators import captures as cap
 from fundlens.plans import ingest as ing
 from fundlens.plans.totals import run_metrics, update_payment_totals
@@ -473,3 +473,45 @@ def value_ranking(spark, source_dir):
 def valuation_clusters(spark, source_dir, k=8, seed=7):
     """Peer clusters of latest-run companies by valuation multiples."""
     return analytics.valuation_clusters(t.empresa(spark, source_dir), k, seed)
+
+
+# Research ------------------------------------------------------------------------
+
+def balance_history(spark, source_dir):
+    """Company figures per balance sheet, with growth and later restatements."""
+    return research.balance_history(t.empresa(spark, source_dir))
+
+
+def column_drift(spark, source_dir, min_keep=0.5, max_factor=10.0):
+    """Company columns whose fill or median jumped between runs."""
+    return research.column_drift(t.empresa(spark, source_dir), min_keep, max_factor)
+
+
+def dividend_coverage(spark, source_dir, as_of=None):
+    """Whether latest-run companies earn what they pay out."""
+    return research.dividend_coverage(t.empresa(spark, source_dir), t.provento(spark, source_dir), as_of)
+
+
+def share_class_gap(spark, source_dir):
+    """Price ratios between an issuer's share classes against their past."""
+    return research.share_class_gap(t.empresa(spark, source_dir))
+
+
+def sector_index(spark, source_dir):
+    """Chained total-return index per sector and for the market."""
+    return research.sector_index(t.empresa(spark, source_dir), t.provento(spark, source_dir))
+
+
+def factor_backtest(spark, source_dir):
+    """How well each company measure foretold returns until the next run."""
+    return research.factor_backtest(t.empresa(spark, source_dir), t.provento(spark, source_dir))
+
+
+def screen_changes(spark, source_dir, **params):
+    """Funds that entered or left the income screen between runs, and why."""
+    return research.screen_changes(t.fii(spark, source_dir), t.rendimento(spark, source_dir), **params)
+
+
+def forecast_backtest(spark, source_dir, months=6):
+    """Each run's forecast of the next month's payouts against what funds paid."""
+    return research.forecast_backtest(t.fii(spark, source_dir), t.rendimento(spark, source_dir), months)
