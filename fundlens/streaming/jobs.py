@@ -13,7 +13,7 @@ checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.functions.pages import parsed_ddl
@@ -22,7 +22,7 @@ from fundlens.operators import extract
 from fundlens.operators.captures import latest_of, latest_pages, page_kind, parse_captures, url_param
 from fundlens.operators.records import PAGE_FIELDS
 from fundlens.plans import ingest as ing
-from fundlens.session import scratch_path
+from fundlens.session import run_date, scratch_path
 from fundlens.sources.store import replace_runs
 from fundlens.sources.tables import SCHEMAS, read_table, table_path
 
@@ -130,6 +130,12 @@ def stream_error_counts(
     )
 
 
+def page_quote(attrs: Column) -> tuple[Column, Column]:
+    """Ticker and price of a detail page by its attribute map; a malformed price is null."""
+    price, bad = parse_decimal(F.try_element_at(attrs, F.lit("cotacao")))
+    return F.lower(F.try_element_at(attrs, F.lit("papel"))), F.when(~bad, price)
+
+
 def stream_latest_quotes(
     spark: SparkSession, source_dir: str, out_dir: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
@@ -146,13 +152,9 @@ def stream_latest_quotes(
         F.timestamp_micros("fetched_us").alias("fetched_at"),
         extract.attribute_map(F.col("attrs")).alias("attrs"),
     )
-    price, bad = parse_decimal(F.try_element_at("attrs", F.lit("cotacao")))
-    events = details.select(
-        "capture_id", "run_id", "fetched_at",
-        F.lower(F.try_element_at("attrs", F.lit("papel"))).alias("ticker"),
-        price.alias("cotacao"),
-        bad.alias("_bad"),
-    ).where(F.col("ticker").isNotNull() & F.col("cotacao").isNotNull() & ~F.col("_bad"))
+    ticker, price = page_quote(F.col("attrs"))
+    events = details.select("capture_id", "run_id", "fetched_at", ticker.alias("ticker"), price.alias("cotacao"))
+    events = events.where(F.col("ticker").isNotNull() & F.col("cotacao").isNotNull())
     best = F.max_by(
         F.struct("cotacao", "fetched_at", "capture_id", "run_id"),
         F.struct("fetched_at", "capture_id"),
@@ -182,7 +184,7 @@ DIVIDEND_KEY = ["ticker", "dtpgto", "valor", "tipo", "qntacoes"]
 def page_dividends(pages: DataFrame) -> DataFrame:
     """Valid dividend rows of parsed dividend pages, one per row of their tables."""
     rows = pages.select(
-        "capture_id",
+        "capture_id", "run_id",
         F.lower(url_param(F.col("url"), "papel")).alias("ticker"),
         F.explode("dividend_rows").alias("cells"),
     ).where(F.size("cells") >= 4)
@@ -191,7 +193,7 @@ def page_dividends(pages: DataFrame) -> DataFrame:
     qnt, qnt_bad = parse_integer(F.get("cells", 3))
     valid = ~(dt_bad | val_bad | qnt_bad) & dt.isNotNull() & val.isNotNull() & qnt.isNotNull()
     return rows.where(valid).select(
-        "capture_id", "ticker", dt.alias("dtpgto"), val.alias("valor"),
+        "capture_id", "run_id", "ticker", dt.alias("dtpgto"), val.alias("valor"),
         canonical_kind(F.get("cells", 2)).alias("tipo"), qnt.alias("qntacoes"),
     )
 
@@ -223,6 +225,65 @@ def stream_dividend_dedup(
     return page_dividends(pages).groupBy(*DIVIDEND_KEY).agg(F.min("capture_id").alias("first_capture"))
 
 
+def upcoming_dividends(pages: DataFrame) -> DataFrame:
+    """Dividends that were still to be paid when a run listed them, with their yield at the ticker's price in that run.
+
+    ``pages`` are the latest ones of each run and URL, with ``ticker`` and
+    ``cotacao`` of detail pages and ``dividend_rows`` of dividend pages.
+    """
+    due = page_dividends(pages).where((F.col("qntacoes") > 0) & (F.col("dtpgto") > run_date(F.col("run_id"))))
+    first = due.groupBy(*DIVIDEND_KEY).agg(F.min("run_id").alias("first_run"))
+    prices = pages.where("cotacao IS NOT NULL").groupBy("ticker", F.col("run_id").alias("first_run")).agg(
+        F.max_by("cotacao", "capture_id").alias("cotacao")
+    )
+    pay_yield = F.when(F.col("cotacao") > 0, 100 * F.col("valor") / F.col("qntacoes") / F.col("cotacao"))
+    return first.join(prices, ["ticker", "first_run"], "left").select(*DIVIDEND_KEY, "first_run", "cotacao", pay_yield.alias("pay_yield"))
+
+
+def alert_pages(parsed: DataFrame) -> DataFrame:
+    """What :func:`upcoming_dividends` needs of parsed detail and dividend pages; pages without a ticker have an empty one."""
+    quoted, price = page_quote(extract.attribute_map(F.col("attrs")))
+    detail = F.col("kind") == "detail"
+    ticker = F.when(detail, quoted).otherwise(F.lower(url_param(F.col("url"), "papel")))
+    return parsed.select(
+        "capture_id", "run_id", "url", F.coalesce(ticker, F.lit("")).alias("ticker"), F.when(detail, price).alias("cotacao"), "dividend_rows"
+    )
+
+
+def stream_dividend_alerts(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Announce dividends still to be paid, with their yield, as pages stream in.
+
+    Each micro-batch lands what its pages say and then works out anew the
+    alerts of the tickers it touches, from all their landed pages.  So prices
+    and dividends may come in any order, and a retried page takes back what
+    the page before it announced.  A ticker's alerts are those of the last
+    batch that touched it; a replayed batch overwrites its own.
+    """
+    output, ckpt = _folders(spark, "dividend-alerts", out_dir, checkpoint)
+    source = alert_pages(parse_captures(read_stream(spark, source_dir, "captures"), ("attrs", "dividend_rows"), ("detail", "dividend")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert_log(f"{output}/pages")(batch, batch_id)
+        landed = spark.read.schema(source.schema).parquet(f"{output}/pages")
+        arrived = landed.where(F.col("batch") == batch_id).select("run_id", "url").distinct()
+        # Earlier captures of the same pages may have spoken of other tickers.
+        landed.join(arrived, ["run_id", "url"], "left_semi").select("ticker").distinct().write.mode("overwrite").parquet(
+            f"{output}/touched/batch={batch_id}"
+        )
+        touched = spark.read.parquet(f"{output}/touched/batch={batch_id}")
+        pages = latest_pages(landed.drop("batch")).join(touched, "ticker", "left_semi")
+        upsert_log(f"{output}/alerts")(upcoming_dividends(pages), batch_id)
+
+    query = source.writeStream.foreachBatch(write).option("checkpointLocation", ckpt).trigger(availableNow=True).start()
+    run_to_end(query)
+    last = latest_of(spark.read.parquet(f"{output}/touched"), ["ticker"], order="batch").withColumnRenamed("ticker", "owner")
+    alerts = spark.read.parquet(f"{output}/alerts").alias("alerts")
+    current = (F.coalesce("ticker", F.lit("")) == F.col("owner")) & (F.col("alerts.batch") == F.col("last.batch"))
+    return alerts.join(last.alias("last"), current, "left_semi").drop("batch")
+
+
 def stream_ingest(
     spark: SparkSession,
     source_dir: str,

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from fundlens.operators.captures import page_kind, parse_pages
+from fundlens.operators import extract
+from fundlens.operators.captures import page_kind, parse_captures, parse_pages
 from fundlens.plans import ingest as ing
 from fundlens.sources.tables import captures, errors, read_table
 from fundlens.streaming import jobs
@@ -65,3 +66,46 @@ def test_streamed_ingest_equals_backfill(spark, sf0001, tmp_path):
     assert _rows(final.select(*key, "msg").fillna("")) == _rows(want.select(*key, "msg").fillna(""))
     for table in ("empresa", "provento", "errors"):
         assert set(read_table(spark, store, table).collect()) == set(read_table(spark, batch, table).collect())
+
+
+def test_latest_quotes_equal_batch(spark, sf0001, tmp_path):
+    got = jobs.stream_latest_quotes(spark, sf0001, out_dir=str(tmp_path / "quotes"))
+    ticker, price = jobs.page_quote(extract.attribute_map(F.col("attrs")))
+    pages = parse_captures(captures(spark, sf0001), ("attrs",), ("detail",))
+    want = {}
+    for r in pages.select("fetched_us", "capture_id", ticker.alias("ticker"), price.alias("price")).collect():
+        if r.ticker is not None and r.price is not None:
+            want[r.ticker] = max(want.get(r.ticker, (0,)), (r.fetched_us, r.capture_id, r.price))
+    assert {r.ticker: (r.capture_id, r.cotacao) for r in got.collect()} == {t: w[1:] for t, w in want.items()}
+
+
+def test_alerts_do_not_depend_on_arrival(spark, sf0001, tmp_path):
+    out = str(tmp_path / "out")
+    job = lambda source: jobs.stream_dividend_alerts(spark, source, out_dir=out)
+    *_, final = _in_two_steps(spark, sf0001, tmp_path / "source", job)
+    again = job(str(tmp_path / "source"))
+    pages = parse_pages(captures(spark, sf0001), ("attrs", "dividend_rows"), kinds=("detail", "dividend"))
+    want = _rows(jobs.upcoming_dividends(jobs.alert_pages(pages)))
+    assert _rows(final) == _rows(again) == want and want
+
+
+def test_a_retried_page_takes_back_its_alerts(spark, tmp_path):
+    """Made-up pages of one ticker: dividends first, then the price, then a retry with another dividend."""
+    run, site = "2026-11-09T21:00:00", "http://www.fundamentos.example"
+    row = lambda day, value: f"<tr><td>{day}</td><td>{value}</td><td>DIVIDENDO</td><td>2</td></tr>"
+    table = lambda *rows: f'<table id="resultado"><tbody>{"".join(rows)}</tbody></table>'
+    cell = lambda label, value: f'<td class="label"><span class="txt">{label}</span></td><td class="data"><span class="txt">{value}</span></td>'
+    detail = f'<table class="w728"><tr>{cell("Papel", "ABCD3")}{cell("Cotação", "20,00")}</tr></table>'
+    dividends, quote = f"{site}/proventos.php?papel=ABCD3&tipo=2", f"{site}/detalhes.php?papel=ABCD3"
+    arriving = [(dividends, table(row("01/12/2026", "4,00"), row("01/10/2026", "4,00"))), (quote, detail), (dividends, table(row("02/12/2026", "1,00")))]
+    seen = []
+    for i, (url, html) in enumerate(arriving):
+        page = spark.createDataFrame([(i, run, url, None, 200, html)], "capture_id long, run_id string, url string, fetched_at timestamp, http_status int, html string")
+        page.write.mode("append").parquet(f"{tmp_path}/source/captures.parquet")
+        found = jobs.stream_dividend_alerts(spark, f"{tmp_path}/source", out_dir=f"{tmp_path}/out").collect()
+        seen.append([(r.ticker, str(r.dtpgto), r.valor, r.cotacao, r.pay_yield) for r in found])
+    assert seen == [
+        [("abcd3", "2026-12-01", 4.0, None, None)],
+        [("abcd3", "2026-12-01", 4.0, 20.0, 10.0)],
+        [("abcd3", "2026-12-02", 1.0, 20.0, 2.5)],
+    ]
