@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.values import canonical_kind, parse_date, parse_decimal, parse_integer
 from fundlens.operators import extract
-from fundlens.operators.captures import page_kind
+from fundlens.operators.captures import latest_pages, page_kind
 from fundlens.session import materialize
 from fundlens.sources.layout import COMPANY_FIELDS, COMPANY_REQUIRED, DATE_KEYS, DECIMAL_KEYS, INTEGER_KEYS
 
@@ -90,16 +90,46 @@ def _first_true(conds: list[tuple[Column, Column]]) -> Column:
     return expr
 
 
-def outcomes(pages: DataFrame, run: str | None = None) -> DataFrame:
+def affected_rows(landed: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Listing rows (run_id, list_url, row_pos, detail_url) whose outcome the pages ``arrived`` may change.
+
+    These are the rows of a listing page that arrived, those that a capture
+    before it had included, and the rows whose detail page, or the dividend
+    page that this links to, arrived.  ``landed`` are all parsed captures of
+    the runs, superseded ones too.
+    """
+    urls = arrived.select("run_id", "url").distinct()
+    links = extract.detail_pages(landed).select("run_id", "url", "dividend_url")
+    leading = links.join(urls.withColumnRenamed("url", "dividend_url"), ["run_id", "dividend_url"], "left_semi")
+    urls = urls.union(leading.select("run_id", "url")).distinct()
+    rows = extract.listing_rows(landed).select(
+        "run_id", "list_url", "row_pos", F.when(F.col("n_cells") >= 3, extract.detail_url(F.col("list_url"), F.col("papel"))).alias("detail_url")
+    )
+    found = [rows.join(urls.withColumnRenamed("url", key), ["run_id", key], "left_semi").select(rows.columns) for key in ("list_url", "detail_url")]
+    return found[0].union(found[1]).distinct()
+
+
+def pages_of_rows(landed: DataFrame, rows: DataFrame) -> DataFrame:
+    """The latest listing, detail and dividend pages that the listing ``rows`` are built from."""
+    own = rows.select("run_id", F.col("detail_url").alias("url"))
+    linked = extract.detail_pages(landed).join(own, ["run_id", "url"], "left_semi").select("run_id", F.col("dividend_url").alias("url"))
+    urls = rows.select("run_id", F.col("list_url").alias("url")).union(own).union(linked).distinct()
+    return latest_pages(landed.join(urls, ["run_id", "url"], "left_semi").select(landed.columns))
+
+
+def outcomes(pages: DataFrame, run: str | None = None, only: DataFrame | None = None) -> DataFrame:
     """One row per listing row: ``msg``/``detail`` plus the typed company and dividends.
 
     ``pages`` are parsed pages (see :func:`fundlens.operators.captures.parse_pages`)
-    with ``PAGE_FIELDS``; ``run`` restricts to one run.  A ticker's dividends are
+    with ``PAGE_FIELDS``; ``run`` restricts to one run, ``only`` to the listing
+    rows (run_id, list_url, row_pos) that it names.  A ticker's dividends are
     read from the page that its detail page links to, whatever its path.
     """
     rows = extract.listing_rows(pages)
     if run is not None:
         rows = rows.where(F.col("run_id") == F.lit(run))
+    if only is not None:
+        rows = rows.join(only, ["run_id", "list_url", "row_pos"], "left_semi")
     rows = rows.select(
         "run_id", "list_url", "row_pos", "papel", "nomecomercial", "razaosocial", "n_cells",
         F.when(F.col("n_cells") >= 3, extract.detail_url(F.col("list_url"), F.col("papel"))).alias("detail_url"),

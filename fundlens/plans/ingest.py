@@ -6,7 +6,7 @@ One ingest, of one run or of many:
 2. build the outcome of every listing row and materialise it, so the three
    tables and the returned rows come from one computation;
 3. give every row an id and check that each dividend's company is there;
-4. write the runs' rows of all three tables to a new version, each table in
+4. write the runs' rows of all three tables, and the outcomes, to a new version, each table in
    one job, and commit it (see :mod:`fundlens.sources.store`).
 
 Ids are hashes of the run and the row's source position, so a rerun stores
@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.operators import records
-from fundlens.operators.captures import parse_pages
+from fundlens.operators.captures import latest_pages, parse_pages
 from fundlens.operators.funds import latest_run
 from fundlens.session import materialize, scratch_path
 from fundlens.sources import store as versions
 from fundlens.sources.layout import COMPANY_COLUMNS
-from fundlens.sources.tables import read_table
+from fundlens.sources.tables import STORED, read_table, stored_table
 from fundlens.sources.tables import captures as read_captures
 
 # Dividends and errors are written before companies.
@@ -44,17 +44,17 @@ def build_runs(captures: DataFrame, run: str | None = None) -> dict[str, DataFra
     return build_from_pages(parse_pages(captures, records.PAGE_FIELDS, run), run)
 
 
-def build_from_pages(pages: DataFrame, run: str | None = None) -> dict[str, DataFrame]:
+def build_from_pages(pages: DataFrame, run: str | None = None, only: DataFrame | None = None) -> dict[str, DataFrame]:
     """As :func:`build_runs`, from already parsed pages.
 
     The outcome is materialised, so the tables and the returned rows all read
     one computation.
     """
-    outcome = records.with_distinct_companies(materialize(records.outcomes(pages, run)))
+    outcome = records.with_distinct_companies(materialize(records.outcomes(pages, run, only)))
     return {
         "outcome": records.run_outcome_rows(outcome),
         "companies": outcome.where(F.col("msg").isNull()),
-        "empresa": records.company_records(outcome).select(*COMPANY_COLUMNS),
+        "empresa": outcome.where(F.col("msg").isNull()).select("company.*", "list_url", "row_pos"),
         "provento": records.keyed_dividends(outcome),
         "errors": records.keyed_errors(outcome),
     }
@@ -76,7 +76,61 @@ def key_problems(built: dict[str, DataFrame]) -> DataFrame:
 
 
 def stored_rows(built: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {table: built[table].select(*columns) for table, columns in STORED_COLUMNS.items()}
+    """What the store keeps: the columns of each table and the listing row that a row was built from."""
+    return {table: built[table].select(*columns, "list_url", "row_pos") for table, columns in STORED_COLUMNS.items()}
+
+
+def rows_with_outcome(built: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """As :func:`stored_rows`, with the outcome of every listing row."""
+    return stored_rows(built) | {"outcome": built["outcome"]}
+
+
+def runs_with_taken_ids(built: dict[str, DataFrame], amended: DataFrame, store: str) -> list[str]:
+    """Runs in which a built row got an id that the store holds for another listing row, not among the ``amended``."""
+    found = None
+    for table in STORED_COLUMNS:
+        new = built[table].select("codigoexec", "id")
+        kept = stored_table(new.sparkSession, store, table).select(*versions.LISTING_ROW, "id")
+        taken = kept.join(new, ["codigoexec", "id"], "left_semi").join(amended, versions.LISTING_ROW, "left_anti").select("codigoexec")
+        found = taken if found is None else found.union(taken)
+    return [r[0] for r in found.distinct().collect()]
+
+
+def update_runs(landed: DataFrame, arrived: DataFrame, store: str, merge_after: int = 50) -> None:
+    """Brings ``store`` up to date with the parsed captures ``arrived``, which are among the ``landed`` ones.
+
+    A run that the store lacks is built whole.  Of other runs only the listing
+    rows that the new pages bear on are built again and replaced.  After
+    ``merge_after`` such changes a run is written as a whole again, so that
+    readers have few files to compare.  In the rare case that a new id is taken
+    by another row, the run is built whole, which tells the two apart.
+    """
+    spark = landed.sparkSession
+    known = versions.current_versions(spark, store)
+    arrived_runs = run_ids(arrived)
+    whole, runs = [r for r in arrived_runs if r not in known], [r for r in arrived_runs if r in known]
+    if runs:
+        pages, new = (df.where(F.col("run_id").isin(runs)) for df in (landed, arrived))
+        rows = materialize(records.affected_rows(pages, new))
+        built = build_from_pages(records.pages_of_rows(pages, rows), only=rows)
+        amended = rows.select(F.col("run_id").alias("codigoexec"), "list_url", "row_pos")
+        taken = runs_with_taken_ids(built, amended, store)
+        whole, runs = whole + taken, [r for r in runs if r not in taken]
+        if runs:
+            built, amended = only_runs(built, runs), amended.where(F.col("codigoexec").isin(runs))
+            versions.amend_runs(rows_with_outcome(built), amended, store, runs)
+    if whole:
+        built = build_from_pages(latest_pages(landed.where(F.col("run_id").isin(whole))))
+        versions.replace_runs(rows_with_outcome(built), store, whole)
+    merge_amendments(spark, store, merge_after)
+
+
+def merge_amendments(spark: SparkSession, store: str, least: int = 1) -> None:
+    """Writes runs that were amended ``least`` times or more as a whole again; their rows stay the same."""
+    runs = [run for run, parts in versions.amendments(spark, store).items() if len(parts) >= least]
+    if runs:
+        tables = {t: stored_table(spark, store, t).where(F.col("codigoexec").isin(runs)).drop("version") for t in STORED}
+        versions.replace_runs(tables, store, runs)
 
 
 def write_runs(built: dict[str, DataFrame], store: str, runs: list[str]) -> None:
@@ -91,13 +145,13 @@ def write_runs(built: dict[str, DataFrame], store: str, runs: list[str]) -> None
     sound = [run for run in runs if run not in failed]
     try:
         if sound:
-            versions.replace_runs(stored_rows(only_runs(built, sound) if failed else built), store, sound)
+            versions.replace_runs(rows_with_outcome(only_runs(built, sound) if failed else built), store, sound)
     except Exception as error:
         if len(runs) == 1:
             raise
         for run in sound:
             try:
-                versions.replace_runs(stored_rows(only_runs(built, [run])), store, [run])
+                versions.replace_runs(rows_with_outcome(only_runs(built, [run])), store, [run])
             except Exception as own:
                 failed[run] = own
         if not failed:

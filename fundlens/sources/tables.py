@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fundlens.sources.layout import company_schema, struct_of
-from fundlens.sources.store import current_versions, is_current, is_store
+from fundlens.sources.store import current_rows, is_store
 
 CAPTURES = struct_of(
     "capture_id bigint, run_id string, url string, fetched_at timestamp, "
@@ -51,6 +51,14 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def stored_table(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """Current rows of a table of a store, with the listing row that each was built from and the detail of errors."""
+    schema = SCHEMAS[name]
+    source = "list_url string, row_pos int, " + ("detail string, " if name == "errors" else "")
+    more = [f for f in struct_of(f"{source}version string") if f.name not in schema.fieldNames()]
+    return current_rows(spark.read.schema(T.StructType([*schema.fields, *more])).parquet(table_path(store, name)), store)
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``source_dir`` with its declared schema.
 
@@ -58,11 +66,10 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     (``<dir>/<name>.parquet``), or is a store that the ingest jobs wrote, of
     which each run's current rows are read.  Columns come back in declared order.
     """
-    schema, path = SCHEMAS[name], table_path(source_dir, name)
+    schema = SCHEMAS[name]
     if name in STORED and is_store(spark, source_dir):
-        versioned = T.StructType([*schema.fields, T.StructField("version", T.StringType())])
-        return spark.read.schema(versioned).parquet(path).where(is_current(current_versions(spark, source_dir))).select(*schema.fieldNames())
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        return stored_table(spark, source_dir, name).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(table_path(source_dir, name)).select(*schema.fieldNames())
 
 
 def captures(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,7 +23,6 @@ from fundlens.operators.captures import latest_of, latest_pages, page_kind, pars
 from fundlens.operators.records import PAGE_FIELDS
 from fundlens.plans import ingest as ing
 from fundlens.session import run_date, scratch_path
-from fundlens.sources.store import replace_runs
 from fundlens.sources.tables import SCHEMAS, read_table, table_path
 
 
@@ -294,12 +293,11 @@ def stream_ingest(
     """Ingest captures as they stream in; the end state equals a batch backfill.
 
     Every micro-batch is parsed once and its pages appended to a landing
-    table under the batch id.  The runs the batch touches are then rebuilt
-    from all landed pages of those runs and replaced in one commit, together
-    with the outcome of their listing rows, so a capture arriving after its run
-    was first written (a retried page, a late fetch) updates that run.
-    Replaying a batch after a restart rewrites the same landing folder and
-    replaces the same runs, so nothing is counted twice.
+    table under the batch id.  Of runs that are stored already, only the tickers
+    that the new pages bear on are built again, from all landed pages, and
+    replaced in one commit; so a retried page or a late fetch rewrites one
+    ticker's rows.  Replaying a batch after a restart rewrites the same landing
+    folder and builds the same rows, so nothing is counted twice.
     """
     base = out_dir or scratch_path(spark, "stream-ingest")
     store = store or f"{base}/store"
@@ -310,10 +308,9 @@ def stream_ingest(
         folder = f"{landing}/batch={batch_id}"
         batch.write.mode("overwrite").partitionBy("run_id").parquet(folder)
         # Read back what has landed, so that no page is parsed again.
-        runs = ing.run_ids(spark.read.schema(ddl).parquet(folder))
-        landed = spark.read.schema(f"{ddl}, batch long").parquet(landing).drop("batch").where(F.col("run_id").isin(runs))
-        built = ing.build_from_pages(latest_pages(landed))
-        replace_runs(ing.stored_rows(built) | {"outcome": built["outcome"]}, store, runs)
+        arrived = spark.read.schema(ddl).parquet(folder)
+        landed = spark.read.schema(f"{ddl}, batch long").parquet(landing).drop("batch")
+        ing.update_runs(landed, arrived, store)
 
     parsed = parse_captures(read_stream(spark, source_dir, "captures"), PAGE_FIELDS)
     q = (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from fundlens.operators import extract
 from fundlens.operators.captures import page_kind, parse_captures, parse_pages
 from fundlens.plans import ingest as ing
+from fundlens.sources.store import amendments
 from fundlens.sources.tables import captures, errors, read_table
 from fundlens.streaming import jobs
 
@@ -68,6 +69,32 @@ def test_streamed_ingest_equals_backfill(spark, sf0001, tmp_path):
         assert set(read_table(spark, store, table).collect()) == set(read_table(spark, batch, table).collect())
 
 
+def test_a_late_page_rewrites_one_ticker(spark, sf0001, tmp_path):
+    """A detail page fetched again, its text altered for the test, after its run was stored."""
+    out, store, source, batch = (str(tmp_path / n) for n in ("out", "store", "source", "batch"))
+    rows = captures(spark, sf0001)
+    rows.coalesce(1).write.parquet(f"{source}/captures.parquet")
+    before = jobs.stream_ingest(spark, source, store=store, out_dir=out).where("msg IS NULL").orderBy("codigoexec", "papel").first()
+    url = f"http://www.fundamentos.example/detalhes.php?papel={before.papel}"
+    last = rows.agg(F.max("capture_id")).first()[0]
+    again = rows.where((F.col("run_id") == before.codigoexec) & (F.col("url") == url) & (F.col("http_status") == 200)).orderBy(F.desc("capture_id")).limit(1)
+    again.select(F.lit(last + 1).alias("capture_id"), "run_id", "url", "fetched_at", "http_status", F.lit("<p>moved</p>").alias("html")).write.mode("append").parquet(
+        f"{source}/captures.parquet"
+    )
+    after = jobs.stream_ingest(spark, source, store=store, out_dir=out)
+    (written,) = amendments(spark, store)[before.codigoexec]
+    new = spark.read.parquet(f"{store}/outcome.parquet/version={written}").collect()
+    assert {(r.papel, r.msg) for r in new} == {(before.papel, "no_detail_blocks")}
+    want = ing.ingest_backfill(spark, captures(spark, source), batch)
+    assert _rows(after.fillna("")) == _rows(want.select(after.columns).fillna(""))
+    tables = ("empresa", "provento", "errors")
+    wanted = {t: set(read_table(spark, batch, t).collect()) for t in tables}
+    assert {t: set(read_table(spark, store, t).collect()) for t in tables} == wanted
+    ing.merge_amendments(spark, store)
+    assert amendments(spark, store) == {}
+    assert {t: set(read_table(spark, store, t).collect()) for t in tables} == wanted
+
+
 def test_latest_quotes_equal_batch(spark, sf0001, tmp_path):
     got = jobs.stream_latest_quotes(spark, sf0001, out_dir=str(tmp_path / "quotes"))
     ticker, price = jobs.page_quote(extract.attribute_map(F.col("attrs")))
