@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.values import canonical_kind, parse_date, parse_decimal, parse_integer
 from fundlens.operators import extract
-from fundlens.operators.captures import latest_pages, page_kind
+from fundlens.operators.captures import page_kind
 from fundlens.session import materialize
 from fundlens.sources.layout import COMPANY_FIELDS, COMPANY_REQUIRED, DATE_KEYS, DECIMAL_KEYS, INTEGER_KEYS
 
@@ -109,12 +109,11 @@ def affected_rows(landed: DataFrame, arrived: DataFrame) -> DataFrame:
     return found[0].union(found[1]).distinct()
 
 
-def pages_of_rows(landed: DataFrame, rows: DataFrame) -> DataFrame:
-    """The latest listing, detail and dividend pages that the listing ``rows`` are built from."""
+def urls_of_rows(landed: DataFrame, rows: DataFrame) -> DataFrame:
+    """(run_id, url) of the listing, detail and dividend pages that the listing ``rows`` are built from."""
     own = rows.select("run_id", F.col("detail_url").alias("url"))
     linked = extract.detail_pages(landed).join(own, ["run_id", "url"], "left_semi").select("run_id", F.col("dividend_url").alias("url"))
-    urls = rows.select("run_id", F.col("list_url").alias("url")).union(own).union(linked).distinct()
-    return latest_pages(landed.join(urls, ["run_id", "url"], "left_semi").select(landed.columns))
+    return rows.select("run_id", F.col("list_url").alias("url")).union(own).union(linked).where("url IS NOT NULL").distinct()
 
 
 def outcomes(pages: DataFrame, run: str | None = None, only: DataFrame | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fundlens.operators import records
 from fundlens.operators.captures import latest_pages, parse_pages
 from fundlens.operators.funds import latest_run
-from fundlens.session import materialize, scratch_path
+from fundlens.session import scratch_path, stored
 from fundlens.sources import store as versions
 from fundlens.sources.layout import COMPANY_COLUMNS
 from fundlens.sources.tables import STORED, read_table, stored_table
@@ -47,10 +47,10 @@ def build_runs(captures: DataFrame, run: str | None = None) -> dict[str, DataFra
 def build_from_pages(pages: DataFrame, run: str | None = None, only: DataFrame | None = None) -> dict[str, DataFrame]:
     """As :func:`build_runs`, from already parsed pages.
 
-    The outcome is materialised, so the tables and the returned rows all read
-    one computation.
+    The outcome is stored once, so the tables and the returned rows all read
+    one computation, each its own columns only.
     """
-    outcome = records.with_distinct_companies(materialize(records.outcomes(pages, run, only)))
+    outcome = records.with_distinct_companies(stored(records.outcomes(pages, run, only), "outcome"))
     return {
         "outcome": records.run_outcome_rows(outcome),
         "companies": outcome.where(F.col("msg").isNull()),
@@ -111,8 +111,10 @@ def update_runs(landed: DataFrame, arrived: DataFrame, store: str, merge_after:
     whole, runs = [r for r in arrived_runs if r not in known], [r for r in arrived_runs if r in known]
     if runs:
         pages, new = (df.where(F.col("run_id").isin(runs)) for df in (landed, arrived))
-        rows = materialize(records.affected_rows(pages, new))
-        built = build_from_pages(records.pages_of_rows(pages, rows), only=rows)
+        # Both lists are stored, so that Spark knows their size: short ones are sent to the pages, which then stay where they are.
+        rows = stored(records.affected_rows(pages, new), "rows")
+        urls = stored(records.urls_of_rows(pages, rows), "urls")
+        built = build_from_pages(latest_pages(pages.join(urls, ["run_id", "url"], "left_semi").select(pages.columns)), only=rows)
         amended = rows.select(F.col("run_id").alias("codigoexec"), "list_url", "row_pos")
         taken = runs_with_taken_ids(built, amended, store)
         whole, runs = whole + taken, [r for r in runs if r not in taken]
