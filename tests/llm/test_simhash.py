@@ -6,6 +6,7 @@ import re
 import pytest
 from xxhash import xxh64_intdigest
 
+from fundlens.llm import simhash as module
 from fundlens.llm.simhash import close_links, drop_near_duplicates, near_duplicates, simhash
 from fundlens.operators.components import connected_components
 
@@ -81,3 +82,21 @@ def test_odd_rows(spark):
     assert len(kept) == 4 and {r.text for r in kept} == {"a b c d e", "other words here now", "lone row", None}
     assert near_duplicates(docs.limit(0)).count() == 0
     assert drop_near_duplicates(docs.limit(0)).columns == docs.columns
+
+
+def test_rows_are_not_broadcast(spark, monkeypatch, capsys):
+    plans = []
+
+    def planned(df):
+        capsys.readouterr()
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return df
+
+    kept, linked = module.stored, module.connected_components
+    monkeypatch.setattr(module, "stored", lambda df, name: kept(planned(df), name))
+    monkeypatch.setattr(module, "connected_components", lambda links: linked(planned(links)))
+    docs = spark.createDataFrame([(i, f"a b c d {i % 7}") for i in range(50)], "doc_id long, text string")
+    assert planned(near_duplicates(docs)).count() == 50
+    assert len(plans) == 4 and "SortMergeJoin" in plans[1]
+    assert not [p for p in plans if "BroadcastHashJoin" in p]
