@@ -100,3 +100,13 @@ def test_rows_are_not_broadcast(spark, monkeypatch, capsys):
     assert planned(near_duplicates(docs)).count() == 50
     assert len(plans) == 4 and "SortMergeJoin" in plans[1]
     assert not [p for p in plans if "BroadcastHashJoin" in p]
+
+
+def test_kept_rows_are_not_broadcast(spark, capsys):
+    docs = spark.createDataFrame([(i, f"a b c d {i % 7}") for i in range(50)], "doc_id long, text string")
+    kept = drop_near_duplicates(docs)
+    assert len(kept.collect()) == len({r.component_id for r in near_duplicates(docs).collect()})
+    capsys.readouterr()
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
