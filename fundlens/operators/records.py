@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.functions.values import canonical_kind, parse_date, parse_decimal, parse_integer
+from fundlens.functions.values import canonical_kind, date_element, decimal_element, integer_element, once
 from fundlens.operators import extract
 from fundlens.operators.captures import page_kind
 from fundlens.session import materialize
@@ -63,20 +63,23 @@ def distinct_ids(rows: DataFrame, table: str, position: list[str]) -> DataFrame:
 
 
 def _dividend_cells(rows: Column) -> Column:
-    """Typed dividend rows (with per-cell malformed flags) from raw cell arrays."""
+    """Typed dividend rows from raw cell arrays; malformed ones are flagged and keep their text."""
 
     def one(r: Column) -> Column:
-        dt, dt_bad = parse_date(F.get(r, 0))
-        val, val_bad = parse_decimal(F.get(r, 1))
-        qnt, qnt_bad = parse_integer(F.get(r, 3))
-        bad = (F.size(r) < 4) | dt_bad | val_bad | qnt_bad
+        cells = F.struct(
+            date_element(F.get(r, 0)).alias("dtpgto"), decimal_element(F.get(r, 1)).alias("valor"), integer_element(F.get(r, 3)).alias("qntacoes")
+        )
+        return once(cells, lambda c: typed(r, c))
+
+    def typed(r: Column, c: Column) -> Column:
+        bad = F.coalesce((F.size(r) < 4) | c["dtpgto"]["bad"] | c["valor"]["bad"] | c["qntacoes"]["bad"], F.lit(True))
         return F.struct(
-            dt.alias("dtpgto"),
-            val.alias("valor"),
+            c["dtpgto"]["value"].alias("dtpgto"),
+            c["valor"]["value"].alias("valor"),
             canonical_kind(F.get(r, 2)).alias("tipo"),
-            qnt.alias("qntacoes"),
-            F.coalesce(bad, F.lit(True)).alias("bad"),
-            F.to_json(r).alias("raw"),
+            c["qntacoes"]["value"].alias("qntacoes"),
+            bad.alias("bad"),
+            F.when(bad, F.to_json(r)).alias("raw"),
         )
 
     return F.transform(F.coalesce(rows, F.array().cast("array<array<string>>")), one)
@@ -159,10 +162,8 @@ def outcomes(pages: DataFrame, run: str | None = None, only: DataFrame | None =
     # each where column functions would take dozens.
     def parsed(a: Column) -> Column:
         fields = [a["value"].alias("raw")]
-        for name, keys, parser in (("decimal", DECIMAL_KEYS, parse_decimal), ("int", INTEGER_KEYS, parse_integer), ("date", DATE_KEYS, parse_date)):
-            value, bad = parser(a["value"])
-            asked = a["key"].isin(keys)
-            fields += [F.when(asked, value).alias(name), F.when(asked, bad).alias(f"{name}_bad")]
+        for name, keys, parser in (("decimal", DECIMAL_KEYS, decimal_element), ("int", INTEGER_KEYS, integer_element), ("date", DATE_KEYS, date_element)):
+            fields.append(F.when(a["key"].isin(keys), parser(a["value"])).alias(name))
         return F.struct(a["key"].alias("key"), F.struct(*fields).alias("v"))
 
     base = [
@@ -181,9 +182,9 @@ def outcomes(pages: DataFrame, run: str | None = None, only: DataFrame | None =
         if rule == "text":
             picked.append(f"{found}.raw AS v_{c}")
         elif rule in kind:
-            value = f"{found}.{kind[rule]}"
+            value = f"{found}.{kind[rule]}.value"
             value = f"try_cast(round({value}) AS BIGINT)" if rule == "rounded" else value
-            picked += [f"{value} AS v_{c}", f"coalesce({found}.{kind[rule]}_bad, false) AS bad_{c}", f"{found}.raw AS raw_{c}"]
+            picked += [f"{value} AS v_{c}", f"coalesce({found}.{kind[rule]}.bad, false) AS bad_{c}", f"{found}.raw AS raw_{c}"]
             checked.append(c)
     staged = staged.select(
         *base,

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from fundlens.functions import values
 from fundlens.functions.values import (
     canonical_kind,
     canonical_label_text,
@@ -15,6 +16,7 @@ from fundlens.functions.values import (
     parse_integer,
     round_display,
 )
+from fundlens.operators import records
 
 MALFORMED = "malformed"
 
@@ -92,3 +94,19 @@ def test_canonical_kind(spark):
     df = spark.createDataFrame([("JRS CAP PRÓPRIO",), ("jrs cap proprio",)], "k string")
     got = [r[0] for r in df.select(canonical_kind("k")).collect()]
     assert got == ["jrscappróprio", "jrscapproprio"]
+
+
+def test_array_elements_are_parsed_once_and_alike(spark, capsys):
+    texts = ["1.234,56", "R$ 7,5%", "3,12 B", "2 M", "-", "", " 12 ", "1e400", "NaN", "x", "1/2/2024", "31/02/2024", "9" * 30, "-1.200", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "raw string")
+    for parser, element in (
+        (values.parse_integer, values.integer_element),
+        (values.parse_decimal, values.decimal_element),
+        (values.parse_date, values.date_element),
+    ):
+        value, bad = parser("raw")
+        got = rows.select(value.alias("value"), bad.alias("bad"), F.transform(F.array("raw"), element)[0].alias("e"))
+        assert all((r.value, bool(r.bad)) == (r.e.value, bool(r.e.bad)) for r in got.collect())
+    capsys.readouterr()
+    spark.createDataFrame([([["1/2/2024", "1,5", "JCP", "1"]],)], "r array<array<string>>").select(records._dividend_cells(F.col("r"))).explain()
+    assert capsys.readouterr().out.count("[1], ,. %, .") == 1
