@@ -84,6 +84,36 @@ def test_remembered_words_encode_like_whole_texts(tokenizer):
     assert [np.frombuffer(b, "<u4").tolist() for b in WordEncoder(tokenizer).encode(texts)] == [e.ids for e in whole]
 
 
+def test_new_words_are_encoded_many_at_a_time_and_once(tokenizer):
+    letters = "abcdeéßñü"
+    words = [a + b + c + d for a in letters for b in letters for c in letters for d in letters]
+    encoder, given = WordEncoder(tokenizer), []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    whole, encoder.tokenizer = encoder.tokenizer, Counting()
+    for _ in range(2):
+        found = list(encoder.encode([" ".join(words)]))
+    assert np.frombuffer(found[0], "<u4").tolist() == whole.encode(" ".join(words), add_special_tokens=False).ids
+    assert len(given) <= len(words) / 100
+
+
+def test_forgotten_words_and_words_cut_in_two(tokenizer):
+    rng = random.Random(7)
+    # U+0958 is a letter that the tokenizer takes for a letter and a mark.
+    words = ["the", "été", "\u0958a", "naïve", "İx", "b<|endoftext|>c", "<|ENDOFTEXT|>", "it's", "a=1", "ΑΣ", "漢字"]
+    words += [f"w{chr(97 + n)}" for n in range(26)]
+    encoder, whole = WordEncoder(tokenizer, parts=20), Tokenizer.from_file(tokenizer)
+    for _ in range(30):
+        texts = [" ".join(rng.choices(words, k=rng.randint(0, 6))) for _ in range(3)]
+        found = [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)]
+        assert found == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+        assert len(encoder.slots) <= 20 + 18 * 4
+
+
 def test_no_rows_and_no_ids(spark, tokenizer):
     docs = spark.createDataFrame([(None, "a b"), (None, "a b")], "doc_id long, text string")
     assert [r.length for r in pack(docs, tokenizer).collect()] == [3, 3]
