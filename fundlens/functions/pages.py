stream_ingest: read each page tag once for all pages

Symptom: stream_ingest spends most of its CPU in the Python page parser.
Evidence: On 22 MB of captures, 2378 of 3670 CPU seconds per GB were Python; a profile showed attributes and tag names being taken apart for every one of 230 tags a page, and texts joined for cells that pairing never reads.
Fix: A page is split at its markup in one call, each distinct tag is read once and remembered, and only label cells get a label text and data cells a text unless whole cells are asked for.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1437 -> 1140 s, shuffle 1.71 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 81 -> 57 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 6461 -> 5165 s, shuffle 10.23 -> 5.67 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.65 GB, longest task 211 -> 164 s, peak JVM execution memory of a task 570 -> 738 MB; with hot keys, at 1 GB of input CPU 1377 -> 1056 s, shuffle 1.71 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 80 -> 55 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -29,19 +29,24 @@ _VOID = {
 }
 _CELL = {"td", "th"}
 _SECTION = {"tbody", "thead", "tfoot"}
-_IN_TABLE = _CELL | _SECTION | {"tr"}
 _KEPT = {"td", "tr", "tbody"}
 
+# What holds each part of a table in markup that leaves nothing out.
+_HOLDERS = dict.fromkeys(_CELL, {"tr"}) | {"tr": _SECTION} | dict.fromkeys(_SECTION, {"table"})
+
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))*+"""
+_TAG = re.compile(rf"(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})")
+_ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+
 # A comment; an element without rendered text, whole; a tag; other markup; a tag that never ends.
-_TOKEN = re.compile(
-    r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
+_MARKUP = re.compile(
+    rf"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
         |(?P<skipped>(?i:script|style|template))(?=[\s/>]).*?(?:</(?i:(?P=skipped))(?=[\s/>])[^>]*>|\Z)
-        |(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))*+)>
+        |(?P<tag>/?[a-zA-Z][^\s/>]*{_ATTRIBUTES})>
         |[!?/][^>]*>
         |[a-zA-Z/!?].*\Z)""",
     re.DOTALL | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 
 
 class Marks(NamedTuple):
@@ -72,6 +77,21 @@ def read_marks(attributes: str) -> Marks | None:
     return marks if any(marks) or marks.link is not None else None
 
 
+class Tag(NamedTuple):
+    """What a tag says, which is read once for all pages that repeat it."""
+
+    name: str
+    is_end: bool
+    is_empty: bool
+    marks: Marks | None
+
+
+def read_tag(markup: str) -> Tag:
+    slash, name, attributes = _TAG.fullmatch(markup).groups()
+    name = name.lower()
+    return Tag(name, bool(slash), name in _VOID or attributes.endswith("/"), None if slash else read_marks(attributes))
+
+
 class Span:
     """An element of the outline: its marks, its texts ``start:end`` and its descendants ``first:last``."""
 
@@ -85,41 +105,39 @@ class Span:
 class Outline:
     """The texts and the elements of interest of one page, in document order."""
 
-    def __init__(self, html: str, known: dict[str, Marks | None]):
-        """``known`` remembers the marks of attributes seen before, which repeat from page to page."""
+    def __init__(self, html: str, known: dict[str, Tag]):
+        """``known`` remembers the tags seen before, which repeat from page to page."""
         self.texts: list[str] = []
         self.spans: list[Span] = []
         self._tags, self._open = ["#document"], [None]
         texts, tags, opened = self.texts, self._tags, self._open
-        at = 0
-        for token in _TOKEN.finditer(html):
-            start, end = token.span()
-            if start > at:
-                text = html[at:start]
+        pieces = _MARKUP.split(html)  # a text, what is skipped, a tag, the next text and so on
+        for text, markup in zip(pieces[::3], pieces[2::3]):
+            if text:
                 texts.append(unescape(text) if "&" in text else text)
-            at = end
-            _, slash, tag, attributes = token.groups()
-            if tag is None:
+            if markup is None:
                 continue
-            tag = tag.lower()
-            if slash:
-                if tags[-1] == tag:  # nearly all end tags close the innermost element
-                    tags.pop()
-                    span = opened.pop()
-                    if span is not None:
-                        span.end, span.last = len(texts), len(self.spans)
-                else:
-                    self._end(tag)
-                continue
-            if attributes not in known:
-                known[attributes] = read_marks(attributes)
-            self._start(tag, known[attributes])
-            if tag in _VOID or attributes.endswith("/"):
-                if tag == "br":
-                    self.texts.append(" ")
-                self._close(len(self._tags) - 1)
-        if at < len(html):
-            texts.append(unescape(html[at:]))
+            tag = known.get(markup)
+            if tag is None:
+                tag = known[markup] = read_tag(markup)
+            name, is_end, is_empty, marks = tag
+            if not is_end:
+                if name in _HOLDERS and tags[-1] not in _HOLDERS[name]:
+                    self._make_place(name)
+                self._push(name, marks)
+                if is_empty:
+                    if name == "br":
+                        texts.append(" ")
+                    self._close(len(tags) - 1)
+            elif tags[-1] == name:  # nearly all end tags close the innermost element
+                tags.pop()
+                span = opened.pop()
+                if span is not None:
+                    span.end, span.last = len(texts), len(self.spans)
+            else:
+                self._end(name)
+        if pieces[-1]:
+            texts.append(unescape(pieces[-1]))
         self._close(1)
 
     def _close(self, depth: int) -> None:
@@ -143,24 +161,22 @@ class Outline:
         self._tags.append(tag)
         self._open.append(span)
 
-    def _start(self, tag: str, marks: Marks | None) -> None:
-        """Opens an element, closing cells and rows that the markup leaves open and adding those it leaves out."""
-        if tag in _IN_TABLE:
-            if tag in _CELL:
-                self._close_to(_CELL, {"tr", "table"})
-                if self._tags[-1] == "table" or self._tags[-1] in _SECTION:
-                    self._push("tr", None)
-            elif tag == "tr":
-                self._close_to({"tr"}, _SECTION | {"table"})
-                if self._tags[-1] == "table":
-                    self._push("tbody", None)
-            else:
-                self._close_to(_SECTION, {"table"})
-        self._push(tag, marks)
+    def _make_place(self, tag: str) -> None:
+        """Closes cells and rows that the markup leaves open before a part of a table, and adds those it leaves out."""
+        if tag in _CELL:
+            self._close_to(_CELL, {"tr", "table"})
+            if self._tags[-1] == "table" or self._tags[-1] in _SECTION:
+                self._push("tr", None)
+        elif tag == "tr":
+            self._close_to({"tr"}, _SECTION | {"table"})
+            if self._tags[-1] == "table":
+                self._push("tbody", None)
+        else:
+            self._close_to(_SECTION, {"table"})
 
     def _end(self, tag: str) -> None:
         """Closes an element further out; a stray end tag inside a cell closes nothing outside that cell."""
-        self._close_to({tag}, {"table"} if tag in _IN_TABLE else set() if tag == "table" else _CELL | {"table"})
+        self._close_to({tag}, {"table"} if tag in _HOLDERS else set() if tag == "table" else _CELL | {"table"})
 
     def text(self, span: Span) -> str:
         return " ".join("".join(self.texts[span.start : span.end]).split())
@@ -216,19 +232,22 @@ def _table_rows(page: Outline, ident: str) -> list[list[str]] | None:
     return [[page.text(c) for c in page.within(row) if c.tag == "td"] for row in page.within(body) if row.tag == "tr"]
 
 
-def _cells(page: Outline) -> list[dict]:
-    """Every td of every w728 block, with its place, flags, label text and text."""
+def _cells(page: Outline, whole: bool = True) -> list[dict]:
+    """Every td of every w728 block, with its place, flags, label text and text.
+
+    Unless the cells are asked for as a ``whole``, only label cells get a label
+    text and only data cells a text, which is what pairing them takes.
+    """
     cells = []
     blocks = [s for s in page.spans if s.marks and s.marks.is_block]
     for b, block in enumerate(blocks, start=1):
         tds = [s for s in page.within(block) if s.tag == "td"]
         for pos, cell in enumerate(tds, start=1):
-            name = next((s for s in page.within(cell) if s.marks and s.marks.is_text), None)
-            label = page.text(name) if name else None
+            is_label, is_data = (cell.marks.is_label, cell.marks.is_data) if cell.marks else (False, False)
+            name = next((s for s in page.within(cell) if s.marks and s.marks.is_text), None) if whole or is_label else None
             cells.append({
-                "block": b, "pos": pos,
-                "is_label": cell.marks is not None and cell.marks.is_label, "is_data": cell.marks is not None and cell.marks.is_data,
-                "label": label, "text": page.text(cell),
+                "block": b, "pos": pos, "is_label": is_label, "is_data": is_data,
+                "label": page.text(name) if name else None, "text": page.text(cell) if whole or is_data else None,
             })
     return cells
 
@@ -281,7 +300,7 @@ def extract_page(kind: str, url: str, html: str, fields: tuple[str, ...] = tuple
     fields = [f for f in fields if FIELDS[f][0] in (None, kind)]
     page, out = Outline(html, {} if known is None else known), {}
     if not {"n_blocks", "bad_label", "cells", "pairs", "attrs"}.isdisjoint(fields):
-        cells = _cells(page)
+        cells = _cells(page, whole="cells" in fields)
         pairs = pair_cells(cells) if "pairs" in fields or "attrs" in fields else []
         out = {
             "n_blocks": sum(s.marks is not None and s.marks.is_block for s in page.spans),
@@ -310,7 +329,7 @@ def extractor(fields: tuple[str, ...], pages_at_once: int = 64) -> Callable[[Ite
     schema = pa.schema(_BASE + [(f, FIELDS[f][1]) for f in fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, Marks | None] = {}
+        known: dict[str, Tag] = {}
         for batch in batches:
             for start in range(0, batch.num_rows, pages_at_once):
                 rows = batch.slice(start, pages_at_once).to_pylist()

@@ -7,6 +7,7 @@ from hashlib import sha256
 import pytest
 from tree_pages import read_page
 
+from fundlens.functions import pages
 from fundlens.functions.pages import FIELDS, extract_page, last_per_key, pair_cells
 from fundlens.operators.captures import page_kind
 
@@ -97,6 +98,16 @@ def test_listing_rows():
     assert out["listing"] == [["ABCD3", "Abc", "Abc S.A."], ["WXYZ4", "Wxyz"]]
 
 
+def test_tags_are_read_once_for_all_pages(monkeypatch):
+    seen, read_tag = [], pages.read_tag
+    monkeypatch.setattr(pages, "read_tag", lambda markup: seen.append(markup) or read_tag(markup))
+    known = {}
+    first, second = (extract_page("detail", "http://example.com/", html, known=known) for html in (DETAIL, DETAIL.replace("12,50", "13,00")))
+    assert len(seen) == len(set(seen))
+    assert [a["value"] for a in first["attrs"]] == ["ABCD3", "12,50", "1.200.000", "1.000"]
+    assert [a["value"] for a in second["attrs"]] == ["ABCD3", "13,00", "1.200.000", "1.000"]
+
+
 # Markup with faults, made up for the test.
 FAULTY = [
     DETAIL, DIVIDENDS, LISTING, "", "text < 3 & more", "<td>a<td>b</table><td>c",
@@ -110,9 +121,9 @@ FAULTY = [
 @pytest.mark.parametrize("kind", ["listing", "detail", "dividend"])
 def test_outline_equals_whole_tree(spark, data_dir, kind):
     captures = spark.read.parquet(f"{data_dir}/odd/captures.parquet")
-    pages = [r.html for r in captures.where(page_kind(captures.url) == kind).where("html IS NOT NULL").collect()]
-    assert pages
-    for html in pages + FAULTY:
+    bodies = [r.html for r in captures.where(page_kind(captures.url) == kind).where("html IS NOT NULL").collect()]
+    assert bodies
+    for html in bodies + FAULTY:
         plain = read_page(kind, "http://x/y", html)
         content = plain.pop("content") or ""
         plain["no_dividends"] = "nenhum provento encontrado" in content.lower()
