stream_dividend_alerts: drop paid dividends as pages arrive

Symptom: stream_dividend_alerts spends more CPU in Spark's own expressions than in parsing pages, and keeps and shuffles whole dividend histories to announce a few rows.
Evidence: On 22 MB of captures the landing stage built each page's attribute map anew for every lookup, and the alert stage took 15 CPU seconds to read dates and amounts of rows that were paid long before.
Fix: The attribute map is a step of its own, built once a page, and dividends paid by the day of the run are dropped by their date before pages are stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1977 -> 1166 s, shuffle 0.05 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.27 GB, longest task 126 -> 86 s, peak JVM execution memory of a task 139 -> 235 MB; at 6 GB of input CPU 9288 -> 5150 s, shuffle 1.27 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 1.62 GB, longest task 312 -> 205 s, peak JVM execution memory of a task 197 -> 197 MB; with hot keys, at 1 GB of input CPU 2034 -> 1169 s, shuffle 0.05 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.27 GB, longest task 130 -> 91 s, peak JVM execution memory of a task 139 -> 235 MB.

@@ -240,12 +240,19 @@ def upcoming_dividends(pages: DataFrame) -> DataFrame:
 
 
 def alert_pages(parsed: DataFrame) -> DataFrame:
-    """What :func:`upcoming_dividends` needs of parsed detail and dividend pages; pages without a ticker have an empty one."""
-    quoted, price = page_quote(extract.attribute_map(F.col("attrs")))
+    """What :func:`upcoming_dividends` needs of parsed detail and dividend pages; pages without a ticker have an empty one.
+
+    Most of a history was paid before the run; those rows are dropped here, by
+    their date alone, and are neither kept nor read any further.
+    """
+    pages = parsed.withColumn("attrs", extract.attribute_map(F.col("attrs")))  # a step of its own, so that it is built once
+    quoted, price = page_quote(F.col("attrs"))
     detail = F.col("kind") == "detail"
     ticker = F.when(detail, quoted).otherwise(F.lower(url_param(F.col("url"), "papel")))
-    return parsed.select(
-        "capture_id", "run_id", "url", F.coalesce(ticker, F.lit("")).alias("ticker"), F.when(detail, price).alias("cotacao"), "dividend_rows"
+    day = F.substring("run_id", 1, 10).try_cast("date")
+    due = F.filter("dividend_rows", lambda cells: ~F.coalesce(parse_date(F.get(cells, 0))[0] <= day, F.lit(False)))
+    return pages.select(
+        "capture_id", "run_id", "url", F.coalesce(ticker, F.lit("")).alias("ticker"), F.when(detail, price).alias("cotacao"), due.alias("dividend_rows")
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from fundlens.functions.pages import parsed_ddl
 from fundlens.operators import extract
 from fundlens.operators.captures import page_kind, parse_captures, parse_pages
 from fundlens.plans import ingest as ing
@@ -136,3 +137,20 @@ def test_a_retried_page_takes_back_its_alerts(spark, tmp_path):
         [("abcd3", "2026-12-01", 4.0, 20.0, 10.0)],
         [("abcd3", "2026-12-02", 1.0, 20.0, 2.5)],
     ]
+
+
+def test_paid_dividends_are_dropped_as_pages_arrive(spark):
+    """Made-up pages with past, present and odd dates, one of them of a run whose id spells no date."""
+    site, row = "http://www.fundamentos.example", lambda day: [day, "4,00", "DIVIDENDO", "2"]
+    table = [row("01/12/2026"), row("9/11/2026"), row("08/11/2026"), row("31/02/2026"), row(None), ["01/10/2026"], ["01/12/2026"], []]
+    quote = [(1, 1, "Papel", "papel", "ABCD3"), (1, 2, "Cotação", "cotacao", "20,00")]
+    url, day = f"{site}/proventos.php?papel=ABCD3", "2026-11-09T21:00:00"
+    rows = [(1, day, url, "dividend", None, None, table), (1, day, url, "dividend", None, None, table), (2, "odd", url, "dividend", None, None, table)]
+    rows += [(3, day, url + "&tipo=2", "dividend", None, None, None), (4, day, f"{site}/detalhes.php?papel=ABCD3", "detail", None, quote, None)]
+    pages = jobs.alert_pages(spark.createDataFrame(rows, parsed_ddl(("attrs", "dividend_rows"))))
+    kept = [table[0], table[3], table[4], table[6], table[7]]
+    assert [r.dividend_rows for r in pages.orderBy("capture_id").collect()] == [kept, kept, table, None, None]
+    (found,) = jobs.upcoming_dividends(pages.where("run_id != 'odd'")).collect()
+    assert (found.ticker, str(found.dtpgto), found.cotacao, found.pay_yield) == ("abcd3", "2026-12-01", 20.0, 10.0)
+    # A page's attributes are made into a map once, however often they are looked up.
+    assert pages._jdf.queryExecution().optimizedPlan().toString().count("map_from_entries") == 1
