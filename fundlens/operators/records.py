stable_row_keys: move only keys and values of page attributes

Symptom: stable_row_keys shuffles far more than it reads.
Evidence: On 22 MB of captures it wrote 169 MB of shuffle; most was page attributes, which moved three times with block, position and raw label that no outcome uses.
Fix: Building outcomes reads only the keys and values of attributes, as two lists that stay apart until they are parsed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1368 -> 1037 s, shuffle 1.71 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.49 GB, longest task 80 -> 58 s, peak JVM execution memory of a task 203 -> 137 MB; at 6 GB of input CPU 6260 -> 4655 s, shuffle 10.23 -> 5.67 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.12 GB, longest task 226 -> 148 s, peak JVM execution memory of a task 403 -> 436 MB; with hot keys, at 1 GB of input CPU 1367 -> 1053 s, shuffle 1.71 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.49 GB, longest task 81 -> 57 s, peak JVM execution memory of a task 203 -> 137 MB.

@@ -143,7 +143,9 @@ def outcomes(pages: DataFrame, run: str | None = None, only: DataFrame | None =
         "n_blocks",
         "bad_label",
         "dividend_url",
-        F.col("attrs").alias("attrs_list"),
+        # Keys and values stay apart until they are parsed: lists of one kind are smaller to move.
+        F.col("attrs.key").alias("attr_keys"),
+        F.col("attrs.value").alias("attr_values"),
     )
     divs = extract.dividend_status(pages).select(
         "run_id",
@@ -160,18 +162,18 @@ def outcomes(pages: DataFrame, run: str | None = None, only: DataFrame | None =
     # layout column asks for; the columns then pick their values from that map.
     # The many columns are written as SQL text, which takes the driver one call
     # each where column functions would take dozens.
-    def parsed(a: Column) -> Column:
-        fields = [a["value"].alias("raw")]
+    def parsed(key: Column, value: Column) -> Column:
+        fields = [value.alias("raw")]
         for name, keys, parser in (("decimal", DECIMAL_KEYS, decimal_element), ("int", INTEGER_KEYS, integer_element), ("date", DATE_KEYS, date_element)):
-            fields.append(F.when(a["key"].isin(keys), parser(a["value"])).alias(name))
-        return F.struct(a["key"].alias("key"), F.struct(*fields).alias("v"))
+            fields.append(F.when(key.isin(keys), parser(value)).alias(name))
+        return F.struct(*fields)
 
     base = [
         "run_id", "list_url", "row_pos", "papel", "nomecomercial", "razaosocial", "n_cells",
         "detail_url", "detail_capture", "n_blocks", "bad_label", "dividend_url",
         "dividend_capture", "status", "divs",
     ]
-    staged = j.select(*base, F.map_from_entries(F.transform("attrs_list", parsed)).alias("_tm"))
+    staged = j.select(*base, F.map_from_arrays("attr_keys", F.zip_with("attr_keys", "attr_values", parsed)).alias("_tm"))
 
     kind = {"int": "int", "decimal": "decimal", "rounded": "decimal", "date": "date"}
     typed = {"codigoexec": "run_id", "url": "detail_url", "nomecomercial": "nomecomercial", "razaosocial": "razaosocial"}

@@ -223,3 +223,10 @@ def test_refetch_plan(outcome, caps):
         ("dividend", "proventos.php?papel=NODI3"): (1, 0, None),
         ("dividend", "proventos.php?papel=NOTA3"): (1, 1, 200),
     }
+
+
+def test_only_keys_and_values_of_attributes_are_read(caps):
+    """Where on the page a pair stood, and its label as written, are neither read nor moved to build outcomes."""
+    built = records.outcomes(cap.parse_pages(caps, records.PAGE_FIELDS))
+    plan = built._jdf.queryExecution().analyzed().toString()
+    assert ".key AS attr_keys" in plan and ".value AS attr_values" in plan
